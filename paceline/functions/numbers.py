@@ -1,7 +1,12 @@
-"""Small numeric helpers."""
+"""Small numeric helpers.
+
+A ``try_cast`` that fails costs an exception, so text is tested against a pattern first.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +34,10 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def parse_id(text: Column) -> Column:
-    """Read a 64-bit id in plain form; ``007`` and ``+7`` are other names and give null."""
-    number = text.try_cast("long")
-    return F.when(number.cast("string") == text, number)
+def id_in(name: Column | str, prefix: str = "", suffix: str = "") -> Column:
+    """The 64-bit id between ``prefix`` and ``suffix``; null for any other name.
+
+    The id must be in plain form: ``007`` and ``+7`` are not names of 7.
+    """
+    pattern = rf"^{re.escape(prefix)}(0|-?[1-9]\d*){re.escape(suffix)}\z"
+    return F.when(as_column(name).rlike(pattern), F.regexp_extract(name, pattern, 1)).try_cast("long")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,6 @@ from paceline.sources.responses import rejected_responses
 
 log = logging.getLogger(__name__)
 
-T = TypeVar("T")
-
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a frame that reads it."""
@@ -31,7 +28,7 @@ def quarantine(responses: DataFrame, key: str, path: str) -> DataFrame:
     return rejected
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

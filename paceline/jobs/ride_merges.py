@@ -1,7 +1,8 @@
 """Keeping the stored activities, segments and efforts current.
 
-Each merge is one commit, so a stop leaves the old table or the new one. It returns the table
-afterwards with an ``action`` per row: ``inserted``, ``updated`` or ``kept``.
+A table that does not exist yet starts from the ``initial`` rows. Each merge is one commit, so a
+stop leaves the old table or the new one. It returns the table afterwards with an ``action`` per
+row: ``inserted``, ``updated`` or ``kept``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 
 from paceline.functions.numbers import nan_to_null
 from paceline.operators.merge import merge_into
+from paceline.rides.activities import current_summaries, road_rides
+from paceline.rides.extract import RideTables, ride_efforts
+from paceline.sources import ride_api
 from paceline.sources.keyed_table import KeyedTable
+from paceline.sources.ride_store import effort_store
 from paceline.sources.tables import SCHEMAS
 
 
@@ -25,26 +30,35 @@ def segment_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SCHEMAS["road_segments"], ["segment_id"])
 
 
-def merge_activities(table: KeyedTable, summaries: DataFrame) -> DataFrame:
-    """Add new activities, and replace known ones whose summary was fetched later."""
-    merged = merge_into(table, summaries, lambda new, old: new["fetched_at"] > old["fetched_at"])
+def merge_activities(path: str, responses: DataFrame, initial: DataFrame) -> DataFrame:
+    """Add a response log's new activities, and replace known ones that it fetched later."""
+    table = _seeded(activity_table(initial.sparkSession, path), current_summaries(initial))
+    changes = ride_api.activity_summaries(responses)
+    merged = merge_into(table, changes, lambda new, old: new["fetched_at"] > old["fetched_at"])
     return merged.drop("previous")
 
 
-def merge_segments(table: KeyedTable, segments: DataFrame) -> DataFrame:
-    """Add new segments and correct changed grades, showing the ``previous_grade``."""
+def merge_segments(path: str, responses: DataFrame, initial: DataFrame) -> DataFrame:
+    """Add a response log's new segments and correct changed grades, showing the previous ones."""
+    table = _seeded(segment_table(initial.sparkSession, path), initial)
     previous_grade = F.col("previous.average_grade").alias("previous_grade")
-    merged = merge_into(table, segments)
+    merged = merge_into(table, ride_api.segments(responses))
     return merged.select("segment_id", "average_grade", previous_grade, "action")
 
 
-def compact_archive(store: KeyedTable, archive: DataFrame) -> None:
-    """Start an effort store from an archive: each effort once, and NaN as null."""
-    numbers = [name for name, kind in archive.dtypes if kind == "double"]
-    cleaned = archive.withColumns({name: nan_to_null(name) for name in numbers})
-    store.overwrite(cleaned.dropDuplicates(list(store.keys)))
+def merge_efforts(path: str, rides: RideTables, initial: DataFrame) -> DataFrame:
+    """Add the efforts of all road rides, replacing stored ones of which any value differs.
 
+    ``initial`` is an archive, and is compacted: each effort is stored once, with NaN as null.
+    """
+    store = effort_store(initial.sparkSession, path)
+    numbers = {name: nan_to_null(name) for name, kind in initial.dtypes if kind == "double"}
+    archive = initial.withColumns(numbers).dropDuplicates(list(store.keys))
+    efforts = ride_efforts(road_rides(rides.summaries), rides)
+    return merge_into(_seeded(store, archive), efforts).drop("previous")
 
-def merge_efforts(store: KeyedTable, efforts: DataFrame) -> DataFrame:
-    """Add new efforts, and replace stored ones of which any value differs."""
-    return merge_into(store, efforts).drop("previous")
+
+def _seeded(table: KeyedTable, rows: DataFrame) -> KeyedTable:
+    if not table.commits():
+        table.overwrite(rows)
+    return table

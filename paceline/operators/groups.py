@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.numbers import as_column, int_div
 from paceline.operators.ranking import Order, first_per_group
-from paceline.operators.skew import HotKeys, find_hot_keys
+from paceline.operators.skew import HotKeys, find_hot_keys, spread_by_range
 from paceline.scratch import materialize
 
 # Bookkeeping columns, all null for the rows of ordinary groups.
@@ -154,7 +154,7 @@ def grouped(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) ->
     """Group ``rows`` by ``keys``. Pass ``hot`` if the hot keys are already known."""
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if hot:
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.slices))
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.tasks))
         rows = rows.withColumns({_SLICE: F.when(hot.matches, salt), _BORROWED: F.lit(None)})
     return Groups(rows, hot)
 
@@ -218,17 +218,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, index: str)
 def _rank_hot_rows(rows: DataFrame, hot: HotKeys, order: Order) -> DataFrame:
     """Number hot groups through a range sort.
 
-    The input partition is the last range key. It spreads a mass of identical rows over several
-    ranges, and unlike a random salt it is the same when a lost task runs again. The sorted rows
-    are stored, so that the range sizes describe exactly the rows to which they are applied.
+    The sorted rows are stored, so that the range sizes describe exactly the rows to which they are
+    applied, even if an executor is lost in between.
     """
-    ranges = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(hot.slices, *hot.keys, *order, "_source")
-        .sortWithinPartitions(*hot.keys, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-        .drop("_source")
-    )
+    place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = materialize(spread_by_range(rows, hot, order).withColumns(place))
     up_to_here = Window.partitionBy(*hot.keys).orderBy("_range")
     shift = F.sum("size").over(up_to_here) - F.col("size") - F.col("first_row")
     shifts = (

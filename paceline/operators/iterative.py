@@ -4,7 +4,7 @@ A solver never touches rows. It asks for per-group sums of terms that depend on
 parameters, and updates the parameters from the answer. The same solver therefore runs in two ways:
 
 * Ordinary groups are shuffled once. Each task iterates on a batch of whole groups with NumPy.
-* Hot groups stay spread over the cluster, and each request is answered by a Spark aggregation.
+* Hot groups stay spread over the cluster, and each request is answered by one Spark job.
 """
 
 from __future__ import annotations
@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paceline.operators.skew import HotKeys, find_hot_keys
+from paceline.operators.skew import HotKeys, find_hot_keys, spread_by_range
 from paceline.scratch import materialize
 
 Terms = Callable[..., Sequence[np.ndarray]]
 """Maps the value columns, followed by the parameters, to the terms; all hold one entry per row."""
 
-_SPARK_AGGREGATES = {np.add: F.sum, np.maximum: F.max}
 _ROWS_AT_ONCE = 100_000
 
 
@@ -145,24 +144,20 @@ class _GroupsInTask:
             offsets = np.cumsum(sizes) - sizes
             picked = np.arange(sizes.sum()) + np.repeat(self.starts[groups[part]] - offsets, sizes)
             per_row = np.repeat(parameters[part].T, sizes, axis=1)
-            found = terms(*(column[picked] for column in self.columns), *per_row)
+            with np.errstate(all="ignore"):
+                found = terms(*(column[picked] for column in self.columns), *per_row)
             answers.append(how.reduceat(np.array(found, dtype=float), offsets, axis=1).T)
         return np.concatenate(answers)
 
 
 class _GroupsOnCluster:
-    """Hot groups, spread evenly. Only their keys and sums are collected; both are bounded."""
+    """Hot groups, cut into ranges. What is collected is a row of sums per request and range."""
 
     def __init__(self, rows: DataFrame, hot: HotKeys, values: Sequence[str]) -> None:
-        rows = materialize(rows.repartition(hot.slices))
-        self.keys = rows.select(*hot.keys).distinct().toArrow()
+        self.rows = materialize(spread_by_range(rows, hot, values))
+        self.keys = self.rows.select(*hot.keys).distinct().toArrow()
         self.size = self.keys.num_rows
         self.values = list(values)
-        numbers = self.keys.append_column("_group", pa.array(range(self.size), pa.int64()))
-        key = F.struct(*hot.keys)
-        numbering = rows.sparkSession.createDataFrame(numbers).select(key.alias("_key"), "_group")
-        numbered = rows.join(F.broadcast(numbering), key == F.col("_key"))
-        self.rows = materialize(numbered.select("_group", *values).sortWithinPartitions("_group"))
 
     def reduce(
         self,
@@ -172,24 +167,36 @@ class _GroupsOnCluster:
         how: np.ufunc = np.add,
     ) -> np.ndarray:
         parameters, groups = _requests(self.size, parameters, groups)
-        values, size = self.values, self.size
-        no_rows = np.empty((len(values) + parameters.shape[1], 0))
-        names = [f"term_{i}" for i in range(len(terms(*no_rows)))]
+        keys, values = self.keys, self.values
 
-        def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def reduce_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number = {tuple(key.values()): i for i, key in enumerate(keys.to_pylist())}
+            requests, answers = [], []
             for batch in batches:
-                sizes = np.bincount(batch["_group"].to_numpy(), minlength=size)
-                present = np.flatnonzero(sizes[groups])
-                if present.size:
-                    data = _GroupsInTask([batch[name].to_numpy() for name in values], sizes)
-                    with np.errstate(all="ignore"):
-                        partial = data.reduce(terms, parameters[present], groups[present], how)
-                    yield pa.record_batch([present, *partial.T], names=["request", *names])
-
-        schema = ", ".join(["request long", *(f"{name} double" for name in names)])
-        partials = self.rows.mapInArrow(reduce_batches, schema)
-        totals = partials.groupBy("request").agg(*map(_SPARK_AGGREGATES[how], names)).toArrow()
-        return np.column_stack([term.to_numpy() for term in totals.sort_by("request").columns[1:]])
+                sizes = _group_sizes(pa.table(batch), keys.column_names)
+                data = _GroupsInTask([batch[name].to_numpy() for name in values], sizes)
+                in_batch = np.full(len(number), -1)
+                for i, key in enumerate(batch.select(keys.column_names).take(data.starts).to_pylist()):
+                    in_batch[number[tuple(key.values())]] = i
+                asked = np.flatnonzero(in_batch[groups] >= 0)
+                if asked.size:
+                    requests.append(asked)
+                    answers.append(data.reduce(terms, parameters[asked], in_batch[groups[asked]], how))
+            if requests:
+                asked, sums = _combine(np.concatenate(requests), np.vstack(answers), how)
+                yield pa.record_batch({"request": asked, "sums": list(sums)})
+
+        partial = self.rows.mapInArrow(reduce_range, "request long, sums array<double>").toArrow()
+        return _combine(partial["request"].to_numpy(), np.vstack(partial["sums"].to_numpy()), how)[1]
+
+
+def _combine(
+    requests: np.ndarray, answers: np.ndarray, how: np.ufunc
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the partial answers to each request."""
+    order = np.argsort(requests, kind="stable")
+    distinct, starts = np.unique(requests[order], return_index=True)
+    return distinct, how.reduceat(answers[order], starts)
 
 
 def _requests(

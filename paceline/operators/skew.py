@@ -14,7 +14,7 @@ SLICE_ROWS = "spark.paceline.sliceRows"
 
 _MIN_SLICE_ROWS = 50_000
 _MAX_SLICE_ROWS = 2_000_000
-_SLICES_PER_PARTITION = 2
+_SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 100
 
 MAX_SLICES = 100_000
@@ -30,9 +30,11 @@ class HotKeys:
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    rows: int = 0
-    slice_rows: int = _MIN_SLICE_ROWS
+    hashes: tuple[int, ...]
+    slice_rows: int
+    """The size above which a group is hot, and of the slices into which it is cut."""
+    tasks: int
+    """The number of tasks over which to spread the hot rows."""
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -45,11 +47,6 @@ class HotKeys:
         columns = ", ".join(f"`{key}`" for key in self.keys)
         return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
 
-    @property
-    def slices(self) -> int:
-        """Number of tasks over which to spread the hot rows."""
-        return max(1, math.ceil(self.rows / self.slice_rows))
-
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which groups would outweigh a task, in one pass over the key columns.
@@ -72,10 +69,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     )
     sizes = {key: round(count / fraction) for key, count in largest_groups.collect()}
     total = sizes.pop(None, 0)
-    fair_share = total // (_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    fair_share = total // (_SLICES_PER_PARTITION * partitions)
     slice_rows = max(smallest, min(fair_share, largest), total // MAX_SLICES)
     hot = {key: size for key, size in sizes.items() if size > slice_rows}
-    return HotKeys(tuple(keys), tuple(sorted(hot)), sum(hot.values()), slice_rows)
+    tasks = math.ceil(sum(hot.values()) / max(slice_rows, min(fair_share, _MAX_SLICE_ROWS)))
+    return HotKeys(tuple(keys), tuple(sorted(hot)), slice_rows, tasks)
+
+
+def spread_by_range(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows of hot groups across ``hot.tasks`` partitions of about equal size.
+
+    The input partition is the last range key. It spreads a mass of identical rows over several
+    ranges, and unlike a random salt it is the same when a lost task runs again.
+    """
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(hot.tasks, *hot.keys, *order, "_source")
+        .drop("_source")
+        .sortWithinPartitions(*hot.keys, *order)
+    )
 
 
 def lookup_join(

@@ -10,7 +10,7 @@ from paceline.rides import activities, extract, segments
 from paceline.rides.extract import RideTables
 from paceline.scratch import scratch_folder
 from paceline.sources import ride_api
-from paceline.sources.ride_store import effort_store, summary_store
+from paceline.sources.ride_store import summary_store
 from paceline.sources.tables import read_table
 
 # The days between which the queries on a batch of rides look by default.
@@ -121,30 +121,29 @@ def segment_riders_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def activity_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Store the known summaries, and merge those of the response log into them."""
-    table = ride_merges.activity_table(spark, scratch_folder(spark, "activities"))
-    table.overwrite(_summaries(spark, tables))
-    return ride_merges.merge_activities(table, activity_scan(spark, tables))
+    path, known = scratch_folder(spark, "activities"), _fetched_summaries(spark, tables)
+    return ride_merges.merge_activities(path, _responses(spark, tables), known)
 
 
 def segment_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Store the known segments, and merge those of the response log into them."""
-    table = ride_merges.segment_table(spark, scratch_folder(spark, "segments"))
-    table.overwrite(read_table(spark, tables, "road_segments"))
-    return ride_merges.merge_segments(table, segment_scan(spark, tables))
+    path, known = scratch_folder(spark, "segments"), read_table(spark, tables, "road_segments")
+    return ride_merges.merge_segments(path, _responses(spark, tables), known)
 
 
 def effort_store_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Compact the effort archive, and merge the efforts of all road rides into it."""
-    store = effort_store(spark, scratch_folder(spark, "efforts"))
-    ride_merges.compact_archive(store, read_table(spark, tables, "saved_efforts"))
-    rides = RideTables.from_folder(spark, tables)
-    efforts = extract.ride_efforts(activities.road_rides(rides.summaries), rides)
-    return ride_merges.merge_efforts(store, efforts)
+    path, archive = scratch_folder(spark, "efforts"), read_table(spark, tables, "saved_efforts")
+    return ride_merges.merge_efforts(path, RideTables.from_folder(spark, tables), archive)
 
 
 def _responses(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "ride_responses")
 
 
+def _fetched_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "activity_summaries")
+
+
 def _summaries(spark: SparkSession, tables: str) -> DataFrame:
-    return activities.current_summaries(read_table(spark, tables, "activity_summaries"))
+    return activities.current_summaries(_fetched_summaries(spark, tables))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import parse_id
+from paceline.functions.numbers import id_in
 from paceline.functions.times import parse_instant, parse_wall_clock
 from paceline.operators.ranking import first_per_group, newest
 from paceline.sources.responses import good_responses
@@ -84,10 +84,9 @@ def segments(responses: DataFrame) -> DataFrame:
 
 def _newest_answers(responses: DataFrame, resource: str, key: str) -> DataFrame:
     """The newest good response for each id requested under ``resource``, whoever asked."""
-    path = F.col("request_path")
     requests = (
-        responses.where(path.startswith(resource))
-        .withColumn(key, parse_id(F.substr(path, F.lit(len(resource) + 1))))
+        responses.where(F.col("request_path").startswith(resource))
+        .withColumn(key, id_in("request_path", prefix=resource))
         .where(F.isnotnull(key))
     )
     return newest(good_responses(requests, BODY_TYPES[resource]), key, *RECENCY)

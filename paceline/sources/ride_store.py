@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import parse_id
+from paceline.functions.numbers import id_in
 from paceline.functions.text import strip
 from paceline.functions.times import is_calendar_date
 from paceline.sources.keyed_table import KeyedTable, is_keyed_table
@@ -69,7 +69,7 @@ def read_ride_dates(spark: SparkSession, path: str) -> DataFrame:
     """One ``activity_date`` per ``activity_id``, from a summary store or a folder of sidecars."""
     if is_keyed_table(spark, path):
         return summary_store(spark, path).read().select("activity_id", _date_in("summary"))
-    ride = parse_id(F.regexp_extract("file_name", r"^(-?\d+)\.txt\z", 1))
+    ride = id_in("file_name", suffix=SIDECAR_SUFFIX)
     files = read_text_files(spark, path, SIDECAR_SUFFIX, keep_empty=True).where(ride.isNotNull())
     return files.select(ride.alias("activity_id"), _date_in("file_text"))
 

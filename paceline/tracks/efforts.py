@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.geo import DistanceModel, to_metres, widened
-from paceline.functions.numbers import int_div, parse_id
+from paceline.functions.numbers import id_in, int_div
 from paceline.operators.skew import find_hot_keys, lookup_join
 from paceline.scratch import materialize
+from paceline.sources.gpx import GPX_SUFFIX
 from paceline.tracks.points import POINT_ORDER, point_series, step_length
 
 _PIECE_SIZES = (1, 32, 1024, 32768)
@@ -62,7 +63,7 @@ def effort_track_stats(efforts: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _track_pieces(points: DataFrame) -> DataFrame:
-    ride = parse_id(F.regexp_extract("activity", r"^(-?\d+)\.gpx\z", 1))
+    ride = id_in("activity", suffix=GPX_SUFFIX)
     return (
         point_series(points.where(ride.isNotNull()), POINT_ORDER)
         .with_columns(step=F.coalesce(step_length(DistanceModel.HAVERSINE), F.lit(0)))

@@ -2,26 +2,55 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paceline.session import build_session
+from paceline.sources import folders
 from paceline.sources.tables import SCHEMAS, table_path
 
+START = datetime.datetime(2021, 6, 1, 10, tzinfo=datetime.UTC)
+LOCAL_START = START.replace(tzinfo=None)
+
+
+def start_session() -> SparkSession:
+    """A local session in a time zone with daylight saving, on which no result may depend."""
+    options = {
+        "spark.driver.memory": "3g",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("paceline tests", "local[*]", options)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
 
 def tables_folder(name: str) -> str:
     """A folder of sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def at(seconds: float) -> datetime.datetime:
+    """The instant so many seconds after :data:`START`."""
+    return START + datetime.timedelta(seconds=seconds)
+
+
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A frame from tuples, or from dicts in which absent columns are null.
 
@@ -32,12 +61,33 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: list) -> list:
+    """The value of an expression for each row, in order. A row of one column may be bare."""
+    inputs = frame(spark, schema, [row if isinstance(row, tuple) else (row,) for row in rows])
+    return inputs.select(expression).toArrow().column(0).to_pylist()
+
+
+def check_cases(spark: SparkSession, expression: Column, cases: Mapping) -> None:
+    """Assert that an expression on the column ``text`` maps each key to its value."""
+    assert dict(zip(cases, evaluate(spark, expression, "text string", list(cases)))) == cases
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows, with instants in UTC."""
     table = _in_order((rows.select(*columns) if columns else rows).toArrow())
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """The rows as a pandas frame."""
+    return rows.toArrow().to_pandas()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start from."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:
@@ -77,7 +127,31 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stop_before_commit(marker_part: str) -> Iterator[None]:
+    """Expect the block to be stopped after writing data, just before a matching commit marker."""
+    create_marker = folders.create_marker
+
+    def fail_on_match(spark: SparkSession, path: str) -> None:
+        if marker_part in path:
+            raise Stopped(path)
+        create_marker(spark, path)
+
+    with (
+        mock.patch.object(folders, "create_marker", fail_on_match),
+        pytest.raises((Stopped, StreamingQueryException), match=re.escape(marker_part)),
+    ):
+        yield
 
 
 def _in_order(table: pa.Table) -> pa.Table:
