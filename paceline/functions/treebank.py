@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,13 +57,16 @@ _LONE_QUOTE = (
 
 
 def sentence_lines(text: Column | str, abbreviations: Sequence[str] = ABBREVIATIONS) -> Column:
-    """Put each sentence of a one-line, single-spaced text on a line of its own."""
-    word_start = r"(?<![\p{L}\p{N}_.'])"
+    """Put each sentence of a one-line, single-spaced text on a line of its own.
+
+    A single letter is an initial unless the next word is an everyday one written with a capital.
+    """
+    everyday = [word.capitalize() for word in StopWordsRemover.loadDefaultStopWords("english")]
     abbreviation = "|".join(map(re.escape, abbreviations)) or "(?!)"
-    no_starter = rf"(?!(?:{'|'.join(SENTENCE_STARTERS)})(?![\p{{L}}.]))"
     inner_stop = (
-        rf"{word_start}((?i:{abbreviation})\.(?= {no_starter})"
-        rf"|\p{{L}}\.(?= {no_starter}\p{{L}})"
+        r"(?<![\p{L}\p{N}_.'])(?=[\p{L}\d,-]{1,20}+\.)"
+        rf"((?i:{abbreviation})\.(?= {_none_of(SENTENCE_STARTERS)})"
+        rf"|\p{{L}}\.(?= {_none_of([*SENTENCE_STARTERS, *everyday])}\p{{L}})"
         r"|\d(?:[\d,-]|\.(?=\d))*+\.(?= \p{Ll})) "
     )
     # A tab after the stops that do not end a sentence hides them from the next pattern.
@@ -79,3 +83,8 @@ def treebank_tokens(sentences: Column | str) -> Column:
     fused = f"(?<!{WORD_CHARACTER})(?i:{first_halves})"
     split = F.regexp_replace(apart, f"{_CLITIC}|{_LONE_QUOTE}|{fused}", " $0 ")
     return F.regexp_extract_all(split, F.lit(r"[^ \n]++"), 0)
+
+
+def _none_of(words: Sequence[str]) -> str:
+    """A lookahead for anything but these words. With a full stop, ``I.`` is another initial."""
+    return rf"(?!(?!\p{{L}}\.)(?:{'|'.join(words)})(?!\p{{L}}))"
