@@ -1,6 +1,6 @@
 """From HTML to plain text, tokens and terms.
 
-Repetition in these patterns is possessive, so matching needs no stack however long a text is.
+Groups in these patterns repeat possessively, so matching needs no stack however long a text is.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import html
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -27,15 +28,16 @@ _MARKUP = (
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _TOKEN = (
-    rf"{WORD_CHARACTER}++(?:[-.]{WORD_CHARACTER}++|,\p{{N}}++)*+"
+    r"[A-Za-z]+ "  # By far the commonest case of the next line, and much cheaper to match.
+    rf"|{WORD_CHARACTER}+(?:[-.]{WORD_CHARACTER}+|,\p{{N}}+)*+"
     rf"|'(?i:s|t|m|d|ll|re|ve)(?!{WORD_CHARACTER})"
     rf"|\.\.\.|--|[^ {_OTHER_SPACES}]"
 )
 
 _TERM_END = r"(?![\p{L}\p{N}_'])"
 _NUMBER_OR_TERM = (
-    rf"\p{{Nd}}++(?:'[sS])?+{_TERM_END}"
-    rf"|({WORD_CHARACTER}++(?:'(?![sS]{_TERM_END}){WORD_CHARACTER}*+)*+)(?:'[sS])?"
+    rf"\p{{Nd}}+(?:'[sS])?{_TERM_END}"
+    rf"|({WORD_CHARACTER}+(?:'(?![sS]{_TERM_END}){WORD_CHARACTER}*)*+)(?:'[sS])? ?"
 )
 
 
@@ -45,9 +47,7 @@ def html_text(markup: Column | str) -> Column:
     Tags, comments, scripts and styles become spaces. Character references are decoded after that,
     and once only, so an escaped bracket is text.
     """
-    without_markup = F.regexp_replace(F.coalesce(markup, F.lit("")), _MARKUP, " ")
-    irregular_space = f"{_SPACE}{{2,}}+|[{_OTHER_SPACES}]"
-    return F.trim(F.regexp_replace(_decode_references(without_markup), irregular_space, " "))
+    return _decode_and_tidy(F.regexp_replace(F.coalesce(markup, F.lit("")), _MARKUP, " "))
 
 
 def word_count(text: Column | str) -> Column:
@@ -71,6 +71,8 @@ def strip(text: Column) -> Column:
 
 
 @F.arrow_udf(StringType())
-def _decode_references(texts: pa.Array) -> pa.Array:
-    """Spark has no function that knows HTML's two thousand named references."""
-    return pa.array(map(html.unescape, texts.to_pylist()), texts.type)
+def _decode_and_tidy(texts: pa.Array) -> pa.Array:
+    """Decode character references, for which Spark has no function, and collapse white space."""
+    decoded = pa.array(map(html.unescape, texts.to_pylist()), texts.type)
+    irregular_space = f"{_SPACE}{{2,}}|[{_OTHER_SPACES}]"
+    return pc.ascii_trim(pc.replace_substring_regex(decoded, irregular_space, " "), " ")

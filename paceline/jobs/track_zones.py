@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.jobs.outputs import run_together
-from paceline.scratch import materialize
+from paceline.operators.skew import KeySet
 from paceline.sources.keyed_table import Commit, KeyedTable
 from paceline.tracks.intervals import (
     DEFAULT_SETTINGS,
@@ -51,10 +51,10 @@ class TrackZones:
         return self._report_changes(commit)
 
     def _renumber(self, points: DataFrame, label: str) -> Commit:
-        touched = materialize(points.select("activity").distinct())
-        stored = self.raw.read().join(touched, "activity", "left_semi").drop("tot_s")
+        touched = KeySet.of(points.select("activity"))
+        stored = touched.pick(self.raw.read()).drop("tot_s")
         merged = stored.unionByName(points.select(*stored.columns))
-        return self.raw.replace(touched, index_points(merged), label)
+        return self.raw.replace(touched.keys, index_points(merged), label)
 
     def _derive(self, commit: Commit) -> None:
         points, settings = self.raw.written_by(commit), self.settings

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.scratch import materialize
+
 SLICE_ROWS = "spark.paceline.sliceRows"
 """Session setting: the size above which a group is split. By default it follows the table's."""
 
@@ -16,6 +18,7 @@ _MIN_SLICE_ROWS = 50_000
 _MAX_SLICE_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 100
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 MAX_SLICES = 100_000
 """Bound on the hot keys of a table and on their slices, and so on what is broadcast for them."""
@@ -98,7 +101,7 @@ def lookup_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table that has one row per key, of the same types; inner or left.
+    """Join ``rows`` to a table with one row per key, of the same types; inner, left or semi.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join
     key. Here the rows of hot keys are not shuffled at all: they meet a broadcast of just their
@@ -110,3 +113,24 @@ def lookup_join(
     ordinary = rows.where(~hot.matches).join(lookup, list(keys), how)
     crowded = rows.where(hot.matches).join(F.broadcast(lookup.where(hot.matches)), list(keys), how)
     return ordinary.unionByName(crowded)
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """The distinct keys that a change touches, for picking their rows out of large tables."""
+
+    keys: DataFrame
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, keys: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> KeySet:
+        """Store the distinct rows of ``keys``, and measure them."""
+        stored = materialize(keys.distinct())
+        size = F.sum(F.octet_length(F.to_json(F.struct(*keys.columns))))
+        return cls(stored, (stored.agg(size).first()[0] or 0) <= max_bytes)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows with these keys. For a small set, that takes no shuffle of ``rows``."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        return lookup_join(rows, self.keys, self.keys.columns, "left_semi")

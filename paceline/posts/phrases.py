@@ -1,12 +1,12 @@
 """Merging the variants of a term, and finding word pairs that act as one term.
 
-A *form* is a spelling in lower case. A *family* is a form, together with its plural in -s if the
-blog uses both.
+Spellings belong to one family if they have the same *stem*: their lower-case form without a plural
+ending, which is a final s but not ss.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.text import lower, terms
@@ -16,12 +16,13 @@ from paceline.scratch import materialize
 
 COLLOCATION_THRESHOLD = 30.0
 
+_FAMILY = ["blog_id", "stem"]
 _SMALLEST_CHANCE = 1e-10
 
 
 def fold_terms(counts: DataFrame) -> DataFrame:
     """Merge each blog's case variants and plurals under their commonest spelling."""
-    return _families(counts).select("blog_id", "term", "n")
+    return _families(counts).drop("stem")
 
 
 def collocations(
@@ -34,35 +35,22 @@ def collocations(
     longer for the words. Single words have no ``score``.
     """
     families = materialize(_families(_word_and_pair_counts(texts, stopwords)))
-    is_pair = F.col("family").contains(" ")
-    words, pairs = families.where(~is_pair), families.where(is_pair)
-    blog_sizes = words.groupBy("blog_id").agg(F.sum("n").alias("words"))
-    scored = lookup_join(pairs, blog_sizes, ["blog_id"])
-    for side, end in (("first", 1), ("second", -1)):
-        by_form = words.select(
-            "blog_id",
-            F.explode("forms").alias("form"),
-            F.struct("family", "n").alias(side),
-        )
-        scored = scored.withColumn("form", F.substring_index("family", " ", end))
-        scored = scored.join(by_form, ["blog_id", "form"])
-    score = likelihood_ratio(F.col("n"), F.col("first.n"), F.col("second.n"), F.col("words"))
-    parts = F.array("first.family", "second.family").alias("parts")
-    phrases = materialize(
-        scored.select("blog_id", "term", "n", score.alias("score"), parts).where(
-            F.col("score") > threshold
-        )
-    )
-    absorbed = (
-        phrases.select("blog_id", "n", F.explode("parts").alias("family"))
-        .groupBy("blog_id", "family")
-        .agg(F.sum("n").alias("absorbed"))
+    is_pair = F.col("stem").contains(" ")
+    words = families.where(~is_pair)
+    phrases = _score(families.where(is_pair), words).where(F.col("score") > threshold)
+    own = F.struct("stem", "n", "term", "score")
+    nameless = (F.lit(None).alias("term"), F.lit(None).alias("score"))
+    taken = (
+        F.struct(F.col(word).alias("stem"), (-F.col("n")).alias("n"), *nameless)
+        for word in ("first", "second")
     )
     return (
-        words.join(absorbed, ["blog_id", "family"], "left")
-        .select("blog_id", "term", (F.col("n") - F.zeroifnull("absorbed")).alias("n"))
+        phrases.select("blog_id", F.inline(F.array(own, *taken)))
+        .unionByName(words, allowMissingColumns=True)
+        .groupBy(*_FAMILY)
+        .agg(F.max("term").alias("term"), F.sum("n").alias("n"), F.max("score").alias("score"))
         .where(F.col("n") > 0)
-        .unionByName(phrases.drop("parts"), allowMissingColumns=True)
+        .drop("stem")
     )
 
 
@@ -73,15 +61,32 @@ def likelihood_ratio(pair: Column, first: Column, second: Column, words: Column)
         hit, miss = (F.log(F.greatest(p, F.lit(_SMALLEST_CHANCE))) for p in (chance, 1 - chance))
         return hits * hit + (trials - hits) * miss
 
-    after_first, elsewhere = (pair, first), (second - pair, words - first)
-    gain = sum(
-        log_likelihood(hits, trials, F.try_divide(hits, trials))
-        - log_likelihood(hits, trials, second / words)
-        for hits, trials in (after_first, elsewhere)
-    )
+    def add_gain(total: Column, place: Column) -> Column:
+        hits, trials = place[0], place[1]
+        by_place = log_likelihood(hits, trials, hits / trials)
+        return total + by_place - log_likelihood(hits, trials, second / words)
+
+    # Written out twice, the formula makes generated code too large for the JVM to compile.
+    after_first, elsewhere = F.array(pair, first), F.array(second - pair, words - first)
+    gain = F.aggregate(F.array(after_first, elsewhere), F.lit(0.0), add_gain)
     return F.when((first == words) | (second == words), 0.0).otherwise(2 * gain)
 
 
+def _score(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Give pairs the stems of their ``first`` and ``second`` word, and their ``score``."""
+    blog_sizes = words.groupBy("blog_id").agg(F.sum("n").alias("words"))
+    counts = words.select(*_FAMILY, "n")
+    firsts = lookup_join(counts.toDF("blog_id", "first", "first_n"), blog_sizes, ["blog_id"])
+    score = likelihood_ratio(*map(F.col, ("n", "first_n", "second_n", "words")))
+    return (
+        pairs.withColumn("first", _stem(F.substring_index("stem", " ", 1)))
+        .join(firsts, ["blog_id", "first"])
+        .withColumn("second", F.substring_index("stem", " ", -1))
+        .join(counts.toDF("blog_id", "second", "second_n"), ["blog_id", "second"])
+        .withColumn("score", score)
+    )
+
+
 def _word_and_pair_counts(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Count words and pairs, written with a space, in one pass over the texts."""
     word, follower = F.col("word"), F.col("follower")
@@ -104,33 +109,36 @@ def _word_and_pair_counts(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def _families(counts: DataFrame) -> DataFrame:
-    """One row per blog and ``family``, with its commonest spelling, its count and its ``forms``.
+    """One row per blog and ``stem``, with its commonest spelling and its count, in one shuffle.
 
-    Spellings are shuffled once, by the form they would have without a plural ending. That brings
-    every plural to its singular, if there is one.
+    If the blog uses the singular, each plural counts for its spelling without the s. Otherwise the
+    word is no plural, like "news", and its spellings compete as they are.
     """
-    form, stem, term = F.col("form"), F.col("stem"), F.col("term")
-    has_singular = F.max(form == stem).over(Window.partitionBy("blog_id", "stem"))
-    family = F.when(has_singular, stem).otherwise(form)
-    spelling = F.when(F.col("family") == form, term).otherwise(_without_last_letter(term))
-    looks_plural = form.endswith("s") & ~form.endswith("ss")
+    term, form = F.col("term"), lower("term")
+    singular = F.when(_looks_plural(form), _without_last_letter(term)).otherwise(term)
+    commonest_singular = F.min(F.struct(-F.col("n"), "singular"))["singular"]
+    spelling = F.when(F.max("in_use"), commonest_singular).otherwise(F.min("commonest")["term"])
     return (
-        counts.withColumn("form", lower(term))
-        .withColumn("stem", F.when(looks_plural, _without_last_letter(form)).otherwise(form))
-        .withColumn("family", family)
-        .groupBy("blog_id", "stem", "family", spelling.alias("term"))
-        .agg(F.sum("n").alias("n"), F.max(form != F.col("family")).alias("has_plural"))
-        .groupBy("blog_id", "stem", "family")
+        counts.select("blog_id", _stem(form).alias("stem"), term, "n")
+        .repartition(*_FAMILY)
+        .groupBy(*_FAMILY, singular.alias("singular"))
         .agg(
-            F.min(F.struct(-F.col("n"), term))["term"].alias("term"),
+            F.min(F.struct(-F.col("n"), term)).alias("commonest"),
             F.sum("n").alias("n"),
-            F.when(F.max("has_plural"), F.array("family", F.concat("family", F.lit("s"))))
-            .otherwise(F.array("family"))
-            .alias("forms"),
+            F.max(form == F.col("stem")).alias("in_use"),
         )
-        .drop("stem")
+        .groupBy(*_FAMILY)
+        .agg(spelling.alias("term"), F.sum("n").alias("n"))
     )
 
 
+def _stem(form: Column) -> Column:
+    return F.when(_looks_plural(form), _without_last_letter(form)).otherwise(form)
+
+
+def _looks_plural(form: Column) -> Column:
+    return form.endswith("s") & ~form.endswith("ss")
+
+
 def _without_last_letter(text: Column) -> Column:
     return F.left(text, F.length(text) - 1)

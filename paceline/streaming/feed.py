@@ -18,7 +18,7 @@ from paceline.functions.geo import DistanceModel, to_metres
 from paceline.functions.times import MICROS_PER_SECOND, to_seconds
 from paceline.operators.groups import count_of, ordered
 from paceline.operators.ranking import first_per_group
-from paceline.scratch import materialize
+from paceline.operators.skew import KeySet
 from paceline.sources.keyed_table import KeyedTable
 from paceline.streaming.base import Stream
 from paceline.tracks.clock import (
@@ -78,12 +78,11 @@ class _SlotRollup(Stream, ABC):
         reached = F.explode(_periods(second, second + self.reach_s, _SLOT_S)).alias("slot")
 
         commit = points.append(batch.withColumn("day", F.floor(second / _DAY_S)), label)
-        touched = materialize(points.written_by(commit).select("activity", reached).distinct())
-        nearby = points.read().where(F.col("day").isin(self._days_of(touched))).select("*", reached)
-        slots.upsert(self._summarise(nearby.join(touched, _SLOT_KEYS, "left_semi")), label)
-        activities = touched.select("activity").distinct()
-        their_slots = slots.read().join(activities, "activity", "left_semi")
-        self._results.replace(activities, self._roll_up(their_slots), label)
+        touched = KeySet.of(points.written_by(commit).select("activity", reached))
+        nearby = points.read().where(F.col("day").isin(self._days_of(touched.keys)))
+        slots.upsert(self._summarise(touched.pick(nearby.select("*", reached))), label)
+        activities = KeySet(touched.keys.select("activity").distinct(), touched.fits_broadcast)
+        self._results.replace(activities.keys, self._roll_up(activities.pick(slots.read())), label)
 
     def _days_of(self, touched: DataFrame) -> list[int]:
         """The days to read, as a filter that Parquet can apply. The calendar bounds the list."""

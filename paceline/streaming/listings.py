@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paceline.functions.times import parse_rfc3339, utc_date, week_end
-from paceline.scratch import materialize
+from paceline.operators.skew import KeySet
 from paceline.sources.blog_api import listed_posts
 from paceline.sources.keyed_table import KeyedTable
 from paceline.streaming.base import Stream, store_updates
@@ -49,11 +49,10 @@ class WeeklyPosts(Stream):
         commit = store_updates(posts, updates, label)
         after = posts.written_by(commit)
         before = posts.read(commit.version - 1).join(after, "self_link", "left_semi")
-        touched = materialize(after.unionByName(before).select(*_WEEK).dropna().distinct())
+        touched = KeySet.of(after.unionByName(before).select(*_WEEK).dropna())
         counts = (
-            posts.read()
-            .join(touched, _WEEK, "left_semi")
+            touched.pick(posts.read())
             .groupBy(*_WEEK)
             .agg(F.count("*").alias("posts"), F.max("published").alias("last_published"))
         )
-        self._counts.replace(touched, counts, label)
+        self._counts.replace(touched.keys, counts, label)

@@ -28,13 +28,14 @@ def count_tokens(word, is_last):
     bare = word.rstrip(CLOSERS)
     if is_last and bare.endswith(".") and not bare.endswith(".."):
         word = f"{bare[:-1]} . {word[len(bare) :]}"
+    for first, second in FUSED_WORDS:
+        word = regex.sub(rf"(?i)(?<!\w){first}{second}\b", " two words ", word)
     count = 0
     for piece in regex.sub(PUNCTUATION, r" \1 ", word).split():
         stem = piece.removesuffix("'") if piece.strip("'") else piece
         has_clitic = regex.search(r"[^']('[smd]|'ll|'re|'ve|n't)$", stem.lower())
-        is_fused = regex.split(r"[^\w']", stem.lower())[0] in map("".join, FUSED_WORDS)
         quotes_a_letter = regex.search(r"'[^\Wmtsdn]\b", stem.lower())
-        count += 1 + (stem != piece) + bool(has_clitic) + is_fused + bool(quotes_a_letter)
+        count += 1 + (stem != piece) + bool(has_clitic) + bool(quotes_a_letter)
     return count
 
 
