@@ -40,4 +40,5 @@ def id_in(name: Column | str, prefix: str = "", suffix: str = "") -> Column:
     The id must be in plain form: ``007`` and ``+7`` are not names of 7.
     """
     pattern = rf"^{re.escape(prefix)}(0|-?[1-9]\d*){re.escape(suffix)}\z"
-    return F.when(as_column(name).rlike(pattern), F.regexp_extract(name, pattern, 1)).try_cast("long")
+    digits = F.when(as_column(name).rlike(pattern), F.regexp_extract(name, pattern, 1))
+    return digits.try_cast("long")

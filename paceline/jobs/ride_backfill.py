@@ -46,7 +46,8 @@ def backfill(
             lambda: _staged(tables.efforts, f"{staging}/details", batches),
         )
         for batch in pending[:stop_after]:
-            share = (side.where(F.col("batch") == batch).drop("batch") for side in (listed, details))
+            in_batch = F.col("batch") == batch
+            share = (side.where(in_batch).drop("batch") for side in (listed, details))
             store.upsert(join_efforts(*share, tables.segments), labels[batch])
             log.info("Stored batch %d of %d in %s", batch + 1, batches, store_path)
     return store.read()

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import nan_to_null
 from paceline.operators.merge import merge_into
 from paceline.rides.activities import current_summaries, road_rides
 from paceline.rides.extract import RideTables, ride_efforts
 from paceline.sources import ride_api
 from paceline.sources.keyed_table import KeyedTable
-from paceline.sources.ride_store import effort_store
+from paceline.sources.ride_store import effort_store, without_nan
 from paceline.sources.tables import SCHEMAS
 
 
@@ -52,8 +51,7 @@ def merge_efforts(path: str, rides: RideTables, initial: DataFrame) -> DataFrame
     ``initial`` is an archive, and is compacted: each effort is stored once, with NaN as null.
     """
     store = effort_store(initial.sparkSession, path)
-    numbers = {name: nan_to_null(name) for name, kind in initial.dtypes if kind == "double"}
-    archive = initial.withColumns(numbers).dropDuplicates(list(store.keys))
+    archive = without_nan(initial).dropDuplicates(list(store.keys))
     efforts = ride_efforts(road_rides(rides.summaries), rides)
     return merge_into(_seeded(store, archive), efforts).drop("previous")
 

@@ -70,7 +70,8 @@ class TrackZones:
         )
 
     def _report_changes(self, commit: Commit) -> DataFrame:
-        known = _activities(self.raw.read(commit.version - 1)).withColumn("change", F.lit("rebuilt"))
+        before = self.raw.read(commit.version - 1)
+        known = _activities(before).withColumn("change", F.lit("rebuilt"))
         changes = _activities(self.raw.written_by(commit)).join(known, "activity", "left")
         report = self.refined.read().join(changes.fillna("new"), "activity", "left")
         return report.fillna("kept", ["change"])

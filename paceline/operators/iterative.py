@@ -10,6 +10,7 @@ parameters, and updates the parameters from the answer. The same solver therefor
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -167,27 +168,37 @@ class _GroupsOnCluster:
         how: np.ufunc = np.add,
     ) -> np.ndarray:
         parameters, groups = _requests(self.size, parameters, groups)
-        keys, values = self.keys, self.values
-
-        def reduce_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number = {tuple(key.values()): i for i, key in enumerate(keys.to_pylist())}
-            requests, answers = [], []
-            for batch in batches:
-                sizes = _group_sizes(pa.table(batch), keys.column_names)
-                data = _GroupsInTask([batch[name].to_numpy() for name in values], sizes)
-                in_batch = np.full(len(number), -1)
-                for i, key in enumerate(batch.select(keys.column_names).take(data.starts).to_pylist()):
-                    in_batch[number[tuple(key.values())]] = i
-                asked = np.flatnonzero(in_batch[groups] >= 0)
-                if asked.size:
-                    requests.append(asked)
-                    answers.append(data.reduce(terms, parameters[asked], in_batch[groups[asked]], how))
-            if requests:
-                asked, sums = _combine(np.concatenate(requests), np.vstack(answers), how)
-                yield pa.record_batch({"request": asked, "sums": list(sums)})
-
-        partial = self.rows.mapInArrow(reduce_range, "request long, sums array<double>").toArrow()
-        return _combine(partial["request"].to_numpy(), np.vstack(partial["sums"].to_numpy()), how)[1]
+        answer = partial(_reduce_range, self.keys, self.values, terms, parameters, groups, how)
+        parts = self.rows.mapInArrow(answer, "request long, sums array<double>").toArrow()
+        _, sums = _combine(parts["request"].to_numpy(), np.vstack(parts["sums"].to_numpy()), how)
+        return sums
+
+
+def _reduce_range(
+    keys: pa.Table,
+    values: Sequence[str],
+    terms: Terms,
+    parameters: np.ndarray,
+    groups: np.ndarray,
+    how: np.ufunc,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Answer the requests for one range of rows. Row ``i`` of ``keys`` names group ``i``."""
+    group_of = {tuple(key.values()): i for i, key in enumerate(keys.to_pylist())}
+    requests, answers = [], []
+    for batch in batches:
+        sizes = _group_sizes(pa.table(batch), keys.column_names)
+        data = _GroupsInTask([batch[name].to_numpy() for name in values], sizes)
+        present = batch.select(keys.column_names).take(data.starts).to_pylist()
+        place = np.full(keys.num_rows, -1)
+        place[[group_of[tuple(key.values())] for key in present]] = np.arange(data.size)
+        asked = np.flatnonzero(place[groups] >= 0)
+        if asked.size:
+            requests.append(asked)
+            answers.append(data.reduce(terms, parameters[asked], place[groups[asked]], how))
+    if requests:
+        asked, sums = _combine(np.concatenate(requests), np.vstack(answers), how)
+        yield pa.record_batch({"request": asked, "sums": list(sums)})
 
 
 def _combine(

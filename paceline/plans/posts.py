@@ -11,6 +11,7 @@ from paceline.jobs.term_counts import TermCounts
 from paceline.posts import cadence, extract, phrases, terms, topics
 from paceline.scratch import materialize, scratch_folder
 from paceline.sources.blog_api import post_headers
+from paceline.sources.blog_store import read_corpus, write_corpus
 from paceline.sources.stopwords import parse_stopwords
 from paceline.sources.tables import read_table
 
@@ -51,6 +52,13 @@ def blog_post_extract(spark: SparkSession, tables: str) -> DataFrame:
     return blogs.extract(*inputs, scratch_folder(spark, "blogs"))
 
 
+def corpus_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the listed posts as a plain-text corpus, and return it as read from there."""
+    path = scratch_folder(spark, "corpus")
+    write_corpus(_posts(spark, tables), path)
+    return read_corpus(spark, path)
+
+
 def post_length_series(spark: SparkSession, tables: str) -> DataFrame:
     """Give each blog's word counts in the order of its post numbers."""
     return cadence.length_series(materialize(_posts(spark, tables).drop("text", "published")))
@@ -86,6 +94,12 @@ def collocations(spark: SparkSession, tables: str) -> DataFrame:
     return phrases.collocations(post_text(spark, tables), stopword_list(spark, tables))
 
 
+def blog_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """Give the 50 weighted terms of each blog's word cloud, without saving a corpus first."""
+    counts = phrases.collocations(_posts(spark, tables), stopword_list(spark, tables))
+    return terms.top_terms(counts)
+
+
 def monthly_top_terms(spark: SparkSession, tables: str) -> DataFrame:
     """Follow each blog's ten commonest terms from month to month."""
     return terms.monthly_top_terms(_posts(spark, tables), stopword_list(spark, tables))

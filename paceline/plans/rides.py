@@ -10,8 +10,8 @@ from paceline.rides import activities, extract, segments
 from paceline.rides.extract import RideTables
 from paceline.scratch import scratch_folder
 from paceline.sources import ride_api
-from paceline.sources.ride_store import summary_store
-from paceline.sources.tables import read_table
+from paceline.sources.ride_store import read_saved_efforts, summary_store, without_nan
+from paceline.sources.tables import read_table, table_path
 
 # The days between which the queries on a batch of rides look by default.
 SEASON_START, SEASON_END = "2022-03-01", "2022-11-01"
@@ -94,6 +94,14 @@ def ride_history_backfill(spark: SparkSession, tables: str) -> DataFrame:
     return ride_backfill.backfill(rides, store, batches=3)
 
 
+def effort_union(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract each athlete's latest road rides, and read them together with the archive."""
+    output = scratch_folder(spark, "rides")
+    ride_extracts.extract_road_rides(RideTables.from_folder(spark, tables), output)
+    efforts = read_saved_efforts(spark, [table_path(tables, "saved_efforts"), f"{output}/efforts"])
+    return without_nan(efforts)
+
+
 def effort_snapshots(
     spark: SparkSession, tables: str, after: str = SEASON_START, before: str = SEASON_END
 ) -> DataFrame:

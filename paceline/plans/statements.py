@@ -2,6 +2,7 @@
 
 The statements in the ``sql`` folder favour being obviously right over being fast, and share no
 code with the Spark jobs. A statement reads the input tables, and other statements, by name.
+``$name`` pastes another statement in place, so that it reads tables as they are redefined there.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ def load_statements(*more_folders: Path) -> dict[str, str]:
     def self_contained(name: str) -> str:
         in_order = TopologicalSorter(inputs_of(name)).static_order()
         parts = ",\n".join(f"{part} AS (\n{bodies[part]})" for part in in_order)
-        return f"WITH {parts}\nSELECT * FROM {name}"
+        pasted = re.sub(r"\$(\w+)", lambda other: self_contained(other[1]), parts)
+        return f"WITH {pasted}\nSELECT * FROM {name}"
 
     return {name: self_contained(name) for name in bodies}

@@ -89,7 +89,8 @@ def join_efforts(
     listed: DataFrame, effort_details: DataFrame, segments: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Give the rows of :func:`listed_efforts` their detail and grade."""
-    return listed.join(graded_efforts(effort_details, segments).drop("athlete_id"), "effort_id", how)
+    graded = graded_efforts(effort_details, segments).drop("athlete_id")
+    return listed.join(graded, "effort_id", how)
 
 
 def ride_efforts(activities: DataFrame, tables: RideTables) -> DataFrame:

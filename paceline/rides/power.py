@@ -56,6 +56,12 @@ def with_power(efforts: DataFrame) -> DataFrame:
     return efforts.where(F.isnotnull("avg_power"))
 
 
+def category_samples(study: DataFrame, category: str) -> DataFrame:
+    """The points of one category's scatter plot."""
+    chosen = with_power(study).where(F.col("category") == category)
+    return chosen.select("athlete_id", "avg_grade", "avg_power")
+
+
 def value_bounds(study: DataFrame) -> DataFrame:
     """Give each athlete's range of grade and power, per category and for ``all``."""
     return (

@@ -17,7 +17,6 @@ from paceline.functions.grades import ANAEROBIC_BELOW_S, MIN_STEEP_WATTS, STEEP_
 from paceline.functions.numbers import nan_to_null
 from paceline.operators import linear_model
 from paceline.rides.power import efforts_on_grades
-from paceline.scratch import materialize
 
 # Rides whose id this number divides are kept out of training, to measure the model on.
 TEST_RIDE = 5

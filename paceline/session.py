@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and fitting cost far more per byte than a scan, so small shuffles stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs and stream restarts repeat many stages; with these, their generated code is reused.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this type has the statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import id_in
+from paceline.functions.numbers import id_in, nan_to_null
 from paceline.functions.text import strip
 from paceline.functions.times import is_calendar_date
 from paceline.sources.keyed_table import KeyedTable, is_keyed_table
@@ -48,6 +48,12 @@ def read_saved_efforts(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     return reduce(DataFrame.unionByName, tables)
 
 
+def without_nan(efforts: DataFrame) -> DataFrame:
+    """Turn the NaN with which old extracts marked missing values into null."""
+    numbers = [name for name, kind in efforts.dtypes if kind == "double"]
+    return efforts.withColumns({name: nan_to_null(name) for name in numbers})
+
+
 def export_sidecars(summaries: DataFrame, folder: str) -> None:
     """Write each summary to its own file ``<activity_id>.txt``, for tools that expect those."""
     name = F.concat(F.col("activity_id").cast("string"), F.lit(SIDECAR_SUFFIX))

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paceline.sources.keyed_table import Commit, KeyedTable
 
+# Without watermarks state only grows, so it must live on disk rather than on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Stream:
     """A streaming job that keeps its tables and its checkpoint under ``output``.
@@ -25,7 +35,15 @@ class Stream:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
+        # A query copies the settings as it starts. Those that the session has chosen stay in force.
+        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                self.spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
+        finally:
+            for key in unset:
+                self.spark.conf.unset(key)
 
     def _for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, str], object]
@@ -35,6 +53,22 @@ class Stream:
         return self._start(writer.foreachBatch(lambda batch, n: apply(batch, f"batch-{n}")))
 
 
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on each key of a stream once.
+
+    In a stream, ``dropDuplicates`` shuffles every copy to its key's task. Thinning each Arrow batch
+    first keeps a flood of copies from landing there.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+
+
 def store_updates(table: KeyedTable, updates: DataFrame, label: str) -> Commit:
     """Upsert the rows that a stateful query changed in one batch."""
     if stored := table.find(label):

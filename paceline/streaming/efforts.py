@@ -14,7 +14,7 @@ from paceline.operators.polynomial import line_fit
 from paceline.rides.extract import graded_efforts
 from paceline.rides.power import PROFILE, efforts_on_grades, study_efforts, with_power
 from paceline.sources.keyed_table import KeyedTable
-from paceline.streaming.base import Stream, store_updates
+from paceline.streaming.base import Stream, first_sightings, store_updates
 
 _MATCH_SCHEMA = """
     activity_id bigint, effort_id bigint, athlete_id bigint, segment_id bigint,
@@ -31,8 +31,8 @@ class EffortMatches(Stream):
     def start(self, lists: DataFrame, details: DataFrame, segments: DataFrame) -> StreamingQuery:
         """Start or resume the stream; ``segments`` is a static table."""
         listed = lists.select("activity_id", F.explode("segment_efforts.id").alias("effort_id"))
-        efforts = graded_efforts(details, segments).dropDuplicates(["effort_id"])
-        pairs = listed.dropna().dropDuplicates().join(efforts, "effort_id")
+        efforts = first_sightings(graded_efforts(details, segments), ["effort_id"])
+        pairs = first_sightings(listed.dropna(), listed.columns).join(efforts, "effort_id")
         writer = pairs.select(*StructType.fromDDL(_MATCH_SCHEMA).names).writeStream
         return self._start(writer.format("parquet").option("path", f"{self.output}/pairs"))
 
@@ -70,10 +70,11 @@ class PowerTrend(Stream):
     def start(self, efforts: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of ``saved_efforts``."""
         month = F.trunc(F.col("effort_date").cast("date"), "month").alias("month")
+        points = with_power(efforts_on_grades(efforts, RIDE_GRADES)).select(
+            "effort_id", "athlete_id", month, "avg_grade", "avg_power"
+        )
         lines = (
-            with_power(efforts_on_grades(efforts, RIDE_GRADES))
-            .select("effort_id", "athlete_id", month, "avg_grade", "avg_power")
-            .dropDuplicates(["effort_id"])
+            first_sightings(points, ["effort_id"])
             .groupBy("athlete_id", "month")
             .agg(F.avg("avg_power").alias("mean_power"), *line_fit("avg_grade", "avg_power"))
         )

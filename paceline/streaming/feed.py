@@ -66,14 +66,22 @@ class _SlotRollup(Stream, ABC):
     def _roll_up(self, slots: DataFrame) -> DataFrame:
         """The result rows of activities, from all their slots."""
 
+    @property
+    def _points(self) -> KeyedTable:
+        schema = f"day bigint, activity string, point_time timestamp_ltz, {self.point_columns}"
+        return self._table("points", schema, ["day", "activity"])
+
+    @property
+    def _slots(self) -> KeyedTable:
+        schema = f"activity string, slot bigint, {self.slot_columns}"
+        return self._table("slots", schema, _SLOT_KEYS)
+
     @property
     def _results(self) -> KeyedTable:
         return self._table("results", f"activity string, {self.result_columns}", ["activity"])
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        point_schema = f"day bigint, activity string, point_time timestamp_ltz, {self.point_columns}"
-        points = self._table("points", point_schema, ["day", "activity"])
-        slots = self._table("slots", f"activity string, slot bigint, {self.slot_columns}", _SLOT_KEYS)
+        points, slots = self._points, self._slots
         second = F.unix_seconds("point_time")
         reached = F.explode(_periods(second, second + self.reach_s, _SLOT_S)).alias("slot")
 

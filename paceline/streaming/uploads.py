@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,7 @@ class UploadReport(Stream):
         self, uploads: DataFrame, settings: IntervalSettings = DEFAULT_SETTINGS
     ) -> StreamingQuery:
         """Start or resume the stream."""
-        return self._for_each_batch(uploads, lambda batch, label: self._apply(batch, label, settings))
+        return self._for_each_batch(uploads, partial(self._apply, settings=settings))
 
     def read(self) -> DataFrame:
         """The report, with the ``uploaded_at`` of the upload behind each row."""
@@ -41,7 +43,10 @@ class UploadReport(Stream):
 
     def _apply(self, batch: DataFrame, label: str, settings: IntervalSettings) -> None:
         seen = self._report.read().select("activity", F.col("uploaded_at").alias("seen_at"))
-        outdated = [F.col("file_name") == F.col("activity"), F.col("uploaded_at") <= F.col("seen_at")]
+        outdated = [
+            F.col("file_name") == F.col("activity"),
+            F.col("uploaded_at") <= F.col("seen_at"),
+        ]
         files = materialize(current_uploads(batch).join(seen, outdated, "left_anti"))
         names = files.select(F.col("file_name").alias("activity"), "uploaded_at")
         report = interval_report(parse_gpx(files), settings)

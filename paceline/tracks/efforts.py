@@ -48,17 +48,15 @@ def effort_track_stats(efforts: DataFrame, points: DataFrame) -> DataFrame:
         .where(F.col("first") <= F.col("last"))
         .withColumn("start", F.explode(F.sequence("first", "last", "size")))
         .join(pieces, ["activity_id", "size", "start"])
-        .groupBy("effort_id", "activity_id", "complete")
+        .groupBy("effort_id", "activity_id")
         .agg(
             F.sum("points").alias("points"),
+            F.max("complete").alias("complete"),
             F.try_divide(F.sum("hr_sum"), F.sum("hr_count")).alias("mean_hr"),
             F.max("max_hr").alias("max_hr"),
             to_metres(F.sum(widened("length")) - step_into_effort).alias("track_m"),
             (F.max_by("last_ele", "start") - F.min_by("first_ele", "start")).alias("rise_m"),
         )
-        .select(
-            "effort_id", "activity_id", "points", "complete", "mean_hr", "max_hr", "track_m", "rise_m"
-        )
     )
 
 

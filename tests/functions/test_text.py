@@ -9,7 +9,9 @@ from paceline.functions.text import html_text, lower, terms, word_count
 from paceline.functions.treebank import sentence_lines, treebank_tokens
 from tests.support import check_cases, evaluate
 
-AWKWARD_TEXTS = st.lists(st.text("sSt1٣_é'’-., \N{COMBINING ACUTE ACCENT}🙂"), min_size=200, max_size=200)
+AWKWARD_TEXTS = st.lists(
+    st.text("sSt1٣_é'’-., \N{COMBINING ACUTE ACCENT}🙂"), min_size=200, max_size=200
+)
 
 
 def test_html_becomes_one_line_of_text(spark):
@@ -40,7 +42,17 @@ def test_word_counts_include_punctuation(spark):
 
 
 def test_terms_drop_numbers_and_possessives(spark):
-    cases = {"Ann's 12 dogs' 3rd 90's don't X'S's well-fed": ["Ann", "dogs'", "3rd", "don't", "X'S", "well", "fed"]}
+    cases = {
+        "Ann's 12 dogs' 3rd 90's don't X'S's well-fed": [
+            "Ann",
+            "dogs'",
+            "3rd",
+            "don't",
+            "X'S",
+            "well",
+            "fed",
+        ]
+    }
     check_cases(spark, terms("text"), cases)
 
 

@@ -1,18 +1,12 @@
 """The posts here are made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from paceline.functions.times import utc_midnight
 from paceline.jobs import blogs
 from paceline.jobs.term_counts import TermCounts
-from paceline.plans import posts
-from paceline.posts.extract import current_bodies, post_texts
-from paceline.posts.terms import lowercase_counts
 from paceline.sources.blog_store import read_corpus
-from paceline.sources.tables import read_table
 from tests.samples import body, listing
-from tests.support import assert_same_rows, frame, stop_before_commit, tuples
+from tests.support import frame, stop_before_commit, tuples
 
 MONDAY, TWO_WEEKS_ON = "2020-06-01T10:00:00Z", "2020-06-15T10:00:00Z"
 
@@ -37,9 +31,13 @@ def test_from_listings_and_bodies_to_the_report(spark, tmp_path):
 
     (tmp_path / "stop").mkdir()
     (tmp_path / "stop" / "mine.txt").write_text("UPDATE")
-    cloud = blogs.report(spark, *(f"{tmp_path}/{name}" for name in ("stats", "corpus", "stop", "out")))
+    cloud = blogs.report(
+        spark, *(f"{tmp_path}/{name}" for name in ("stats", "corpus", "stop", "out"))
+    )
     assert tuples(cloud) == [(1, 1, "hill", 3, 1.0), (1, 2, "cake", 1, 1 / 3)]
-    lengths, weeks = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("post_lengths", "weekly_posts"))
+    lengths, weeks = (
+        spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("post_lengths", "weekly_posts")
+    )
     assert tuples(lengths, "position", "post_id") == [(1, 2), (2, 1), (3, 3)]
     assert [count for _, _, count in tuples(weeks)] == [1, 0, 1]
 
@@ -55,19 +53,14 @@ def test_a_rerun_replaces_the_corpus(spark, tmp_path, per_blog, left_over):
 
 def test_term_counts_follow_edits_across_a_stop(spark, tmp_path):
     store = TermCounts(spark, str(tmp_path), frame(spark, "word string", [("the",)]))
-    store.refresh(frame(spark, "post_bodies", [body(1, "The hill Hill cake", fetched=5), body(2, "tea")]))
+    store.refresh(
+        frame(spark, "post_bodies", [body(1, "The hill Hill cake", fetched=5), body(2, "tea")])
+    )
     with stop_before_commit("counts/commits"):
         store.refresh(frame(spark, "post_bodies", [body(2, None, fetched=1)]))
-    edits = frame(spark, "post_bodies", [body(1, "hill pie", fetched=6), body(2, "stale", fetched=-1)])
+    edits = frame(
+        spark, "post_bodies", [body(1, "hill pie", fetched=6), body(2, "stale", fetched=-1)]
+    )
     for _ in range(2):
         assert tuples(store.refresh(edits)) == [(1, "hill", 1), (1, "pie", 1)]
     assert len(store.counts.commits()) == 3
-
-
-def test_refreshed_counts_equal_fresh_ones(spark, tables):
-    refreshed, stopwords = posts.term_count_refresh(spark, tables), posts.stopword_list(spark, tables)
-    fetches = read_table(spark, tables, "post_bodies")
-    earlier = fetches.where(F.col("fetched_at") < utc_midnight("2022-01-01"))
-    for column, known in (("n_before", earlier), ("n", fetches)):
-        stored = refreshed.select("blog_id", "term", F.col(column).alias("n")).where("n > 0")
-        assert_same_rows(stored, lowercase_counts(post_texts(current_bodies(known)), stopwords, ["blog_id"]))

@@ -40,7 +40,9 @@ def test_a_rerun_replaces_its_own_rides_and_the_output_can_be_compared(spark, tm
 
 def test_a_malformed_day_is_refused_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError):
-        ride_extracts.extract_road_rides(ride_tables(spark, {1: [1]}), str(tmp_path), before="1.3.22")
+        ride_extracts.extract_road_rides(
+            ride_tables(spark, {1: [1]}), str(tmp_path), before="1.3.22"
+        )
     assert not list(tmp_path.iterdir())
 
 
@@ -58,7 +60,9 @@ def test_responses_are_extracted_quarantined_or_left_pending(spark, tmp_path):
     ]
     log = frame(spark, "ride_responses", rows * 2)
     assert tuples(ride_extracts.extract_responses(log, str(tmp_path)), *KEYS) == [(1, 10)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "response_id") == [(3,), (6,), (8,), (9,)]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/quarantine"), "response_id"
+    ) == [(3,), (6,), (8,), (9,)]
     assert RideTables.from_folder(spark, str(tmp_path)).efforts.count() == 2
     assert tuples(pending_requests(log)) == [
         ("/activities/2", 0, None, None),
@@ -88,7 +92,11 @@ def test_a_merge_is_whole_or_nothing_and_can_be_repeated(spark, tmp_path):
     stored = [(1, 0.0), (2, 2.0), (3, None), (4, 4.0)]
     fetched = {1: -0.0, 2: None, 3: None, 5: 5.0}
     rows = [response(i, f"/segments/{i}", {"average_grade": grade}) for i, grade in fetched.items()]
-    inputs = (str(tmp_path), frame(spark, "ride_responses", rows), frame(spark, "road_segments", stored))
+    inputs = (
+        str(tmp_path),
+        frame(spark, "ride_responses", rows),
+        frame(spark, "road_segments", stored),
+    )
     table = ride_merges.segment_table(spark, str(tmp_path))
     with stop_before_commit(".partial."):
         ride_merges.merge_segments(*inputs)
@@ -108,7 +116,9 @@ def test_only_a_strictly_later_fetch_replaces_an_activity(spark, tmp_path):
     stored = [summary(i, activity_name="old", fetched_at=at(i)) for i in (1, 2, 3)]
     log = [response(2, "/athlete/activities", [{"id": i} for i in (1, 2, 3, 4)])]
     merged = ride_merges.merge_activities(
-        str(tmp_path), frame(spark, "ride_responses", log), frame(spark, "activity_summaries", stored)
+        str(tmp_path), frame(spark, "ride_responses", log), frame(
+            spark, "activity_summaries", stored
+        )
     )
     assert tuples(merged, "activity_id", "activity_name", "action") == [
         (1, None, "updated"),

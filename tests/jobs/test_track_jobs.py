@@ -18,9 +18,16 @@ def test_from_gpx_files_to_the_three_zones(spark, tmp_path):
     expected = [(name, *row) for name in names for row in INTERVAL_REPORT]
     for _ in range(2):
         assert tuples(gpx_intervals.run(spark, str(drop), str(zones))) == expected
-    lines = [line for part in sorted(zones.glob("refined/*.csv")) for line in part.read_text().splitlines()]
+    lines = [
+        line
+        for part in sorted(zones.glob("refined/*.csv"))
+        for line in part.read_text().splitlines()
+    ]
     assert list(csv.reader(lines)) == [list(map(str, row)) for row in expected]
-    sizes = {zone: spark.read.parquet(f"{zones}/{zone}").count() for zone in ("raw", "trusted", "activity_totals")}
+    sizes = {
+        zone: spark.read.parquet(f"{zones}/{zone}").count()
+        for zone in ("raw", "trusted", "activity_totals")
+    }
     assert sizes == {"raw": 2 * 92, "trusted": 2 * 31, "activity_totals": 2}
 
 
@@ -35,7 +42,10 @@ def test_a_delivery_redoes_only_its_activities_and_survives_a_stop(spark, tmp_pa
     far_ahead = point("run", 500, 49.0)
     first, delivery = (
         points.feed_points(frame(spark, "trackpoints", rows))
-        for rows in (run + run_north("old", [2] * 6), [far_ahead, run[5], *run_north("new", [3] * 3)])
+        for rows in (
+            run + run_north("old", [2] * 6),
+            [far_ahead, run[5], *run_north("new", [3] * 3)],
+        )
     )
     zones = TrackZones(spark, str(tmp_path))
     zones.apply(first, "one")
@@ -43,7 +53,11 @@ def test_a_delivery_redoes_only_its_activities_and_survives_a_stop(spark, tmp_pa
         zones.apply(delivery, "two")
     for _ in range(2):
         report = zones.apply(delivery, "two")
-    assert tuples(report, "activity", "cat2", "change") == [("new", 0, "new"), ("old", 0, "kept"), ("run", 0, "rebuilt")]
+    assert tuples(report, "activity", "cat2", "change") == [
+        ("new", 0, "new"),
+        ("old", 0, "kept"),
+        ("run", 0, "rebuilt"),
+    ]
     assert_same_rows(report.drop("change"), intervals.interval_report(first.union(delivery)))
     assert_same_rows(zones.trusted.read(), points.distance_windows(first.union(delivery)))
     for table in (zones.raw, zones.trusted, zones.refined):

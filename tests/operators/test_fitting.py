@@ -24,7 +24,9 @@ def test_polynomials_recover_exact_coefficients_even_from_crowded_points(spark):
         return x, 1 + 2 * x + 3 * x**2 - 0.5 * x**3
 
     data = points(
-        spark, crowded=cubic(20 + np.arange(9) / 10), few=cubic(np.arange(3)), wide=cubic(np.arange(20))
+        spark, crowded=cubic(
+            20 + np.arange(9) / 10
+        ), few=cubic(np.arange(3)), wide=cubic(np.arange(20))
     )
     fitted = with_polynomials(grouped(data, ["key"]), "x", "y", F.lit(1.0), 3).to_frame()
     models = {row.key: row for row in fitted.collect()}
@@ -57,7 +59,9 @@ def test_weighted_logistic_fit_reaches_the_least_error(spark):
     random = np.random.default_rng(2)
     x, weights = np.linspace(-4, 24, 60), random.integers(1, 5, 60)
     y = brute_force.logistic(x, 200, 8, 0.6, 110) + random.normal(0, 3, 60)
-    data = frame(spark, "key int, x double, y double, w long", [(1, *r) for r in zip(x, y, weights)])
+    data = frame(
+        spark, "key int, x double, y double, w long", [(1, *r) for r in zip(x, y, weights)]
+    )
     ((sse, converged),) = tuples(fit_logistic(data, ["key"], "x", "y", "w"), "sse", "converged")
     assert converged
     assert sse == pytest.approx(brute_force.least_logistic_error(*np.repeat([x, y], weights, 1)))
@@ -99,7 +103,9 @@ def test_bands_match_a_plain_bootstrap_and_repeat(spark):
     assert_same_rows(bands, line_band(data.repartition(3), "key", "x", "y"))
     by_key = dict(list(to_pandas(bands).sort_values("i").groupby("key")))
     assert set(by_key) == {"ride", "pair"}
-    np.testing.assert_allclose(by_key["pair"][["fit", "lo", "hi"]].T, [np.linspace(10, 30, 100)] * 3)
+    np.testing.assert_allclose(
+        by_key["pair"][["fit", "lo", "hi"]].T, [np.linspace(10, 30, 100)] * 3
+    )
     ride = by_key["ride"]
     np.testing.assert_allclose(ride.fit, np.polyval(np.polyfit(x, y, 1), ride.x))
     below_lo, below_hi = brute_force.bootstrap_ranks(x, y, ride)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from paceline.operators import groups
 from paceline.operators.groups import count_of, max_of, min_of, sum_of
 from paceline.operators.ranking import top_per_group
-from paceline.operators.skew import SLICE_ROWS, find_hot_keys, lookup_join, spread_by_range
+from paceline.operators.skew import SLICE_ROWS, KeySet, find_hot_keys, lookup_join, spread_by_range
 from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
 
 
@@ -86,15 +86,28 @@ def test_lookup_join_equals_a_plain_join(spark, rows, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("max_bytes", [10, 1000])
+def test_a_key_set_is_broadcast_only_while_it_is_small(rows, max_bytes):
+    wanted = rows.where("key IN ('hot', 'small')")
+    touched = KeySet.of(wanted.select("key"), max_bytes)
+    assert touched.fits_broadcast == (max_bytes == 1000)
+    assert_same_rows(touched.pick(rows), wanted)
+
+
 def test_by_default_only_a_key_with_a_large_share_is_hot(spark):
-    rows = spark.range(600_000).select(F.when(F.col("id") < 200_000, -1).otherwise(F.col("id") % 500).alias("key"))
+    rows = spark.range(600_000).select(
+        F.when(F.col("id") < 200_000, -1).otherwise(F.col("id") % 500).alias("key")
+    )
     hot = find_hot_keys(rows, ["key"])
     assert tuples(rows.where(hot.matches).distinct()) == [(-1,)]
     assert not find_hot_keys(rows.where("key >= 0"), ["key"])
 
 
 def test_a_mass_of_identical_rows_is_shared_between_tasks(spark):
-    copies = spark.range(8000, numPartitions=16).select(F.lit("hot").alias("key"), F.lit(0).alias("time"))
+    copies = spark.range(8000, numPartitions=16).select(
+        F.lit("hot").alias("key"), F.lit(0).alias("time")
+    )
     with settings(spark, {SLICE_ROWS: 1000}):
         spread = spread_by_range(copies, find_hot_keys(copies, ["key"]), ["time"])
         indexed = groups.number_rows(copies, ["key"], ["time"], "i")

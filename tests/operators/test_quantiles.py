@@ -48,9 +48,16 @@ def test_grids_equal_numpy(spark, low, high):
 
 
 def test_empty_weeks_are_filled_per_group(spark):
-    rows = [(1, date(2020, 6, 1), 2, 0.5), (1, date(2020, 6, 22), 1, 0.7), (2, date(2020, 6, 8), 4, None)]
+    rows = [
+        (1, date(2020, 6, 1), 2, 0.5),
+        (1, date(2020, 6, 22), 1, 0.7),
+        (2, date(2020, 6, 8), 4, None),
+    ]
     weekly = frame(spark, "key int, week_end date, n long, mean double", rows)
-    assert [(key, week.day, n, mean) for key, week, n, mean in tuples(fill_empty_weeks(weekly, ["key"], ["n"]))] == [
+    assert [
+        (key, week.day, n, mean)
+        for key, week, n, mean in tuples(fill_empty_weeks(weekly, ["key"], ["n"]))
+    ] == [
         (1, 1, 2, 0.5),
         (1, 8, 0, None),
         (1, 15, 0, None),

@@ -15,7 +15,11 @@ def full_plan_text(spark):
 
 
 def columns_read(plan):
-    return {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
+    return {
+        name
+        for schema in re.findall(r"ReadSchema: (.*)", plan)
+        for name in re.findall(r"(\w+):", schema)
+    }
 
 
 @pytest.mark.parametrize(

@@ -47,12 +47,26 @@ def test_texts_equal_those_of_an_html_parser(spark, tables):
 def test_variants_and_plurals_fold_into_the_commonest_spelling(spark, stopwords):
     blog = one_blog(spark, "Run Run run runs glass glas The news", "BIKES BIKES bike")
     folded = phrases.fold_terms(terms.term_frequencies(blog, stopwords))
-    assert dict(tuples(folded, "term", "n")) == {"BIKE": 3, "Run": 4, "glas": 1, "glass": 1, "news": 1}
+    assert dict(tuples(folded, "term", "n")) == {
+        "BIKE": 3,
+        "Run": 4,
+        "glas": 1,
+        "glass": 1,
+        "news": 1,
+    }
 
 
 def test_pairs_take_their_counts_off_their_words(spark, stopwords):
     filler = " ".join(f"w{i}" for i in range(400))
-    repeated = ["Power meters", "power meter", "power meter", "bye bye", "up the hill", "end", "start"]
+    repeated = [
+        "Power meters",
+        "power meter",
+        "power meter",
+        "bye bye",
+        "up the hill",
+        "end",
+        "start",
+    ]
     blog = one_blog(spark, filler, "powers", "bye", *repeated * 8)
     found = phrases.collocations(blog, stopwords).where("term NOT LIKE 'w%'")
     assert dict(tuples(found.where("score > 30"), "term", "n")) == {"power meter": 24, "bye bye": 8}
@@ -64,7 +78,9 @@ def test_pairs_take_their_counts_off_their_words(spark, stopwords):
 
 
 def test_a_blog_of_one_word_has_no_pair(spark, stopwords):
-    assert tuples(phrases.collocations(one_blog(spark, "go " * 99), stopwords)) == [(1, "go", 99, None)]
+    assert tuples(
+        phrases.collocations(one_blog(spark, "go " * 99), stopwords)
+    ) == [(1, "go", 99, None)]
 
 
 def test_weekly_counts_equal_pandas(spark):
@@ -74,9 +90,13 @@ def test_weekly_counts_equal_pandas(spark):
         "2020-06-01T20:00:00-07:00",
         "2020-06-23T08:00:00+02:00",
     ]
-    stats = frame(spark, POST_STATS_SCHEMA, [(1, i, "001", t, 5) for i, t in enumerate([*times, "?"])])
+    stats = frame(
+        spark, POST_STATS_SCHEMA, [(1, i, "001", t, 5) for i, t in enumerate([*times, "?"])]
+    )
     expected = pd.Series(1, pd.to_datetime(times, utc=True)).resample("W-MON").count()
-    assert tuples(cadence.weekly_counts(stats)) == [(1, week.date(), n) for week, n in expected.items()]
+    assert tuples(cadence.weekly_counts(stats)) == [
+        (1, week.date(), n) for week, n in expected.items()
+    ]
 
 
 def test_topics_recover_planted_themes(spark, stopwords):

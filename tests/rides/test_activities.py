@@ -2,7 +2,7 @@ from datetime import UTC, datetime
 
 from paceline.rides import activities
 from paceline.rides.coverage import effort_blocks
-from paceline.rides.power import personal_bests, study_efforts
+from paceline.rides.power import category_samples, personal_bests, study_efforts
 from paceline.rides.trends import power_bars, ride_lines
 from tests.samples import saved_effort, summary
 from tests.support import frame, tuples
@@ -11,12 +11,16 @@ NAN = float("nan")
 
 
 def efforts(spark, *grades_and_powers):
-    return frame(spark, "saved_efforts", [saved_effort(i, *e) for i, e in enumerate(grades_and_powers)])
+    return frame(
+        spark, "saved_efforts", [saved_effort(i, *e) for i, e in enumerate(grades_and_powers)]
+    )
 
 
 def test_road_rides_are_chosen_by_exact_type_and_name(spark):
     kinds = [("Ride", "Gravel"), ("Ride", "gravel"), ("Ride", None), ("Run", "x"), (None, "x")]
-    rows = [summary(i, activity_type=kind, activity_name=name) for i, (kind, name) in enumerate(kinds)]
+    rows = [
+        summary(i, activity_type=kind, activity_name=name) for i, (kind, name) in enumerate(kinds)
+    ]
     rides = activities.road_rides(frame(spark, "activity_summaries", rows))
     assert tuples(rides, "activity_id") == [(1,), (2,)]
 
@@ -24,10 +28,14 @@ def test_road_rides_are_chosen_by_exact_type_and_name(spark):
 def test_date_bounds_are_exclusive_at_utc_midnight(spark):
     starts = [(2022, 3, 1), (2022, 3, 1, 0, 0, 1), (2022, 3, 1, 23, 59), (2022, 3, 2)]
     rows = [summary(i, start_date=datetime(*s, tzinfo=UTC)) for i, s in enumerate(starts)]
-    between = activities.started_between(frame(spark, "activity_summaries", rows), "2022-03-01", "2022-03-02")
+    between = activities.started_between(
+        frame(spark, "activity_summaries", rows), "2022-03-01", "2022-03-02"
+    )
     assert tuples(between, "activity_id") == [(1,), (2,)]
     assert tuples(activities.latest_activities(between, 1), "activity_id") == [(2,)]
-    assert tuples(activities.latest_activities(between, 1, oldest_first=True), "activity_id") == [(1,)]
+    assert tuples(
+        activities.latest_activities(between, 1, oldest_first=True), "activity_id"
+    ) == [(1,)]
 
 
 def test_summary_texts_round_decimal_ties_up_and_show_gaps(spark):
@@ -41,7 +49,9 @@ def test_summary_texts_round_decimal_ties_up_and_show_gaps(spark):
         average_speed=7.5125,
         average_watts=185.45,
     )
-    texts = activities.summary_texts(frame(spark, "activity_summaries", [full, summary(2, moving_time=-1)]))
+    texts = activities.summary_texts(
+        frame(spark, "activity_summaries", [full, summary(2, moving_time=-1)])
+    )
     assert [text for _, text in tuples(texts)] == [
         "Name: 100%  uphill\nDate: 2021-03-14 02:30:00\nDist: 1.01 km\nElevation: 512.00 m\n"
         "Time: 26:02:05\nSpeed: 27.05 km/h\nPower: 185.5 w\n",
@@ -58,6 +68,8 @@ def test_bars_lie_strictly_between_the_bounds(spark):
 def test_steep_efforts_need_known_and_plausible_power(spark):
     study = study_efforts(efforts(spark, (6.9, None), (7, 100), (7, 101), (8, None), (8, NAN)))
     assert tuples(study, "effort_id") == [(0,), (2,)]
+    assert tuples(category_samples(study, "aerobic")) == [(1, 7, 101)]
+    assert tuples(category_samples(study, "anaerobic")) == []
 
 
 def test_a_ride_on_one_grade_has_no_line(spark):

@@ -26,12 +26,16 @@ def study(result):
 
 
 def points_by(efforts, keys):
-    return {key: (rows.avg_grade.values, rows.avg_power.values) for key, rows in efforts.groupby(keys)}
+    return {
+        key: (rows.avg_grade.values, rows.avg_power.values) for key, rows in efforts.groupby(keys)
+    }
 
 
 def test_polynomials_and_their_curves_equal_numpy(result, study):
     profiles, models = points_by(study, PROFILE), result(power.polynomial_fit)
-    curves = dict(list(result(power.polynomial_curve).sort_values("i").groupby([*PROFILE, "model"])))
+    curves = dict(
+        list(result(power.polynomial_curve).sort_values("i").groupby([*PROFILE, "model"]))
+    )
     assert len(models) == 3 * len(profiles)
     for model in models.itertuples():
         x, y = profiles[model.athlete_id, model.category]
@@ -41,14 +45,18 @@ def test_polynomials_and_their_curves_equal_numpy(result, study):
             fit = expected[: model.degree + 1] = polynomial.polyfit(x, y, model.degree)
             expected[4] = np.sqrt(np.mean((y - polynomial.polyval(x, fit)) ** 2))
             grid = np.arange(x.min(), x.max(), 0.1)
-            np.testing.assert_allclose([curve.x, curve.y], [grid, polynomial.polyval(grid, fit)], atol=1e-8)
+            np.testing.assert_allclose(
+                [curve.x, curve.y], [grid, polynomial.polyval(grid, fit)], atol=1e-8
+            )
         else:
             assert curve is None
         np.testing.assert_allclose(model[-6:], [len(x), *expected], rtol=1e-9, atol=1e-8)
 
 
 def test_degree_choice_equals_refitting_without_each_fold(result, study):
-    choices = dict(list(result(power.polynomial_degree_choice).sort_values("degree").groupby(PROFILE)))
+    choices = dict(
+        list(result(power.polynomial_degree_choice).sort_values("degree").groupby(PROFILE))
+    )
     for profile, rows in study.groupby(PROFILE):
         x, y = rows.avg_grade.values, rows.avg_power.values
         folds = [rows.activity_id.values % 5 == fold for fold in range(5)]
@@ -56,7 +64,9 @@ def test_degree_choice_equals_refitting_without_each_fold(result, study):
             assert profile not in choices
             continue
         misses = [
-            np.concatenate([np.polyval(np.polyfit(x[~out], y[~out], d), x[out]) - y[out] for out in folds])
+            np.concatenate(
+                [np.polyval(np.polyfit(x[~out], y[~out], d), x[out]) - y[out] for out in folds]
+            )
             for d in (1, 2, 3)
         ]
         errors = np.sqrt(np.mean(np.square(misses), axis=1))
@@ -75,7 +85,9 @@ def test_logistic_fits_are_honest_and_near_the_least_error(result):
         fitted = brute_force.logistic(x, model.amplitude, model.x0, model.k, model.base_power)
         assert model.sse == pytest.approx(((y - fitted) ** 2).sum())
         assert model.sse <= ((y - brute_force.logistic(x, np.ptp(y), 0, 0.1, y.min())) ** 2).sum()
-        near_optimal.append(model.converged and model.sse <= 1.01 * brute_force.least_logistic_error(x, y))
+        near_optimal.append(
+            model.converged and model.sse <= 1.01 * brute_force.least_logistic_error(x, y)
+        )
     assert np.mean(near_optimal) > 0.9
 
 
@@ -106,7 +118,9 @@ def test_robust_lines_reach_the_least_loss(spark, tables, result):
     assert len(lines) == len(profiles)
     for line in lines.dropna().itertuples():
         x, y = profiles[line.athlete_id, line.category]
-        assert line.loss == pytest.approx(brute_force.huber_loss(y - line.slope * x - line.intercept))
+        assert line.loss == pytest.approx(
+            brute_force.huber_loss(y - line.slope * x - line.intercept)
+        )
         assert line.loss <= brute_force.least_huber_loss(x, y) + 1e-6
 
 
@@ -120,7 +134,9 @@ def test_ride_bands_lie_at_the_right_percentiles(result):
 
 
 def test_pooled_percentiles_are_close_in_rank(result, study):
-    groups, estimates = points_by(study, ["category", "grade"]), result(power.power_quartiles_approx)
+    groups, estimates = points_by(study, ["category", "grade"]), result(
+        power.power_quartiles_approx
+    )
     assert len(estimates) == len(groups)
     for _, category, grade, n, *percentiles in estimates.itertuples():
         _, powers = groups[category, grade]
@@ -157,7 +173,9 @@ def test_power_model_beats_the_mean_and_sees_only_training_power(spark, tables,
     assert model_rmse < 0.6 * mean_rmse
     assert to_pandas(predicted).predicted_power.between(0, 2000).all()
 
-    hidden = efforts.withColumn("avg_power", F.when(F.col("activity_id") % 5 != 0, F.col("avg_power")))
+    hidden = efforts.withColumn(
+        "avg_power", F.when(F.col("activity_id") % 5 != 0, F.col("avg_power"))
+    )
     retrained = training.train_missing_power_model(hidden, f"{tmp_path}/second")
     from_saved = training.estimate_power(hidden, f"{tmp_path}/first/model")
     for again in (retrained, from_saved):

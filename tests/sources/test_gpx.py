@@ -1,13 +1,26 @@
 """The GPX documents here are made up for the tests, the damaged ones on purpose."""
 
+import io
+from xml.etree import ElementTree
+
+from paceline.plans import tracks
 from paceline.sources.gpx import audit_uploads, parse_gpx, read_gpx_folder
+from paceline.sources.tables import read_table
 from paceline.sources.text_files import read_text_files, write_text_files
 from tests.samples import gpx
 from tests.support import at, frame, tuples
 
 FILES = "file_name string, file_text string"
 
-AWKWARD_NAMES = ["a b.gpx", "c+d,e.gpx", "90% f%20g.gpx", "бег [1]{2}?#.gpx", "_a.gpx", ".b.gpx", "7:30.gpx"]
+AWKWARD_NAMES = [
+    "a b.gpx",
+    "c+d,e.gpx",
+    "90% f%20g.gpx",
+    "бег [1]{2}?#.gpx",
+    "_a.gpx",
+    ".b.gpx",
+    "7:30.gpx",
+]
 
 DIALECTS = """<g:gpx xmlns:g="urn:example:gpx" xmlns:x="urn:example:sensors">
 <g:metadata><g:time>2001-01-01T00:00:00Z</g:time></g:metadata>
@@ -77,3 +90,20 @@ def test_audit_judges_the_newest_upload(spark):
         ("ok.gpx", 1, "ok", 4, 3),
         ("trackless.gpx", 1, "no_points", 0, 0),
     ]
+
+
+def test_audit_of_the_sample_uploads_equals_that_of_an_xml_parser(spark, tables):
+    def judge(name, text):
+        if not name.endswith(".gpx") or not (text or "").strip():
+            return "empty" if name.endswith(".gpx") else "skipped", 0
+        points = 0
+        try:
+            for _, element in ElementTree.iterparse(io.StringIO(text)):
+                points += element.tag.endswith("trkpt")
+        except ElementTree.ParseError:
+            return "malformed", points
+        return "ok" if points else "no_points", points
+
+    newest = {name: text for name, _, text in tuples(read_table(spark, tables, "gpx_files"))}
+    audit = tuples(tracks.gpx_file_audit(spark, tables), "file_name", "status", "points")
+    assert audit == [(name, *judge(name, text)) for name, text in newest.items()]

@@ -39,7 +39,9 @@ def test_a_summary_is_the_first_item_of_the_newest_good_list(spark):
     times = {"start_date": "2022-12-01T08:00:00Z", "start_date_local": "2022-12-01T09:00:00Z"}
     rows = [
         response(1, ride_api.ACTIVITY_LIST, [{"id": BIG_ID, "name": "old"}, {"id": 2}]),
-        response(2, ride_api.ACTIVITY_LIST, [{"id": BIG_ID, "name": " new", **times}, {"id": BIG_ID}, {}]),
+        response(
+            2, ride_api.ACTIVITY_LIST, [{"id": BIG_ID, "name": " new", **times}, {"id": BIG_ID}, {}]
+        ),
         response(3, ride_api.ACTIVITY_LIST, '[{"id": 2, "name": "cut off"}, {"id'),
     ]
     summaries = ride_api.activity_summaries(frame(spark, "ride_responses", rows * 2))

@@ -61,7 +61,9 @@ def test_dates_are_the_same_from_a_store_and_from_its_export(spark, tmp_path):
     ride_store.summary_store(spark, f"{tmp_path}/store").upsert(texts)
     ride_store.export_sidecars(texts, f"{tmp_path}/files")
     for place in ("store", "files"):
-        assert tuples(ride_store.read_ride_dates(spark, f"{tmp_path}/{place}")) == [(7, "2021-06-01")]
+        assert tuples(
+            ride_store.read_ride_dates(spark, f"{tmp_path}/{place}")
+        ) == [(7, "2021-06-01")]
 
 
 @pytest.mark.parametrize("per_blog", [False, True])

@@ -38,13 +38,17 @@ def test_the_newest_upload_counts_whenever_it_arrives(deliver):
     first = deliver("gpx-uploads", gpx_files=[("a.gpx", at(1), run), ("b.gpx", at(5), None)])
     assert tuples(first) == [("a.gpx", *row, at(1)) for row in INTERVAL_REPORT]
     later = [("a.gpx", at(2), ""), ("b.gpx", at(4), run), *[("c.gpx", at(3), run)] * 2]
-    assert tuples(deliver("gpx-uploads", gpx_files=later)) == [("c.gpx", *row, at(3)) for row in INTERVAL_REPORT]
+    assert tuples(deliver("gpx-uploads", gpx_files=later)) == [
+        ("c.gpx", *row, at(3)) for row in INTERVAL_REPORT
+    ]
 
 
 def test_a_late_point_replaces_the_step_across_it(deliver):
     before, detour, after = run_north("a", [7, -3], first_second=298)
     columns = ("points", "dist_m", "moving_s", "speed_m_s", "last_time")
-    assert tuples(deliver("live-distance", trackpoints=[after, before]), *columns) == [(2, 4, 2, 2, at(300))]
+    assert tuples(
+        deliver("live-distance", trackpoints=[after, before]), *columns
+    ) == [(2, 4, 2, 2, at(300))]
     with stop_before_commit("results/commits"):
         deliver("live-distance", trackpoints=[detour, before, point("a", 301, None)])
     assert tuples(deliver("live-distance"), *columns) == [(3, 10, 2, 5, at(300))]
@@ -53,7 +57,9 @@ def test_a_late_point_replaces_the_step_across_it(deliver):
 def test_a_late_point_unites_two_sessions(deliver):
     early = [point("log", second) for second in (0, 600, 900.000001, None)]
     assert deliver("recording-sessions", trackpoints=early).count() == 3
-    assert tuples(deliver("recording-sessions", trackpoints=[point("log", 300, hr=150), early[0]])) == [
+    assert tuples(
+        deliver("recording-sessions", trackpoints=[point("log", 300, hr=150), early[0]])
+    ) == [
         ("log", at(0), at(600), 3, 150),
         ("log", at(900.000001), at(900.000001), 1, None),
     ]
@@ -90,7 +96,9 @@ def test_a_trend_counts_each_effort_once(deliver):
     first = saved_effort(1, 1.0, 200.0)
     assert tuples(deliver("power-trend", saved_efforts=[first]), "n", "slope") == [(1, None)]
     more = [first, saved_effort(2, 3.0, 240.0), saved_effort(3, 5.0, float("nan"))]
-    assert tuples(deliver("power-trend", saved_efforts=more)) == [(1, date(2021, 6, 1), 2, 220, 20, 180)]
+    assert tuples(deliver("power-trend", saved_efforts=more)) == [
+        (1, date(2021, 6, 1), 2, 220, 20, 180)
+    ]
 
 
 def test_a_relisted_post_moves_to_its_new_week(deliver):
@@ -98,8 +106,14 @@ def test_a_relisted_post_moves_to_its_new_week(deliver):
         return f"2020-06-{day:02d}T00:00:00Z"
 
     posts = [("a", None, published(1)), ("b", None, published(3)), ("c", None, published(4))]
-    assert tuples(deliver("weekly-posts", post_listings=[listing(2, posts)]), "posts") == [(1,), (2,)]
-    older, newer = listing(1, [("b", None, published(20))]), listing(3, [("a", None, published(2)), ("c", None, "")])
+    assert tuples(
+        deliver("weekly-posts", post_listings=[listing(2, posts)]), "posts"
+    ) == [(1,), (2,)]
+    older, newer = listing(1, [("b", None, published(20))]), listing(
+        3, [("a", None, published(2)), ("c", None, "")]
+    )
     with stop_before_commit("counts/commits"):
         deliver("weekly-posts", post_listings=[older, newer])
-    assert tuples(deliver("weekly-posts")) == [(1, date(2020, 6, 8), 2, datetime(2020, 6, 3, tzinfo=UTC))]
+    assert tuples(deliver("weekly-posts")) == [
+        (1, date(2020, 6, 8), 2, datetime(2020, 6, 3, tzinfo=UTC))
+    ]

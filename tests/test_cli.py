@@ -16,7 +16,9 @@ def test_options_take_their_types_and_defaults_from_the_command():
     options = vars(cli.build_parser().parse_args("backfill-efforts in out --stop-after 2".split()))
     assert options["command"] is commands.backfill_efforts
     assert options["stop_after"] == 2
-    assert options["batches"] == inspect.signature(commands.backfill_efforts).parameters["batches"].default
+    assert options["batches"] == inspect.signature(
+        commands.backfill_efforts
+    ).parameters["batches"].default
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, tmp_path):

@@ -67,10 +67,14 @@ def test_effort_ranges_of_any_length_and_alignment(spark):
     ranges = [(0, 0), (31, 32), (32, 63), (5, 20), (1023, 65_536), (-9, 3), (69_990, 2**31 - 1)]
     ranges += [tuple(sorted(dice.sample(range(size), 2))) for _ in range(20)]
     pointless = [(5, 4), (None, 3), (size, size + 5), (-9, -1)]
-    efforts = [saved_effort(n, start_index=a, end_index=b) for n, (a, b) in enumerate(ranges + pointless)]
+    efforts = [
+        saved_effort(n, start_index=a, end_index=b) for n, (a, b) in enumerate(ranges + pointless)
+    ]
     stats = tuples(effort_track_stats(frame(spark, "saved_efforts", efforts * 2), track))
     assert len(stats) == len(ranges)
     for (start, end), (_, _, *found) in zip(ranges, stats):
         part = pulse[max(start, 0) : end + 1]
         steps = len(part) - 1
-        assert found == pytest.approx([len(part), end < size, part.mean(), part.max(), 2 * steps, steps / 2])
+        assert found == pytest.approx(
+            [len(part), end < size, part.mean(), part.max(), 2 * steps, steps / 2]
+        )

@@ -47,7 +47,12 @@ def test_short_and_motionless_activities(spark):
 def test_running_distance_is_unknown_until_the_first_known_step(spark):
     rows = [point("a", 0, lat=None), *run_north("a", [2, 3], first_second=1), point("alone", 0)]
     cumulative = points.cumulative_distance(as_points(spark, rows), "haversine").drop("activity")
-    assert tuples(cumulative) == [(0, 0, 0, None), (1, None, None, None), (2, 2, 2, 1), (3, 3, 5, 5 / 3)]
+    assert tuples(cumulative) == [
+        (0, 0, 0, None),
+        (1, None, None, None),
+        (2, 2, 2, 1),
+        (3, 3, 5, 5 / 3),
+    ]
 
 
 def test_every_setting_is_scored_even_without_a_window(spark):
@@ -88,7 +93,12 @@ def damaged_feed(spark, tmp_path_factory):
 
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize(
-    "query", [tracks.window_classes, tracks.interval_bouts, tracks.fastest_stretches, tracks.track_quality_report]
+    "query", [
+        tracks.window_classes,
+        tracks.interval_bouts,
+        tracks.fastest_stretches,
+        tracks.track_quality_report,
+    ]
 )
 def test_heavily_damaged_tracks_match_the_sql(spark, damaged_feed, query):
     expected = run_sql(load_statements()[query.__name__], damaged_feed)

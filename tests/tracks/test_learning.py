@@ -25,14 +25,22 @@ def test_two_speeds_equal_the_plain_iteration(spark, tables):
     steps = to_pandas(tracks.clean_track_steps(spark, tables).where("status = 'ok'"))
     speeds = dict(list((steps.dist_m / steps.dt_s).groupby(steps.activity)))
     found = {activity: values for activity, *values in tuples(tracks.pace_two_means(spark, tables))}
-    assert found == {name: pytest.approx(brute_force.two_means(s.values)) for name, s in speeds.items()}
+    assert found == {
+        name: pytest.approx(brute_force.two_means(s.values)) for name, s in speeds.items()
+    }
 
 
 def test_locations_equal_those_from_all_pairs(spark, tables, feed):
     order = ["activity", "point_time", "lat", "lon"]
     starts = to_pandas(feed.select(order)).dropna().sort_values(order).drop_duplicates("activity")
     first = brute_force.connected_positions(starts.lat.values, starts.lon.values, 200)
-    expected = zip(starts.activity, starts.lat, starts.lon, starts.activity.values[first], np.bincount(first)[first])
+    expected = zip(
+        starts.activity,
+        starts.lat,
+        starts.lon,
+        starts.activity.values[first],
+        np.bincount(first)[first],
+    )
     assert tuples(tracks.training_locations(spark, tables)) == list(expected)
 
 
@@ -44,7 +52,9 @@ def test_classifier_is_accurate_and_blind_to_held_out_labels(spark, feed, tmp_pa
 
     held_out = F.dayofmonth(utc_date("point_time")) % 4 == 0
     relabelled = feed.withColumn("lap_kind", F.when(held_out, "work").otherwise(F.col("lap_kind")))
-    assert_same_rows(training.train_interval_classifier(relabelled, f"{tmp_path}/second"), predicted)
+    assert_same_rows(
+        training.train_interval_classifier(relabelled, f"{tmp_path}/second"), predicted
+    )
 
     with settings(spark, {SLICE_ROWS: 400}):
         from_saved = training.label_recordings(feed.drop("lap_kind"), f"{tmp_path}/first/model")
