@@ -12,16 +12,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.jobs.outputs import run_together, save
-from paceline.scratch import materialize
 from paceline.sources.gpx import read_gpx_folder
 from paceline.tracks.intervals import (
     DEFAULT_SETTINGS,
     REPORT_SCHEMA,
     IntervalSettings,
-    activity_totals,
-    interval_report,
+    derive_zones,
 )
-from paceline.tracks.points import distance_windows, index_points
 
 log = logging.getLogger(__name__)
 
@@ -36,32 +33,29 @@ def run(
 
     Each activity's point count, distance and speed threshold go to ``activity_totals``.
     """
-    points = write_raw_zone(read_gpx_folder(spark, folder), root)
+    zones = derive_zones(write_raw_zone(spark, folder, root), settings)
     report, *_ = run_together(
         spark,
-        lambda: write_refined_zone(interval_report(points, settings), root),
-        lambda: write_trusted_zone(points, root, settings),
-        lambda: save(activity_totals(points, settings), f"{root}/activity_totals"),
+        lambda: write_refined_zone(zones.refined, root),
+        lambda: write_trusted_zone(zones.trusted, root),
+        lambda: save(zones.totals, f"{root}/activity_totals"),
     )
     log.info("Wrote the raw, trusted and refined zones and the activity totals under %s", root)
     return report
 
 
-def write_raw_zone(points: DataFrame, root: str) -> DataFrame:
-    """Replace the raw zone with the numbered points, and return it."""
-    return save(index_points(points), f"{root}/raw")
+def write_raw_zone(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Replace the raw zone with the numbered points of a folder, and return it."""
+    return save(read_gpx_folder(spark, folder), f"{root}/raw")
 
 
-def write_trusted_zone(
-    points: DataFrame, root: str, settings: IntervalSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def write_trusted_zone(windows: DataFrame, root: str) -> DataFrame:
     """Replace the trusted zone with the unclassified windows, and return it."""
-    return save(distance_windows(points, settings.window_steps, settings.model), f"{root}/trusted")
+    return save(windows, f"{root}/trusted")
 
 
 def write_refined_zone(report: DataFrame, root: str) -> DataFrame:
     """Replace the refined zone with the report, and return it."""
     path = f"{root}/refined"
-    # A global sort evaluates its input twice, and the report is tiny beside the work behind it.
-    materialize(report).orderBy("activity", "cat2").write.csv(path, mode="overwrite", **_CSV)
+    report.orderBy("activity", "cat2").write.csv(path, mode="overwrite", **_CSV)
     return report.sparkSession.read.csv(path, schema=REPORT_SCHEMA, multiLine=True, **_CSV)

@@ -31,7 +31,8 @@ class TermCounts:
 
     def refresh(self, fetches: DataFrame) -> DataFrame:
         """Apply the fetched bodies that are newer than the counted ones; returns the counts."""
-        counted = self.posts.read().select("post_id", F.col("fetched_at").alias("counted_at"))
+        known = self.posts.lookup(fetches.select("post_id"))
+        counted = known.select("post_id", F.col("fetched_at").alias("counted_at"))
         newer = materialize(
             current_bodies(fetches)
             .join(counted, "post_id", "left")
@@ -55,7 +56,7 @@ class TermCounts:
         updated = materialize(
             shifts.where(F.col("n") != 0)
             .withColumnRenamed("n", "shift")
-            .join(self.counts.read(), _COUNT_KEYS, "left")
+            .join(self.counts.lookup(texts.select("blog_id")), _COUNT_KEYS, "left")
             .select(*_COUNT_KEYS, (F.zeroifnull("n") + F.col("shift")).alias("n"))
         )
         self.counts.replace(updated, updated.where(F.col("n") > 0), commit.label)

@@ -12,9 +12,9 @@ from paceline.tracks.intervals import (
     DEFAULT_SETTINGS,
     REPORT_SCHEMA,
     IntervalSettings,
-    interval_report,
+    derive_zones,
 )
-from paceline.tracks.points import distance_windows, index_points
+from paceline.tracks.points import index_points
 
 _RAW_SCHEMA = """
     activity string, tot_s bigint, point_time timestamp_ltz, lat double, lon double, ele double,
@@ -57,16 +57,12 @@ class TrackZones:
         return self.raw.replace(touched.keys, index_points(merged), label)
 
     def _derive(self, commit: Commit) -> None:
-        points, settings = self.raw.written_by(commit), self.settings
-        touched = _activities(points)
-
-        def windows() -> DataFrame:
-            return distance_windows(points, settings.window_steps, settings.model)
-
+        points = self.raw.written_by(commit)
+        touched, zones = _activities(points), derive_zones(points, self.settings)
         run_together(
             self.spark,
-            lambda: self.trusted.replace(touched, windows(), commit.label),
-            lambda: self.refined.replace(touched, interval_report(points, settings), commit.label),
+            lambda: self.trusted.replace(touched, zones.trusted, commit.label),
+            lambda: self.refined.replace(touched, zones.refined, commit.label),
         )
 
     def _report_changes(self, commit: Commit) -> DataFrame:

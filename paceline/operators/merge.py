@@ -25,7 +25,8 @@ def merge_into(table: KeyedTable, changes: DataFrame, replaces: Rule = differs)
     Only rows that change are written, in one commit. Returns the table afterwards, with ``action``
     (``inserted``, ``updated`` or ``kept``) and the row as it was before, ``previous``.
     """
-    keys, stored = list(table.keys), table.read()
+    keys, changes = list(table.keys), materialize(changes)
+    stored = table.lookup(changes.select(keys))
     row = F.struct(*stored.columns)
     action = F.when(F.isnull("previous"), "inserted").when(
         replaces(row, F.col("previous")), "updated"

@@ -132,5 +132,7 @@ class KeySet:
     def pick(self, rows: DataFrame) -> DataFrame:
         """Keep the rows with these keys. For a small set, that takes no shuffle of ``rows``."""
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
-        return lookup_join(rows, self.keys, self.keys.columns, "left_semi")
+            picked = rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        else:
+            picked = lookup_join(rows, self.keys, self.keys.columns, "left_semi")
+        return picked.select(rows.columns)

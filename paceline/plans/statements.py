@@ -25,7 +25,7 @@ def load_statements(*more_folders: Path) -> dict[str, str]:
 
     def self_contained(name: str) -> str:
         in_order = TopologicalSorter(inputs_of(name)).static_order()
-        parts = ",\n".join(f"{part} AS (\n{bodies[part]})" for part in in_order)
+        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{bodies[part]})" for part in in_order)
         pasted = re.sub(r"\$(\w+)", lambda other: self_contained(other[1]), parts)
         return f"WITH {pasted}\nSELECT * FROM {name}"
 

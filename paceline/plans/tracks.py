@@ -53,7 +53,8 @@ def activity_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def distance_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Write and return the trusted zone: every third point with its distances."""
-    return gpx_intervals.write_trusted_zone(_feed(spark, tables), scratch_folder(spark, "zones"))
+    windows = points.distance_windows(_feed(spark, tables))
+    return gpx_intervals.write_trusted_zone(windows, scratch_folder(spark, "zones"))
 
 
 def window_classes(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,19 +12,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, as Spark would resolve it."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def file_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
-    """The sorted names of the matching files directly inside ``folder``; none if it is missing."""
+def entry_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The sorted names that match ``glob`` directly inside ``folder``; none if it is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
-    return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    paths = hadoop.FileUtil.stat2Paths(file_system.listStatus(location, hadoop.GlobFilter(glob)))
+    # Joined inside the JVM, the listing reaches Python in one call instead of one per entry.
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

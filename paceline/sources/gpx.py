@@ -15,10 +15,13 @@ from pyspark.sql.types import BooleanType
 
 from paceline.functions.numbers import parse_number
 from paceline.functions.times import parse_instant
+from paceline.operators.groups import number_rows
 from paceline.operators.ranking import newest
+from paceline.scratch import materialize
 from paceline.sources.text_files import read_text_files
 
 GPX_SUFFIX = ".gpx"
+LARGE_FILE_BYTES = 8 * 2**20
 
 # Values are read as text and converted one by one, so that a bad value spares its neighbours.
 POINT_XML_SCHEMA = """
@@ -33,8 +36,8 @@ _POINT_ELEMENT = rf"(?s){_NOT_MARKUP}|({_START_TAG}(?:(?<=/>)|{_CONTENT}</{_NAME
 
 
 def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the points of every ``*.gpx`` file directly inside ``folder``."""
-    return parse_gpx(read_text_files(spark, folder, GPX_SUFFIX))
+    """Read the :func:`numbered_points` of every ``*.gpx`` file directly inside ``folder``."""
+    return numbered_points(read_text_files(spark, folder, GPX_SUFFIX))
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
@@ -44,9 +47,27 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 def parse_gpx(files: DataFrame) -> DataFrame:
     """Turn ``file_name`` and ``file_text`` into points, with the file's name as ``activity``."""
-    elements = files.select("file_name", F.explode(_point_elements()).alias("element"))
-    parsed = elements.select("file_name", _parse_element().alias("point"))
-    return parsed.select(F.col("file_name").alias("activity"), *_point_values())
+    return _parse_rows(_element_rows(files))
+
+
+def numbered_points(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Like :func:`parse_gpx`, with each file's points numbered from 0 in time order as ``tot_s``.
+
+    A file is sorted where it is read, without a shuffle. Only the points of files with more than
+    ``large_bytes`` in ``file_bytes`` are spread over the cluster to be parsed and sorted.
+    """
+    is_large = F.col("file_bytes") > large_bytes
+    parsed = F.transform(_point_elements(), _parse_element)
+    in_order = F.sort_array(F.transform(parsed, lambda point: F.struct(*_point_values(point))))
+    points = (
+        files.where(~is_large)
+        .select("file_name", F.posexplode(in_order).alias("tot_s", "point"))
+        .select(F.col("file_name").alias("activity"), F.col("tot_s").cast("long"), "point.*")
+    )
+    if not files.where(is_large).count():
+        return points
+    large = materialize(_parse_rows(_element_rows(files.where(is_large)).hint("rebalance")))
+    return points.unionByName(number_rows(large, ["activity"], large.columns[1:], "tot_s"))
 
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:
@@ -64,8 +85,8 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
         current_uploads(uploads)
         .withColumn("fault", fault)
         .withColumn("element", F.explode_outer(_point_elements()))
-        .withColumn("point", _parse_element())
-        .select("file_name", "fault", F.isnotnull("element").alias("found"), *_point_values())
+        .withColumns({"point": _parse_element(F.col("element")), "found": F.isnotnull("element")})
+        .select("file_name", "fault", "found", *_point_values(F.col("point")))
         .groupBy("file_name", "fault")
         .agg(
             F.count_if("found").alias("points"),
@@ -94,12 +115,21 @@ def _point_elements() -> Column:
     return F.array_remove(F.regexp_extract_all("file_text", F.lit(_POINT_ELEMENT), 1), "")
 
 
-def _parse_element() -> Column:
-    return F.from_xml("element", POINT_XML_SCHEMA, {"ignoreNamespace": "true"})
+def _element_rows(files: DataFrame) -> DataFrame:
+    return files.select("file_name", F.explode(_point_elements())).toDF("activity", "element")
+
+
+def _parse_rows(elements: DataFrame) -> DataFrame:
+    parsed = elements.withColumn("point", _parse_element(F.col("element")))
+    return parsed.select("activity", *_point_values(F.col("point")))
+
+
+def _parse_element(element: Column) -> Column:
+    return F.from_xml(element, POINT_XML_SCHEMA, {"ignoreNamespace": "true"})
 
 
-def _point_values() -> list[Column]:
-    point = F.col("point")
+def _point_values(point: Column) -> list[Column]:
+    """A point's typed values, in the order by which points are sorted."""
     sensors = point["extensions"]["TrackPointExtension"]
     return [
         parse_instant(point["time"]).alias("point_time"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paceline.operators.skew import KeySet
 from paceline.sources import folders
 
 _WHOLE, _PARTIAL = "whole", "partial"
@@ -67,6 +68,10 @@ class KeyedTable:
             rows = rows.alias("stored").join(later, replaced, "left_anti")
         return rows.drop("_change", "_version")
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys`` in all of its columns."""
+        return KeySet.of(keys).pick(self.read()) if self.commits() else self.read()
+
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
         return self._scan([commit]).where(F.col("_change") != _DELETE).drop("_change", "_version")
@@ -91,8 +96,8 @@ class KeyedTable:
 
     def commits(self) -> list[Commit]:
         """All finished changes, oldest first."""
-        markers = (m.split(".", 3) for m in folders.file_names(self.spark, f"{self.path}/commits"))
-        return [Commit(int(version), *rest) for version, *rest in markers if version.isdigit()]
+        names = folders.entry_names(self.spark, f"{self.path}/commits", "[0-9]*")
+        return [Commit(int(version), *rest) for version, *rest in (n.split(".", 3) for n in names)]
 
     def labels(self) -> set[str]:
         """The labels of all finished changes."""

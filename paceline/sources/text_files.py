@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from paceline.sources import folders
 
 # Spark's readers pass over names that start with "_" or ".", and cannot open one with a colon.
-_AWKWARD_GLOB = "{_*,.*,*:*}"
+_AWKWARD_STARTS = "{_,.,*:}"
 _AWKWARD_NAME = "^[_.]|:"
 
 
@@ -21,18 +22,19 @@ def read_text_files(
 ) -> DataFrame:
     """Read the UTF-8 files directly inside ``folder`` whose names end in ``suffix``.
 
-    Returns ``file_name`` and ``file_text``. Files of no bytes are only listed with ``keep_empty``.
+    Returns ``file_name``, ``file_text`` and ``file_bytes``, which is known without reading the
+    file. Files of no bytes are only listed with ``keep_empty``.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    files = scan.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), "content")
-    awkward = [n for n in folders.file_names(spark, folder, _AWKWARD_GLOB) if n.endswith(suffix)]
-    if awkward:
+    name = _decoded(F.col("_metadata.file_name")).alias("file_name")
+    files = scan.select(name, "content", "length")
+    if awkward := _awkward_names(spark, folder, suffix):
         files = files.where(~F.col("file_name").rlike(_AWKWARD_NAME))
         files = files.unionByName(_read_by_name(spark, folder, awkward))
     if keep_empty:
-        files = files.join(_listed_names(scan), "file_name", "full")
+        files = files.join(_listed_names(scan), "file_name", "full").fillna(0)
     text = F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit(""))
-    return files.select("file_name", text.alias("file_text"))
+    return files.select("file_name", text.alias("file_text"), F.col("length").alias("file_bytes"))
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
@@ -58,6 +60,17 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _awkward_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The files that Spark's reader would miss without a word, or fail on."""
+    names = set(folders.entry_names(spark, folder, f"{_AWKWARD_STARTS}*"))
+    uri = folders.qualified(spark, folder)
+    if uri.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        # Under such a locale the JVM cannot see local files whose names are not ASCII.
+        names |= {name for name in os.listdir(_open_storage(uri)[1]) if not name.isascii()}
+    wanted = (name for name in names if name.endswith(suffix))
+    return sorted(name for name in wanted if not folders.is_folder(spark, f"{folder}/{name}"))
+
+
 def _read_by_name(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     storage, root = _open_storage(folders.qualified(spark, folder))
 
@@ -68,7 +81,8 @@ def _read_by_name(spark: SparkSession, folder: str, names: list[str]) -> DataFra
                     yield pa.record_batch({"file_name": [name], "content": [file.readall()]})
 
     wanted = spark.createDataFrame(pa.table({"file_name": names}))
-    return wanted.mapInArrow(read, "file_name string, content binary")
+    files = wanted.mapInArrow(read, "file_name string, content binary")
+    return files.withColumn("length", F.octet_length("content"))
 
 
 def _listed_names(scan: DataFrame) -> DataFrame:

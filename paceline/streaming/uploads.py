@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paceline.scratch import materialize
-from paceline.sources.gpx import current_uploads, parse_gpx
+from paceline.sources.gpx import current_uploads, numbered_points
 from paceline.sources.keyed_table import KeyedTable
 from paceline.streaming.base import Stream
 from paceline.tracks.intervals import (
@@ -42,12 +42,11 @@ class UploadReport(Stream):
         return self._table("report", f"{REPORT_SCHEMA}, uploaded_at timestamp_ltz", ["activity"])
 
     def _apply(self, batch: DataFrame, label: str, settings: IntervalSettings) -> None:
-        seen = self._report.read().select("activity", F.col("uploaded_at").alias("seen_at"))
-        outdated = [
-            F.col("file_name") == F.col("activity"),
-            F.col("uploaded_at") <= F.col("seen_at"),
-        ]
-        files = materialize(current_uploads(batch).join(seen, outdated, "left_anti"))
-        names = files.select(F.col("file_name").alias("activity"), "uploaded_at")
-        report = interval_report(parse_gpx(files), settings)
+        activity = F.col("file_name").alias("activity")
+        seen = self._report.lookup(batch.select(activity)).select("activity", "uploaded_at")
+        uploads = current_uploads(batch).withColumn("file_bytes", F.octet_length("file_text"))
+        outdated = [uploads.file_name == seen.activity, uploads.uploaded_at <= seen.uploaded_at]
+        files = materialize(uploads.join(seen, outdated, "left_anti"))
+        names = files.select(activity, "uploaded_at")
+        report = interval_report(materialize(numbered_points(files)), settings)
         self._report.replace(names, names.join(report, "activity", "left"), label)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from paceline.functions.geo import (
 )
 from paceline.functions.numbers import int_div
 from paceline.operators.groups import Series, count_of, max_of, min_of, sum_of
+from paceline.scratch import materialize
 from paceline.tracks.points import PATH_ORDER, POINT_ORDER, point_series, step_length
 
 REPORT_SCHEMA = "activity string, cat2 int, dist_m double, time_s bigint, pace_min_km string"
@@ -54,6 +56,14 @@ class IntervalSettings:
 DEFAULT_SETTINGS = IntervalSettings()
 
 
+class DerivedZones(NamedTuple):
+    """The distance windows, the interval report, and each activity's size and speed threshold."""
+
+    trusted: DataFrame
+    refined: DataFrame
+    totals: DataFrame
+
+
 def activity_totals(points: DataFrame, settings: IntervalSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Count and measure each activity; ``mean_m_s`` is the speed above which it counts as fast."""
     totals = (
@@ -80,9 +90,28 @@ def window_classes(points: DataFrame, settings: IntervalSettings = DEFAULT_SETTI
 
 def interval_report(points: DataFrame, settings: IntervalSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Report distance, time and pace of each activity's slow (0) and fast (1) windows."""
-    windows = _classify(_steps(points, settings), settings).to_frame()
-    report = windows.groupBy("activity", "cat2").agg(*_distance_and_time(settings))
-    return report.withColumn("pace_min_km", pace_min_km("dist_m", "time_s"))
+    return _report(_classify(_steps(points, settings), settings).to_frame(), settings)
+
+
+def derive_zones(points: DataFrame, settings: IntervalSettings = DEFAULT_SETTINGS) -> DerivedZones:
+    """Compute everything that follows from the raw zone, ordering the points only once."""
+    steps = _steps(points, settings).with_running(so_far=sum_of(widened("step")))
+    classified = _classify(steps, settings, keep_origin=True).to_frame()
+    needed = ("activity", "tot_s", "recent", "so_far", "window", "cat2", "total", "step_count")
+    windows, is_origin = materialize(classified.select(*needed)), F.col("tot_s") == 0
+    trusted = windows.where(F.col("step_count") > 0).select(
+        "activity",
+        "tot_s",
+        F.when(is_origin, 0.0).otherwise(to_metres("recent")).alias("dist_m"),
+        F.when(is_origin, 0.0).otherwise(to_metres("so_far")).alias("tot_m"),
+    )
+    totals = windows.where(is_origin).select(
+        "activity",
+        (F.col("step_count") + 1).alias("points"),
+        to_metres("total").alias("dist_m"),
+        (settings.margin_m_s + F.try_divide(to_metres("total"), "step_count")).alias("mean_m_s"),
+    )
+    return DerivedZones(trusted, _report(windows.where(~is_origin), settings), totals)
 
 
 def interval_bouts(points: DataFrame, settings: IntervalSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -178,14 +207,15 @@ def _steps(
     )
 
 
-def _classify(steps: Series, settings: IntervalSettings) -> Series:
+def _classify(steps: Series, settings: IntervalSettings, keep_origin: bool = False) -> Series:
     """Keep the points that end a window, with ``window``, ``cat``, ``weight`` and ``cat2``."""
     size = settings.window_steps
     known_steps = F.sum("step").over(steps.window().rowsBetween(1 - size, 0))
     votes = F.sum("cat").over(steps.window().rowsBetween(1 - settings.vote_span, 0))
     return (
-        steps.with_columns(window=_window_length(known_steps, F.lit(size)))
-        .where((F.col("tot_s") > 0) & (F.col("tot_s") % size == 0))
+        steps.with_columns(recent=known_steps)
+        .where((F.col("tot_s") >= (0 if keep_origin else size)) & (F.col("tot_s") % size == 0))
+        .with_columns(window=_window_length(F.col("recent"), F.lit(size)))
         .with_columns(cat=_is_fast(F.lit(size), settings.margin_m_s))
         .with_columns(weight=votes.cast("int"))
         .with_columns(cat2=(F.col("weight") > settings.votes_to_beat).cast("int"))
@@ -209,6 +239,11 @@ def _is_fast(size: Column, margin_m_s: float) -> Column:
     return F.when(F.col("window") > threshold, 1).otherwise(0)
 
 
+def _report(windows: DataFrame, settings: IntervalSettings) -> DataFrame:
+    report = windows.groupBy("activity", "cat2").agg(*_distance_and_time(settings))
+    return report.withColumn("pace_min_km", pace_min_km("dist_m", "time_s"))
+
+
 def _distance_and_time(settings: IntervalSettings) -> list[Column]:
     return [
         to_rounded_metres(F.sum(widened("window"))).alias("dist_m"),

@@ -109,3 +109,10 @@ def test_topics_recover_planted_themes(spark, stopwords):
     for lead in mixes.sort_values("share").groupby("blog_id").last().itertuples():
         assert lead.share > 0.9 and lead.posts == 50
         assert set(lead.leading_terms.split(", ")) <= set(themes[lead.Index])
+
+
+def test_every_sample_blog_gets_a_whole_mix_of_distinct_themes(spark, tables):
+    mixes = to_pandas(posts.post_topics(spark, tables))
+    assert set(mixes.blog_id) == set(to_pandas(posts.term_frequencies(spark, tables)).blog_id)
+    assert mixes.groupby("blog_id").share.sum().between(0.999, 1.001).all()
+    assert mixes.leading_terms.nunique() == mixes.topic.nunique() == 8

@@ -3,12 +3,15 @@
 import io
 from xml.etree import ElementTree
 
+import pytest
+
 from paceline.plans import tracks
-from paceline.sources.gpx import audit_uploads, parse_gpx, read_gpx_folder
+from paceline.sources.gpx import audit_uploads, numbered_points, parse_gpx, read_gpx_folder
 from paceline.sources.tables import read_table
 from paceline.sources.text_files import read_text_files, write_text_files
+from paceline.tracks.points import index_points
 from tests.samples import gpx
-from tests.support import at, frame, tuples
+from tests.support import assert_same_rows, at, frame, tuples
 
 FILES = "file_name string, file_text string"
 
@@ -47,6 +50,13 @@ def test_points_are_found_in_any_dialect_and_nowhere_else(spark):
     ]
 
 
+@pytest.mark.parametrize("large_bytes", [600, 10**6])
+def test_small_and_large_files_are_numbered_like_feed_points(spark, large_bytes):
+    texts = {"a.gpx": DIALECTS * 2, "b.gpx": gpx([3, 1]) + gpx([2]), "c.gpx": ""}
+    files = frame(spark, f"{FILES}, file_bytes long", [(n, t, len(t)) for n, t in texts.items()])
+    assert_same_rows(numbered_points(files, large_bytes), index_points(parse_gpx(files)))
+
+
 def test_a_file_cut_anywhere_gives_its_complete_points(spark):
     document = gpx([1, 2, 3])
     files = [(f"{cut:04d}", document[:cut]) for cut in range(len(document))]
@@ -55,7 +65,8 @@ def test_a_file_cut_anywhere_gives_its_complete_points(spark):
 
 
 def test_a_folder_gives_exact_names_and_only_its_own_gpx_files(spark, tmp_path):
-    (tmp_path / "older").mkdir()
+    for subfolder in ("older", "_inbox.gpx"):
+        (tmp_path / subfolder).mkdir()
     for name in [*AWKWARD_NAMES, "x.GPX", "x.gpx.bak", "_x.txt", "older/x.gpx"]:
         (tmp_path / name).write_text(gpx([1]))
     (tmp_path / "binary.gpx").write_bytes(bytes(range(256)))
@@ -68,7 +79,8 @@ def test_text_files_survive_a_round_trip(spark, tmp_path):
     files = [(name, f"{name}\r\nü\n") for name in AWKWARD_NAMES] + [("é 1.gpx", ""), ("_2.gpx", "")]
     folder = str(tmp_path / "drop 100%")
     write_text_files(frame(spark, FILES, files), folder)
-    assert tuples(read_text_files(spark, folder, ".gpx", keep_empty=True)) == sorted(files)
+    expected = [(name, text, len(text.encode())) for name, text in sorted(files)]
+    assert tuples(read_text_files(spark, folder, ".gpx", keep_empty=True)) == expected
 
 
 def test_audit_judges_the_newest_upload(spark):

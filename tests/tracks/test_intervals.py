@@ -103,3 +103,11 @@ def damaged_feed(spark, tmp_path_factory):
 def test_heavily_damaged_tracks_match_the_sql(spark, damaged_feed, query):
     expected = run_sql(load_statements()[query.__name__], damaged_feed)
     assert_same_rows(query(spark, damaged_feed), expected)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_zones_derived_together_match_the_sql_of_each(spark, damaged_feed):
+    zones = intervals.derive_zones(tracks.point_index(spark, damaged_feed))
+    statements = load_statements()
+    for zone, name in zip(zones, ("distance_windows", "interval_report", "activity_totals")):
+        assert_same_rows(zone, run_sql(statements[name], damaged_feed).select(zone.columns))
