@@ -8,6 +8,8 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from paceline import commands
 from paceline.session import build_session
 
@@ -24,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"paceline {command.__name__}", master)
     try:
         result = command(spark, **options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if result_path:
         result.write.parquet(result_path)

@@ -52,7 +52,7 @@ class TrackZones:
 
     def _renumber(self, points: DataFrame, label: str) -> Commit:
         touched = KeySet.of(points.select("activity"))
-        stored = touched.pick(self.raw.read()).drop("tot_s")
+        stored = self.raw.read(among=touched).drop("tot_s")
         merged = stored.unionByName(points.select(*stored.columns))
         return self.raw.replace(touched.keys, index_points(merged), label)
 

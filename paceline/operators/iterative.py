@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paceline.operators.skew import HotKeys, find_hot_keys, spread_by_range
+from paceline.operators.skew import HotKeys, find_hot_keys
 from paceline.scratch import materialize
 
 Terms = Callable[..., Sequence[np.ndarray]]
@@ -152,10 +152,15 @@ class _GroupsInTask:
 
 
 class _GroupsOnCluster:
-    """Hot groups, cut into ranges. What is collected is a row of sums per request and range."""
+    """Hot groups, with identical rows counted once and the rest cut into ranges.
+
+    All that is collected is a row of sums per request and range.
+    """
 
     def __init__(self, rows: DataFrame, hot: HotKeys, values: Sequence[str]) -> None:
-        self.rows = materialize(spread_by_range(rows, hot, values))
+        columns = [*hot.keys, *values]
+        counted = rows.groupBy(columns).agg(F.count("*").alias("_copies"))
+        self.rows = materialize(counted.repartitionByRange(*columns).sortWithinPartitions(*columns))
         self.keys = self.rows.select(*hot.keys).distinct().toArrow()
         self.size = self.keys.num_rows
         self.values = list(values)
@@ -186,16 +191,21 @@ def _reduce_range(
     """Answer the requests for one range of rows. Row ``i`` of ``keys`` names group ``i``."""
     group_of = {tuple(key.values()): i for i, key in enumerate(keys.to_pylist())}
     requests, answers = [], []
+
+    def for_all_copies(copies: np.ndarray, *columns: np.ndarray) -> Sequence[np.ndarray]:
+        return [term * copies for term in terms(*columns)] if how is np.add else terms(*columns)
+
     for batch in batches:
         sizes = _group_sizes(pa.table(batch), keys.column_names)
-        data = _GroupsInTask([batch[name].to_numpy() for name in values], sizes)
+        data = _GroupsInTask([batch[name].to_numpy() for name in ("_copies", *values)], sizes)
         present = batch.select(keys.column_names).take(data.starts).to_pylist()
         place = np.full(keys.num_rows, -1)
         place[[group_of[tuple(key.values())] for key in present]] = np.arange(data.size)
         asked = np.flatnonzero(place[groups] >= 0)
         if asked.size:
             requests.append(asked)
-            answers.append(data.reduce(terms, parameters[asked], place[groups[asked]], how))
+            places = place[groups[asked]]
+            answers.append(data.reduce(for_all_copies, parameters[asked], places, how))
     if requests:
         asked, sums = _combine(np.concatenate(requests), np.vstack(answers), how)
         yield pa.record_batch({"request": asked, "sums": list(sums)})

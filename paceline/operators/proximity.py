@@ -35,9 +35,11 @@ _NEIGHBOUR_STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (
 _BITS = 21
 _MIN_REACH_M = 11
 
-# Every closer look divides a side by four. After the last, cells are nanometres wide.
+# Every closer look divides a side by four. After the last, cells are nanometres wide and hold one
+# position. Once no undecided pair has more pairs of points than this, the last look comes next.
 _ZOOM = 4
-_MAX_ZOOMS = 18
+_LAST_ZOOM = 18
+_FEW_POINT_PAIRS = 2_500
 
 # Tiles have 2 ** n cells to a side; the last holds the Earth.
 _TILE_BITS = (7, 10, 13, 15, _BITS)
@@ -52,11 +54,10 @@ def with_components(positions: DataFrame, reach_m: float) -> DataFrame:
         raise ValueError(f"reach_m must be at least {_MIN_REACH_M}")
     radius = math.sqrt(_SQUARED_REACH) / (2 * math.sin(reach_m / (2 * EARTH_RADIUS_M)))
     lat, lon = F.radians("lat"), F.radians("lon")
-    in_space = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    points = materialize(
-        positions.withColumns({axis: radius * value for axis, value in zip(_AXES, in_space)})
-        .withColumn("cell", _cell_number([F.floor(axis) + 2 ** (_BITS - 1) for axis in _AXES]))
-    )
+    direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    in_space = {axis: radius * share for axis, share in zip(_AXES, direction)}
+    cell = _cell_number([F.floor(axis) + 2 ** (_BITS - 1) for axis in _AXES])
+    points = materialize(positions.withColumns(in_space).withColumn("cell", cell))
     labelled = points.select(*positions.columns, F.col("cell").alias("component"))
     for merged in _merge_by_tile(_cell_links(points.select("cell", *_AXES))):
         labelled = _relabel(labelled, "component", merged)
@@ -65,25 +66,24 @@ def with_components(positions: DataFrame, reach_m: float) -> DataFrame:
 
 def _cell_links(points: DataFrame) -> DataFrame:
     """The pairs of cells ``a`` and ``b`` that hold two points in reach of each other."""
-    boxes = materialize(_boxes(points, zoom=0))
+    boxes = materialize(_boxes(points, 0, 0))
     steps = F.lit([_cell_number(step) for step in _NEIGHBOUR_STEPS])
     probes = boxes.select(F.col("box").alias("one"), F.explode(steps).alias("step"))
     others = boxes.select(F.col("box").alias("other"))
     pairs = _judge(probes.join(others, F.col("one.cell") + F.col("step") == F.col("other.cell")))
-    links = pairs.where("linked").select("a", "b")
-    for zoom in range(1, _MAX_ZOOMS + 1):
-        undecided = materialize(pairs.join(links, ["a", "b"], "left_anti"))
-        if undecided.isEmpty():
-            break
+    links, undecided, zoom = pairs.where("linked").select("a", "b"), pairs.where("NOT linked"), 0
+    while zoom < _LAST_ZOOM and (most := undecided.agg(F.max("point_pairs")).first()[0]):
+        closer = _LAST_ZOOM if most <= _FEW_POINT_PAIRS else zoom + 1
         parts = undecided.select(F.explode(F.array("part_a", "part_b")).alias("part"))
-        points = materialize(points.join(parts, _part(zoom - 1) == F.col("part"), "left_semi"))
-        boxes = _boxes(points, zoom)
-        pairs = _judge(
-            undecided.join(boxes.toDF("part_a", "one"), "part_a").join(
-                boxes.toDF("part_b", "other"), "part_b"
-            )
+        points = materialize(
+            points.join(parts, _part(zoom) == F.col("part"), "left_semi").distinct()
         )
-        links = links.unionByName(pairs.where("linked").select("a", "b").distinct())
+        boxes = _boxes(points, zoom, closer)
+        halves = undecided.join(boxes.toDF("part_a", "one"), "part_a")
+        pairs = _judge(halves.join(boxes.toDF("part_b", "other"), "part_b"))
+        found = pairs.where("linked").select("a", "b").distinct()
+        links, zoom = links.unionByName(found), closer
+        undecided = pairs.join(found, ["a", "b"], "left_anti")
     return links
 
 
@@ -92,13 +92,14 @@ def _part(zoom: int) -> Column:
     return F.struct(*(F.floor(F.col(axis) * float(_ZOOM**zoom)).alias(axis) for axis in _AXES))
 
 
-def _boxes(points: DataFrame, zoom: int) -> DataFrame:
+def _boxes(points: DataFrame, outer_zoom: int, zoom: int) -> DataFrame:
     """Each occupied part's bounding box and one of its points, beside the part that encloses it."""
-    enclosing = _part(max(zoom - 1, 0)).alias("enclosing")
+    enclosing = _part(outer_zoom).alias("enclosing")
     boxes = points.groupBy(enclosing, "cell", _part(zoom).alias("part")).agg(
         F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
         F.min(F.struct(*_AXES)).alias("witness"),
+        F.count("*").cast("double").alias("points"),
     )
     return boxes.select("enclosing", F.struct(*boxes.columns[1:]).alias("box"))
 
@@ -119,6 +120,7 @@ def _judge(pairs: DataFrame) -> DataFrame:
             other["cell"].alias("b"),
             one["part"].alias("part_a"),
             other["part"].alias("part_b"),
+            (one["points"] * other["points"]).alias("point_pairs"),
             (between_witnesses <= _SQUARED_REACH).alias("linked"),
         )
     )

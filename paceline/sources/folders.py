@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -31,9 +31,12 @@ def entry_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
         return []
     hadoop = spark._jvm.org.apache.hadoop.fs
     paths = hadoop.FileUtil.stat2Paths(file_system.listStatus(location, hadoop.GlobFilter(glob)))
-    # Joined inside the JVM, the listing reaches Python in one call instead of one per entry.
-    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return sorted(path.rpartition("/")[2] for path in _as_strings(spark, paths))
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs in a scan's own listing, including those of the empty files that it skips."""
+    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -45,3 +48,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """Fetch a JVM array in one call. Element by element, a large listing would take minutes."""
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

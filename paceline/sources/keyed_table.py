@@ -5,6 +5,9 @@ every change is written to a new folder under ``data`` and takes effect when an
 appears under ``commits``. A change costs what it changes, not the size of the table. Nothing is
 ever overwritten or deleted, so frames that were read earlier stay valid.
 
+Removed keys lie in a subfolder of their own, so Spark knows their size. While they are few, it
+broadcasts them, and reading the table takes no shuffle.
+
 A table has one writer at a time.
 """
 
@@ -15,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,9 @@ from pyspark.sql.types import StructType
 from paceline.operators.skew import KeySet
 from paceline.sources import folders
 
+DATA_FILE = r"(.*)/data/_version=\d+/_attempt=\w+/_change=\w+/[^/]*$"
+"""Matches the URI of a table's data file; the group is the table's path."""
+
 _WHOLE, _PARTIAL = "whole", "partial"
 _INSERT, _UPSERT, _DELETE = "insert", "upsert", "delete"
 
@@ -32,7 +39,9 @@ class Commit(NamedTuple):
 
     version: int
     extent: str
-    folder: str
+    attempt: str
+    changes: str
+    """The kinds of change that it has a subfolder for, joined by plus signs."""
     label: str
 
     @property
@@ -57,24 +66,30 @@ class KeyedTable:
     cluster_by: Sequence[str] = ()
     compact_after: int = 50
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those right after commit ``version``. A new table is empty."""
+    def read(self, version: int | None = None, among: KeySet | None = None) -> DataFrame:
+        """The current rows, or those right after commit ``version``. A new table is empty.
+
+        ``among`` drops the rows with other keys straight after the scan.
+        """
         commits = self._live_commits(version)
-        rows = self._scan(commits).where(F.col("_change") != _DELETE)
+        rows = self._scan(commits, _INSERT)
+        rows = among.pick(rows) if among else rows
         if len(commits) > 1:
-            later = self._scan(commits[1:]).where(F.col("_change") != _INSERT).alias("later")
+            later = self._scan(commits[1:], _DELETE)
+            if among and set(among.keys.columns) <= set(self.keys):
+                later = among.pick(later)
             replaced = [F.col(f"later.{key}") == F.col(f"stored.{key}") for key in self.keys]
             replaced.append(F.col("later._version") > F.col("stored._version"))
-            rows = rows.alias("stored").join(later, replaced, "left_anti")
-        return rows.drop("_change", "_version")
+            rows = rows.alias("stored").join(later.alias("later"), replaced, "left_anti")
+        return rows.drop("_version")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys`` in all of its columns."""
-        return KeySet.of(keys).pick(self.read()) if self.commits() else self.read()
+        return self.read(among=KeySet.of(keys) if self.commits() else None)
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([commit]).where(F.col("_change") != _DELETE).drop("_change", "_version")
+        return self._scan([commit], _INSERT).drop("_version")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole table."""
@@ -97,7 +112,8 @@ class KeyedTable:
     def commits(self) -> list[Commit]:
         """All finished changes, oldest first."""
         names = folders.entry_names(self.spark, f"{self.path}/commits", "[0-9]*")
-        return [Commit(int(version), *rest) for version, *rest in (n.split(".", 3) for n in names)]
+        markers = (name.split(".", 3) for name in names)
+        return sorted(Commit(int(version), *rest) for version, *rest in markers)
 
     def labels(self) -> set[str]:
         """The labels of all finished changes."""
@@ -109,8 +125,8 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table no longer needs, for a retention policy to expire."""
-        live = self._live_commits()
-        return [self._folder(c.folder) for c in self.commits() if c.version < live[0].version]
+        superseded = set(self.commits()) - set(self._live_commits())
+        return [self._folder(commit.version, commit.attempt) for commit in sorted(superseded)]
 
     def _commit(self, extent: str, change: DataFrame, label: str) -> Commit:
         if not re.fullmatch(r"[\w.=-]*", label, re.ASCII):
@@ -120,36 +136,51 @@ class KeyedTable:
         if extent == _PARTIAL and len(self._live_commits()) > self.compact_after:
             self.overwrite(self.read())
         version = max((commit.version for commit in self.commits()), default=0) + 1
-        folder = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        change = change.withColumn("_version", F.lit(version))
+        attempt = f"a{uuid.uuid4().hex[:12]}"
+        folder = self._folder(version, attempt)
         if self.cluster_by:
             change = change.repartitionByRange(*self.cluster_by)
-        in_order = change.sortWithinPartitions(*(self.cluster_by or self.keys))
-        in_order.write.parquet(self._folder(folder))
-        marker = f"{version:08d}.{extent}.{folder}.{label or folder}"
-        folders.create_marker(self.spark, f"{self.path}/commits/{marker}")
-        return Commit(version, extent, folder, label or folder)
+        in_order = change.sortWithinPartitions("_change", *(self.cluster_by or self.keys))
+        in_order.write.partitionBy("_change").parquet(folder)
+        changes = "+".join(folders.entry_names(self.spark, folder, "_change=*"))
+        commit = Commit(version, extent, attempt, changes.replace("_change=", ""), label or attempt)
+        folders.create_marker(self.spark, f"{self.path}/commits/{'.'.join(map(str, commit))}")
+        return commit
 
     def _live_commits(self, version: int | None = None) -> list[Commit]:
         commits = [c for c in self.commits() if version is None or c.version <= version]
         start = max((i for i, c in enumerate(commits) if not c.is_partial), default=0)
         return commits[start:]
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, _change string, _version int")
-        if not commits:
+    def _scan(self, commits: Sequence[Commit], kind: str) -> DataFrame:
+        """The inserts or the deletes of some commits; an upsert is both."""
+        schema = StructType.fromDDL(f"{self.schema}, _version int")
+        paths = [
+            f"{self._folder(commit.version, commit.attempt)}/_change={change}"
+            for commit in commits
+            for change in commit.changes.split("+")
+            if change in (kind, _UPSERT)
+        ]
+        if not paths:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*columns).limit(0)
-        return self.spark.read.schema(schema).parquet(*(self._folder(c.folder) for c in commits))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*paths).select(schema.names)
 
     def _as_change(self, rows: DataFrame, kind: str) -> DataFrame:
         columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema))
         return rows.select(*columns, F.lit(kind).alias("_change"))
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+    def _folder(self, version: int, attempt: str) -> str:
+        return f"{self.path}/data/_version={version}/_attempt={attempt}"
 
 
 def is_keyed_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a :class:`KeyedTable` rather than plain files."""
     return folders.exists(spark, f"{path}/commits")
+
+
+def owning_table(file: str) -> str | None:
+    """The path of the :class:`KeyedTable` to which a data file's URI belongs, if any."""
+    inside = re.match(DATA_FILE, file)
+    return unquote(inside[1]) if inside else None

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from paceline.functions.numbers import id_in, nan_to_null
 from paceline.functions.text import strip
 from paceline.functions.times import is_calendar_date
-from paceline.sources.keyed_table import KeyedTable, is_keyed_table
+from paceline.sources import folders
+from paceline.sources.keyed_table import DATA_FILE, KeyedTable, is_keyed_table, owning_table
 from paceline.sources.tables import SCHEMAS
 from paceline.sources.text_files import read_text_files, write_text_files
 
@@ -33,19 +34,19 @@ def summary_store(spark: SparkSession, path: str) -> KeyedTable:
 def read_saved_efforts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Stack saved effort tables, given as a list or separated by commas.
 
-    Each is an effort store, a Parquet file, or a folder with Parquet files at any depth. Columns
-    are matched by name, and one that a table lacks is null.
+    Each path is an effort store, a Parquet table, or a folder with such tables at any depth.
+    Columns are matched by name, and one that a table lacks is null.
     """
-    named = [p.strip() for p in (paths.split(",") if isinstance(paths, str) else paths or ())]
-    stores = [path for path in named if path and is_keyed_table(spark, path)]
-    plain = [path for path in named if path and path not in stores]
-    tables = [effort_store(spark, path).read() for path in stores]
-    if plain:
-        reader = spark.read.schema(SCHEMAS["saved_efforts"])
-        tables.append(reader.parquet(*plain, recursiveFileLookup=True, pathGlobFilter="*.parquet"))
-    if not tables:
+    named = [path.strip() for path in (paths.split(",") if isinstance(paths, str) else paths or ())]
+    if not any(named):
         raise ValueError("name at least one saved effort table")
-    return reduce(DataFrame.unionByName, tables)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    files = reader.schema(SCHEMAS["saved_efforts"]).parquet(*filter(None, named))
+    # A store's files also hold replaced and uncommitted rows, so stores are read as stores.
+    plain = files.where(~F.col("_metadata.file_path").rlike(DATA_FILE))
+    stores = sorted({owning_table(file) for file in folders.input_files(files)} - {None})
+    stored = (effort_store(spark, path).read().dropna(subset="effort_id") for path in stores)
+    return reduce(DataFrame.unionByName, stored, plain)
 
 
 def without_nan(efforts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paceline.sources import folders
 
 # Spark's readers pass over names that start with "_" or ".", and cannot open one with a colon.
-_AWKWARD_STARTS = "{_,.,*:}"
+_AWKWARD_GLOB = "{_*,.*,*:*}"
 _AWKWARD_NAME = "^[_.]|:"
 
 
@@ -62,7 +62,7 @@ def write_text_files(files: DataFrame, folder: str) -> None:
 
 def _awkward_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """The files that Spark's reader would miss without a word, or fail on."""
-    names = set(folders.entry_names(spark, folder, f"{_AWKWARD_STARTS}*"))
+    names = set(folders.entry_names(spark, folder, _AWKWARD_GLOB))
     uri = folders.qualified(spark, folder)
     if uri.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
         # Under such a locale the JVM cannot see local files whose names are not ASCII.
@@ -86,14 +86,9 @@ def _read_by_name(spark: SparkSession, folder: str, names: list[str]) -> DataFra
 
 
 def _listed_names(scan: DataFrame) -> DataFrame:
-    """The names in a scan's own listing, which has the empty files that the scan skips."""
-    spark = scan.sparkSession
-    paths = spark._jsparkSession.createDataset(
-        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
-        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
-    )
-    name = _decoded(F.substring_index("value", "/", -1))
-    return DataFrame(paths.toDF(), spark).select(name.alias("file_name"))
+    uris = pa.table({"uri": pa.array(folders.input_files(scan), pa.string())})
+    name = _decoded(F.substring_index("uri", "/", -1))
+    return scan.sparkSession.createDataFrame(uris).select(name.alias("file_name"))
 
 
 def _decoded(uri_part: Column) -> Column:

@@ -90,7 +90,7 @@ class _SlotRollup(Stream, ABC):
         nearby = points.read().where(F.col("day").isin(self._days_of(touched.keys)))
         slots.upsert(self._summarise(touched.pick(nearby.select("*", reached))), label)
         activities = KeySet(touched.keys.select("activity").distinct(), touched.fits_broadcast)
-        self._results.replace(activities.keys, self._roll_up(activities.pick(slots.read())), label)
+        self._results.replace(activities.keys, self._roll_up(slots.read(among=activities)), label)
 
     def _days_of(self, touched: DataFrame) -> list[int]:
         """The days to read, as a filter that Parquet can apply. The calendar bounds the list."""

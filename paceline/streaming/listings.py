@@ -51,7 +51,7 @@ class WeeklyPosts(Stream):
         before = posts.read(commit.version - 1).join(after, "self_link", "left_semi")
         touched = KeySet.of(after.unionByName(before).select(*_WEEK).dropna())
         counts = (
-            touched.pick(posts.read())
+            posts.read(among=touched)
             .groupBy(*_WEEK)
             .agg(F.count("*").alias("posts"), F.max("published").alias("last_published"))
         )

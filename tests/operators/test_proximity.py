@@ -14,7 +14,7 @@ def test_components_equal_those_from_all_pairs(spark):
         north = np.asarray(north_m) * DEGREES_PER_METRE
         return np.column_stack(np.broadcast_arrays(lat + north, (lon + east + 180) % 360 - 180))
 
-    along = np.linspace(0, 300, 60)
+    along = np.linspace(0, 300, 400)
     places = {
         "scattered": around(48, 7, *random.uniform(0, 4000, (2, 500))),
         "across longitude 180": around(-17, 180, *random.uniform(-900, 900, (2, 100))),
@@ -22,8 +22,8 @@ def test_components_equal_those_from_all_pairs(spark):
             [random.uniform(89.99, 90, 60), random.uniform(-180, 180, 60)]
         ),
         "a 100 km chain over the equator": around(0, 0, np.arange(-250, 250) * 199.9, 0),
-        "rows just out of reach": around(10, 20, np.repeat([0, 200.05], 60), np.tile(along, 2)),
-        "rows just in reach": around(11, 20, np.repeat([0, 199.999], 60), np.tile(along, 2)),
+        "rows just out of reach": around(10, 20, np.repeat([0, 200.05], 400), np.tile(along, 2)),
+        "rows just in reach": around(11, 20, np.repeat([0, 199.999], 400), np.tile(along, 2)),
         "one crowded spot": around(30, 30, np.zeros(200), 0),
     }
     lat, lon = np.vstack(list(places.values())).T

@@ -1,7 +1,8 @@
+import pyarrow.parquet as pq
 import pytest
 
 from paceline.sources.keyed_table import KeyedTable
-from tests.support import frame, stop_before_commit, tuples
+from tests.support import frame, physical_plan, settings, stop_before_commit, tuples
 
 SCHEMA = "key string, value int"
 
@@ -26,6 +27,28 @@ def test_changes_apply_in_order_and_old_versions_stay_readable(table, rows):
     assert table.read(first.version).count() == 4
 
 
+def test_lookups_see_later_changes_by_key_and_by_value(table, rows):
+    table.overwrite(rows(("a", 1), ("b", 1), ("c", 1), ("d", 2)))
+    table.upsert(rows())
+    table.replace(rows(("a", None), ("b", None)), rows(("a", 2)))
+    assert tuples(table.lookup(rows(("a", 0), ("b", 0)).select("key"))) == [("a", 2)]
+    assert tuples(table.lookup(rows(("", 1)).select("value"))) == [("c", 1)]
+
+
+def test_a_large_table_with_few_removals_is_read_without_a_shuffle(spark, table, rows):
+    many = spark.range(50_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    table.overwrite(many)
+    table.replace(rows(("a", None)), many)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert "hashpartitioning" not in physical_plan(table.read())
+
+
+def test_files_are_sorted_by_key(spark, table, tmp_path):
+    table.overwrite(spark.range(500).selectExpr("md5(string(id)) AS key", "int(id) AS value"))
+    files = [pq.ParquetFile(file).read()["key"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert files and all(keys == sorted(keys) for keys in files)
+
+
 def test_a_label_is_applied_once(table, rows):
     assert table.append(rows(("a", 1)), "x-1.0") == table.append(rows(("a", 1)), "x-1.0")
     assert tuples(table.read()) == [("a", 1)]

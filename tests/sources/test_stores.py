@@ -24,6 +24,7 @@ def test_saved_tables_are_stacked_by_column_name(spark, tmp_path):
         (2, 1.0, 200.0),
         (3, 2.0, 300.0),
     ]
+    assert_same_rows(ride_store.read_saved_efforts(spark, [str(tmp_path)]), efforts)
     assert "EqualTo(activity_id,1)" in physical_plan(store.read().where("activity_id = 1"))
 
 

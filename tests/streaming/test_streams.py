@@ -83,6 +83,7 @@ def test_lists_and_details_match_in_either_order(deliver):
 
 def test_best_power_survives_the_replay_of_a_stored_batch(deliver, tmp_path):
     deliver("best-power", road_segments=[(1, 0.0), (2, -0.0)], effort_details=[effort_detail(5)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
     # As if the application had stopped after storing the batch, but before Spark noted that.
     for note in (tmp_path / "out" / "checkpoint" / "commits").iterdir():
         note.unlink()
