@@ -112,7 +112,7 @@ class KeyedTable:
     def commits(self) -> list[Commit]:
         """All finished changes, oldest first."""
         names = folders.entry_names(self.spark, f"{self.path}/commits", "[0-9]*")
-        markers = (name.split(".", 3) for name in names)
+        markers = (name.split(".", len(Commit._fields) - 1) for name in names)
         return sorted(Commit(int(version), *rest) for version, *rest in markers)
 
     def labels(self) -> set[str]:
