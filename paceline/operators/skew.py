@@ -83,11 +83,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def spread_by_range(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows of hot groups across ``hot.tasks`` partitions of about equal size.
 
-    The input partition is the last range key. It spreads a mass of identical rows over several
-    ranges, and unlike a random salt it is the same when a lost task runs again.
+    A row's place in its input partition is the last range key, which spreads a mass of identical
+    rows over several ranges. Partitions are sorted first so that, unlike a random salt, that place
+    is the same when a lost task runs again.
     """
     return (
-        rows.withColumn("_source", F.spark_partition_id())
+        rows.sortWithinPartitions(*order, *rows.columns)
+        .withColumn("_source", F.monotonically_increasing_id())
         .repartitionByRange(hot.tasks, *hot.keys, *order, "_source")
         .drop("_source")
         .sortWithinPartitions(*hot.keys, *order)

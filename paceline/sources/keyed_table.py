@@ -27,8 +27,8 @@ from pyspark.sql.types import StructType
 from paceline.operators.skew import KeySet
 from paceline.sources import folders
 
-DATA_FILE = r"(.*)/data/_version=\d+/_attempt=\w+/_change=\w+/[^/]*$"
-"""Matches the URI of a table's data file; the group is the table's path."""
+DATA_PATH_PART = "/data/_version="
+"""What follows the table's path in the path of each of its data files."""
 
 _WHOLE, _PARTIAL = "whole", "partial"
 _INSERT, _UPSERT, _DELETE = "insert", "upsert", "delete"
@@ -172,7 +172,7 @@ class KeyedTable:
         return rows.select(*columns, F.lit(kind).alias("_change"))
 
     def _folder(self, version: int, attempt: str) -> str:
-        return f"{self.path}/data/_version={version}/_attempt={attempt}"
+        return f"{self.path}{DATA_PATH_PART}{version}/_attempt={attempt}"
 
 
 def is_keyed_table(spark: SparkSession, path: str) -> bool:
@@ -182,5 +182,5 @@ def is_keyed_table(spark: SparkSession, path: str) -> bool:
 
 def owning_table(file: str) -> str | None:
     """The path of the :class:`KeyedTable` to which a data file's URI belongs, if any."""
-    inside = re.match(DATA_FILE, file)
-    return unquote(inside[1]) if inside else None
+    table, found, _ = file.rpartition(DATA_PATH_PART)
+    return unquote(table) if found else None

@@ -105,7 +105,7 @@ def test_by_default_only_a_key_with_a_large_share_is_hot(spark):
 
 
 def test_a_mass_of_identical_rows_is_shared_between_tasks(spark):
-    copies = spark.range(8000, numPartitions=16).select(
+    copies = spark.range(8000, numPartitions=1).select(
         F.lit("hot").alias("key"), F.lit(0).alias("time")
     )
     with settings(spark, {SLICE_ROWS: 1000}):
