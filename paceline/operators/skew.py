@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from paceline.scratch import materialize
 
-SLICE_ROWS = "spark.paceline.sliceRows"
-"""Session setting: the size above which a group is split. By default it follows the table's."""
+MAX_GROUP_ROWS = "spark.paceline.maxGroupRows"
+"""Session setting: the size above which a group is hot. By default it follows the table's."""
 
-_MIN_SLICE_ROWS = 50_000
-_MAX_SLICE_ROWS = 2_000_000
-_SLICES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_SLICE = 100
+# By default a group is hot above a quarter of a shuffle partition, within these bounds.
+_GROUPS_PER_PARTITION = 4
+_GROUP_ROW_BOUNDS = (50_000, 2_000_000)
+
+# Slices are smaller still, so that hashing them fills the partitions evenly.
+_SLICES_PER_GROUP = 8
+_MIN_SLICE_ROWS = 10_000
+
+_SAMPLED_ROWS_PER_GROUP = 100
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
 MAX_SLICES = 100_000
@@ -35,7 +40,7 @@ class HotKeys:
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
     slice_rows: int
-    """The size above which a group is hot, and of the slices into which it is cut."""
+    """The size of the slices into which to cut them."""
     tasks: int
     """The number of tasks over which to spread the hot rows."""
 
@@ -58,9 +63,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     here and again by the caller, so materialize it first if it is costly to compute.
     """
     conf = rows.sparkSession.conf
-    fixed = conf.get(SLICE_ROWS, None)
-    smallest, largest = (int(fixed), int(fixed)) if fixed else (_MIN_SLICE_ROWS, _MAX_SLICE_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / smallest)
+    fixed = conf.get(MAX_GROUP_ROWS, None)
+    smallest, largest = (int(fixed), int(fixed)) if fixed else _GROUP_ROW_BOUNDS
+    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / smallest)
     largest_groups = (
         rows.sample(fraction, seed=0)
         .select(F.xxhash64(*keys).alias("key"))
@@ -73,10 +78,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sizes = {key: round(count / fraction) for key, count in largest_groups.collect()}
     total = sizes.pop(None, 0)
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    fair_share = total // (_SLICES_PER_PARTITION * partitions)
-    slice_rows = max(smallest, min(fair_share, largest), total // MAX_SLICES)
-    hot = {key: size for key, size in sizes.items() if size > slice_rows}
-    tasks = math.ceil(sum(hot.values()) / max(slice_rows, min(fair_share, _MAX_SLICE_ROWS)))
+    fair_share = total // (_GROUPS_PER_PARTITION * partitions)
+    limit = max(smallest, min(fair_share, largest), total // MAX_SLICES)
+    hot = {key: size for key, size in sizes.items() if size > limit}
+    slice_rows = max(limit // _SLICES_PER_GROUP, min(limit, _MIN_SLICE_ROWS), total // MAX_SLICES)
+    tasks = math.ceil(sum(hot.values()) / max(limit, fair_share))
     return HotKeys(tuple(keys), tuple(sorted(hot)), slice_rows, tasks)
 
 

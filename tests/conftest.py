@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paceline.operators.skew import SLICE_ROWS
+from paceline.operators.skew import MAX_GROUP_ROWS
 from tests.support import settings, start_session, tables_folder
 
 
@@ -21,5 +21,5 @@ def tables():
 @pytest.fixture(params=["whole groups", "split groups"])
 def either_plan(request, spark):
     """Run a test twice: as usual, and with every group of more than seven rows split."""
-    with settings(spark, {SLICE_ROWS: 7} if request.param == "split groups" else {}):
+    with settings(spark, {MAX_GROUP_ROWS: 7} if request.param == "split groups" else {}):
         yield

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from paceline.operators import groups
 from paceline.operators.groups import count_of, max_of, min_of, sum_of
 from paceline.operators.ranking import top_per_group
-from paceline.operators.skew import SLICE_ROWS, KeySet, find_hot_keys, lookup_join, spread_by_range
+from paceline.operators.skew import (
+    MAX_GROUP_ROWS,
+    KeySet,
+    find_hot_keys,
+    lookup_join,
+    spread_by_range,
+)
 from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
 
 
@@ -108,7 +114,7 @@ def test_a_mass_of_identical_rows_is_shared_between_tasks(spark):
     copies = spark.range(8000, numPartitions=1).select(
         F.lit("hot").alias("key"), F.lit(0).alias("time")
     )
-    with settings(spark, {SLICE_ROWS: 1000}):
+    with settings(spark, {MAX_GROUP_ROWS: 1000}):
         spread = spread_by_range(copies, find_hot_keys(copies, ["key"]), ["time"])
         indexed = groups.number_rows(copies, ["key"], ["time"], "i")
     assert max(size for _, size in tuples(spread.groupBy(F.spark_partition_id()).count())) <= 2000

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paceline.operators.skew import SLICE_ROWS
+from paceline.operators.skew import MAX_GROUP_ROWS
 from paceline.plans.catalog import named_queries
 from paceline.plans.statements import load_statements
 from tests.support import assert_same_rows, run_sql, settings
@@ -35,5 +35,5 @@ def test_query_equals_its_statement(spark, tables, name):
 
 @pytest.mark.parametrize("name", WINDOWED)
 def test_splitting_groups_and_leaving_ansi_mode_change_nothing(spark, tables, name):
-    with settings(spark, {SLICE_ROWS: 40, "spark.sql.ansi.enabled": False}):
+    with settings(spark, {MAX_GROUP_ROWS: 40, "spark.sql.ansi.enabled": False}):
         assert_same_rows(QUERIES[name](spark, tables), run_sql(STATEMENTS[name], tables))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.times import utc_date
 from paceline.jobs import training
-from paceline.operators.skew import SLICE_ROWS
+from paceline.operators.skew import MAX_GROUP_ROWS
 from paceline.plans import tracks
 from paceline.sources.tables import read_table
 from paceline.tracks.phases import pace_phases
@@ -56,7 +56,7 @@ def test_classifier_is_accurate_and_blind_to_held_out_labels(spark, feed, tmp_pa
         training.train_interval_classifier(relabelled, f"{tmp_path}/second"), predicted
     )
 
-    with settings(spark, {SLICE_ROWS: 400}):
+    with settings(spark, {MAX_GROUP_ROWS: 400}):
         from_saved = training.label_recordings(feed.drop("lap_kind"), f"{tmp_path}/first/model")
         assert_same_rows(from_saved, predicted)
 
