@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paceline.functions.numbers import as_column
 
 # Exclusive grade bounds in percent, for per-ride charts and for the power study. Steeper values
-# are wrongly surveyed segments, and on steeper descents nobody pedals.
+# are wrongly measured segments, and on steeper descents nobody pedals.
 RIDE_GRADES = (-3.0, 24.0)
 STUDY_GRADES = (-5.0, 25.0)
 

@@ -54,8 +54,8 @@ def write_trusted_zone(windows: DataFrame, root: str) -> DataFrame:
     return save(windows, f"{root}/trusted")
 
 
-def write_refined_zone(report: DataFrame, root: str) -> DataFrame:
+def write_refined_zone(report: DataFrame, root: str, header: bool = False) -> DataFrame:
     """Replace the refined zone with the report, and return it."""
-    path = f"{root}/refined"
-    report.orderBy("activity", "cat2").write.csv(path, mode="overwrite", **_CSV)
-    return report.sparkSession.read.csv(path, schema=REPORT_SCHEMA, multiLine=True, **_CSV)
+    path, layout = f"{root}/refined", {**_CSV, "header": header}
+    report.orderBy("activity", "cat2").write.csv(path, mode="overwrite", **layout)
+    return report.sparkSession.read.csv(path, schema=REPORT_SCHEMA, multiLine=True, **layout)

@@ -70,7 +70,7 @@ def _cell_links(points: DataFrame) -> DataFrame:
     steps = F.lit([_cell_number(step) for step in _NEIGHBOUR_STEPS])
     probes = boxes.select(F.col("box").alias("one"), F.explode(steps).alias("step"))
     others = boxes.select(F.col("box").alias("other"))
-    pairs = _judge(probes.join(others, F.col("one.cell") + F.col("step") == F.col("other.cell")))
+    pairs = _compare(probes.join(others, F.col("one.cell") + F.col("step") == F.col("other.cell")))
     links, undecided, zoom = pairs.where("linked").select("a", "b"), pairs.where("NOT linked"), 0
     while zoom < _LAST_ZOOM and (most := undecided.agg(F.max("point_pairs")).first()[0]):
         closer = _LAST_ZOOM if most <= _FEW_POINT_PAIRS else zoom + 1
@@ -80,7 +80,7 @@ def _cell_links(points: DataFrame) -> DataFrame:
         )
         boxes = _boxes(points, zoom, closer)
         halves = undecided.join(boxes.toDF("part_a", "one"), "part_a")
-        pairs = _judge(halves.join(boxes.toDF("part_b", "other"), "part_b"))
+        pairs = _compare(halves.join(boxes.toDF("part_b", "other"), "part_b"))
         found = pairs.where("linked").select("a", "b").distinct()
         links, zoom = links.unionByName(found), closer
         undecided = pairs.join(found, ["a", "b"], "left_anti")
@@ -104,7 +104,7 @@ def _boxes(points: DataFrame, outer_zoom: int, zoom: int) -> DataFrame:
     return boxes.select("enclosing", F.struct(*boxes.columns[1:]).alias("box"))
 
 
-def _judge(pairs: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame) -> DataFrame:
     """Keep the boxes ``one`` and ``other`` that may be in reach, marking those that surely are."""
     one, other = F.col("one"), F.col("other")
 
@@ -136,7 +136,8 @@ def _merge_by_tile(links: DataFrame) -> list[DataFrame]:
         )
         for bits in _TILE_BITS
     )
-    links = links.select(a, b, F.coalesce(*shared_tiles).alias("within")).select(a, b, "within.*")
+    placed = links.withColumn("within", F.coalesce(*shared_tiles))
+    links = materialize(placed.select(a, b, "within.*"))
     schema = StructType.fromDDL("label long, root long")
     merges: list[DataFrame] = []
     for (bits,) in sorted(links.select("bits").distinct().collect()):

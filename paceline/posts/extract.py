@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from paceline.functions import treebank
 from paceline.functions.text import html_text, word_count
+from paceline.operators.groups import number_rows
 from paceline.operators.ranking import newest, top_per_group
+from paceline.scratch import materialize
 
 # Titles start with the post's number, written with this many digits.
 POST_NUMBER_LENGTH = 3
@@ -52,9 +54,12 @@ def treebank_counts(
     )
 
 
-def latest_posts(headers: DataFrame, count: int = 100) -> DataFrame:
-    """Rank each blog's ``count`` newest posts; those without a readable time come last."""
+def latest_posts(headers: DataFrame, count: int | None = 100) -> DataFrame:
+    """Rank each blog's ``count`` newest posts, or all. Those without a readable time come last."""
     order = [F.desc_nulls_last("published_utc"), "self_link"]
-    return top_per_group(headers, ["blog_id"], order, count).select(
-        "blog_id", "rank", "self_link", "title", "published_utc"
-    )
+    if count is None:
+        ranked = number_rows(materialize(headers), ["blog_id"], order, "i")
+        ranked = ranked.withColumn("rank", F.col("i") + 1)
+    else:
+        ranked = top_per_group(headers, ["blog_id"], order, count)
+    return ranked.select("blog_id", "rank", "self_link", "title", "published_utc")

@@ -129,11 +129,11 @@ def effort_snapshots(batch: DataFrame, tables: RideTables) -> DataFrame:
 def lookup_gaps(tables: RideTables) -> DataFrame:
     """Count each activity's listed efforts by the first lookup that fails for them."""
     found = (
-        F.when(F.isnull("surveyed"), "no_segment")
+        F.when(F.isnull("is_known"), "no_segment")
         .when(F.isnull("average_grade") | F.isnull("average_watts"), "no_values")
         .otherwise("usable")
     )
-    segments = tables.segments.withColumn("surveyed", F.lit(True))
+    segments = tables.segments.withColumn("is_known", F.lit(True))
     outcomes = tables.efforts.join(segments, "segment_id", "left").select(
         "effort_id", found.alias("outcome")
     )

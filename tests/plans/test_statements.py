@@ -1,6 +1,10 @@
 """Each query returns what its plain SQL statement returns on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from paceline.operators.skew import MAX_GROUP_ROWS
 from paceline.plans.catalog import named_queries
@@ -28,12 +32,39 @@ WINDOWED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def expected(tables):
+    return cache(lambda name: run_sql(STATEMENTS[name], tables))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    return run_side_by_side(request, spark, tables)
+
+
+@pytest.fixture(scope="module")
+def split_results(request, spark, tables):
+    with settings(spark, {MAX_GROUP_ROWS: 40, "spark.sql.ansi.enabled": False}):
+        return run_side_by_side(request, spark, tables)
+
+
+def run_side_by_side(request, spark, tables):
+    """Run the queries of all selected tests of a fixture. One at a time, they leave cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name](spark, tables).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
-def test_query_equals_its_statement(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), run_sql(STATEMENTS[name], tables))
+def test_query_equals_its_statement(results, expected, name):
+    assert_same_rows(results[name].result(), expected(name))
 
 
 @pytest.mark.parametrize("name", WINDOWED)
-def test_splitting_groups_and_leaving_ansi_mode_change_nothing(spark, tables, name):
-    with settings(spark, {MAX_GROUP_ROWS: 40, "spark.sql.ansi.enabled": False}):
-        assert_same_rows(QUERIES[name](spark, tables), run_sql(STATEMENTS[name], tables))
+def test_splitting_groups_and_leaving_ansi_mode_change_nothing(split_results, expected, name):
+    assert_same_rows(split_results[name].result(), expected(name))

@@ -8,7 +8,7 @@ import pytest
 
 from paceline.plans import posts
 from paceline.posts import cadence, phrases, terms
-from paceline.posts.extract import current_bodies
+from paceline.posts.extract import current_bodies, latest_posts
 from paceline.posts.topics import blog_topics
 from paceline.sources.blog_store import POST_STATS_SCHEMA
 from paceline.sources.tables import read_table
@@ -99,6 +99,14 @@ def test_weekly_counts_equal_pandas(spark):
     ]
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_without_a_count_all_posts_are_ranked(spark, tables):
+    headers = posts.post_scan(spark, tables)
+    ranked = tuples(latest_posts(headers, None))
+    assert len(ranked) == headers.count()
+    assert [post for post in ranked if post[1] <= 100] == tuples(latest_posts(headers))
+
+
 def test_topics_recover_planted_themes(spark, stopwords):
     dice = random.Random(0)
     themes = [[f"{name}{i}" for i in range(60)] for name in ("bike", "cake", "code")]

@@ -1,5 +1,7 @@
 """Treebank counts of the sample posts equal those of applying the rules word by word."""
 
+from functools import cache
+
 import regex
 from pyspark.ml.feature import StopWordsRemover
 
@@ -24,6 +26,7 @@ def ends_sentence(word, following, everyday):
     return not (regex.fullmatch(r"[0-9][0-9.]*", stem) and following[0].islower())
 
 
+@cache
 def count_tokens(word, is_last):
     bare = word.rstrip(CLOSERS)
     if is_last and bare.endswith(".") and not bare.endswith(".."):

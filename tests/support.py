@@ -31,11 +31,8 @@ LOCAL_START = START.replace(tzinfo=None)
 def start_session() -> SparkSession:
     """A local session in a time zone with daylight saving, on which no result may depend."""
     options = {
-        # The tests run many short stages, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "2g",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
