@@ -12,6 +12,7 @@ from paceline.functions.text import html_text, word_count
 from paceline.operators.groups import number_rows
 from paceline.operators.ranking import newest, top_per_group
 from paceline.scratch import materialize
+from paceline.sources.blog_store import POST_STATS_COLUMNS
 
 # Titles start with the post's number, written with this many digits.
 POST_NUMBER_LENGTH = 3
@@ -28,13 +29,15 @@ def post_texts(bodies: DataFrame) -> DataFrame:
 
 
 def extract_posts(headers: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Give each listed body the columns of both stats and texts."""
+    """Give each listed body the columns of both stats and texts.
+
+    The HTML is parsed before the join, so that only the columns a caller needs are shuffled.
+    """
     number = F.substring("title", 1, POST_NUMBER_LENGTH).alias("num")
-    return (
-        bodies.join(headers.select("self_link", number, "published"), "self_link")
-        .select("blog_id", "post_id", "num", "published", html_text("html").alias("text"))
-        .withColumn("wc", word_count("text"))
-    )
+    # Headers come partitioned by link, which would keep Spark from splitting a link of many posts.
+    listed = headers.select("self_link", number, "published").hint("rebalance")
+    parsed = bodies.withColumn("text", html_text("html")).withColumn("wc", word_count("text"))
+    return parsed.join(listed, "self_link").select(*POST_STATS_COLUMNS, "text")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

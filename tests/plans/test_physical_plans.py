@@ -63,6 +63,7 @@ def test_weekly_counts_never_read_the_html(spark, tables):
         (tracks.track_union, "from_xml"),
         (posts.term_frequencies, "ArrowEvalPython"),
         (posts.term_frequencies, "regexp_extract_all"),
+        (posts.monthly_top_terms, "ArrowEvalPython"),
     ],
 )
 def test_texts_are_parsed_once(spark, tables, query, parser):

@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime
 import pytest
 
 from paceline import commands
-from paceline.sources.tables import table_path
+from paceline.sources.tables import read_feed, table_path
+from paceline.streaming.efforts import PowerTrend
 from tests.samples import (
     INTERVAL_REPORT,
     effort_detail,
@@ -102,6 +103,20 @@ def test_a_trend_counts_each_effort_once(deliver):
     ]
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    stream = PowerTrend(spark, f"{tmp_path}/out", interval="100 milliseconds")
+    query = stream.start(read_feed(spark, f"{tmp_path}/in", "saved_efforts", files_per_batch=1))
+    try:
+        for arrived in (1, 2):
+            efforts = frame(spark, "saved_efforts", [saved_effort(arrived)])
+            efforts.write.mode("append").parquet(f"{tmp_path}/in")
+            query.processAllAvailable()
+            assert tuples(stream.read(), "n") == [(arrived,)]
+    finally:
+        query.stop()
+
+
 def test_a_relisted_post_moves_to_its_new_week(deliver):
     def published(day):
         return f"2020-06-{day:02d}T00:00:00Z"

@@ -1,10 +1,14 @@
 import inspect
+import re
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from paceline import cli, commands
+from paceline.jobs.outputs import run_together
 from tests.samples import gpx, interval_latitudes
-from tests.support import tuples
+from tests.support import tables_folder, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +33,37 @@ def test_a_job_runs_with_its_options_and_saves_its_result(spark, tmp_path):
     assert tuples(report, "cat2", "dist_m", "time_s") == [(0, 100.07, 60), (1, 100.08, 30)]
 
 
+def test_commands_chain_through_their_outputs(spark, tmp_path):
+    chains = [
+        [
+            "extract-latest IN OUT/rides",
+            "extract-road-rides IN OUT/rides --batch-size 3",
+            "export-sidecars OUT/rides/summaries OUT/sidecars",
+            "compare-rides OUT/rides/efforts OUT/sidecars",
+        ],
+        ["extract-responses IN OUT/log", "chart-power OUT/log/efforts"],
+        ["backfill-efforts IN OUT/all --batches 2", "merge-efforts IN OUT/all"],
+        ["merge-activities IN OUT/activities", "merge-segments IN OUT/segments"],
+        ["extract-blogs IN OUT/b --per-blog", "report-blogs OUT/b/stats OUT/b/corpus OUT/b/report"],
+        ["train-intervals IN OUT/laps", "label-intervals IN OUT/laps/model"],
+        [
+            "train-power IN/saved_efforts.parquet OUT/watts",
+            "estimate-power IN/saved_efforts.parquet OUT/watts/model",
+        ],
+        ["refresh-zones IN OUT/zones monday", "refresh-terms IN OUT/terms"],
+    ]
+
+    def run(chain):
+        for line in chain:
+            command, *words = line.split()
+            places = {"IN": tables_folder("sf0.001"), "OUT": str(tmp_path)}
+            arguments = (re.sub("^(IN|OUT)", lambda m: places[m[0]], word) for word in words)
+            cli.main([command, *arguments, "--save", f"{tmp_path}/{command}"])
+            assert len(pq.read_table(tmp_path / command)) > 0, line
+
+    run_together(spark, *(partial(run, chain) for chain in chains))
+
+
 def test_a_query_is_shown(tables, capsys):
     cli.main(["query", "stopword_list", tables])
     assert "word|files" in capsys.readouterr().out
