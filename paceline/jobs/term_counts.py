@@ -49,7 +49,7 @@ class TermCounts:
 
     def _count(self, commit: Commit) -> None:
         added = self.posts.written_by(commit)
-        replaced = self.posts.read(commit.version - 1).join(added, "post_id", "left_semi")
+        replaced = self.posts.lookup(added.select("post_id"), commit.version - 1)
         taken_off = replaced.withColumn("sign", F.lit(-1))
         texts = added.withColumn("sign", F.lit(1)).unionByName(taken_off)
         shifts = lowercase_counts(texts, self.stopwords, ["blog_id"], weight=F.col("sign"))

@@ -75,9 +75,8 @@ def _cell_links(points: DataFrame) -> DataFrame:
     while zoom < _LAST_ZOOM and (most := undecided.agg(F.max("point_pairs")).first()[0]):
         closer = _LAST_ZOOM if most <= _FEW_POINT_PAIRS else zoom + 1
         parts = undecided.select(F.explode(F.array("part_a", "part_b")).alias("part"))
-        points = materialize(
-            points.join(parts, _part(zoom) == F.col("part"), "left_semi").distinct()
-        )
+        involved = points.join(parts, _part(zoom) == F.col("part"), "left_semi")
+        points = materialize(involved.distinct())
         boxes = _boxes(points, zoom, closer)
         halves = undecided.join(boxes.toDF("part_a", "one"), "part_a")
         pairs = _compare(halves.join(boxes.toDF("part_b", "other"), "part_b"))

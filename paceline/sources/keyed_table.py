@@ -83,9 +83,9 @@ class KeyedTable:
             rows = rows.alias("stored").join(later.alias("later"), replaced, "left_anti")
         return rows.drop("_version")
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys`` in all of its columns."""
-        return self.read(among=KeySet.of(keys) if self.commits() else None)
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that agree with a row of ``keys`` in all of its columns."""
+        return self.read(version, KeySet.of(keys) if self._live_commits(version) else None)
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
