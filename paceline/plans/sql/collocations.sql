@@ -3,14 +3,18 @@ WITH words AS (
 ), forms AS (
     SELECT DISTINCT blog_id, form, family, n, total
     FROM folded_uses JOIN words USING (blog_id, family)
+), members AS (
+    SELECT blog_id, term, n, unnest(string_split(family, ' ')) AS form, unnest([1, 2]) AS place
+    FROM term_families WHERE is_pair
+), pairs AS (
+    SELECT blog_id, term, members.n, total, list(family) AS parts,
+        first(forms.n ORDER BY place) AS a, last(forms.n ORDER BY place) AS b
+    FROM members JOIN forms USING (blog_id, form) GROUP BY ALL
 ), likelihoods AS (
-    SELECT p.blog_id, p.term, p.n, [a.family, b.family] AS parts, unnest([1, 1, -1, -1]) AS sign,
-        unnest([p.n, b.n - p.n, p.n, b.n - p.n]) AS hits,
-        unnest([a.n, a.total - a.n, a.n, a.total - a.n]) AS trials, b.n / a.total AS overall
-    FROM term_families p
-    JOIN forms a ON a.blog_id = p.blog_id AND a.form = split_part(p.family, ' ', 1)
-    JOIN forms b ON b.blog_id = p.blog_id AND b.form = split_part(p.family, ' ', 2)
-    WHERE a.n < a.total AND b.n < a.total
+    SELECT blog_id, term, n, parts, unnest([1, 1, -1, -1]) AS sign,
+        unnest([n, b - n, n, b - n]) AS hits, unnest([a, total - a, a, total - a]) AS trials,
+        b / total AS overall
+    FROM pairs WHERE a < total AND b < total
 ), phrases AS (
     SELECT blog_id, term, n, parts, 2 * sum(sign * (hits * ln(greatest(chance, 1e-10))
         + (trials - hits) * ln(greatest(1 - chance, 1e-10)))) AS score
