@@ -46,6 +46,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(documents: DataFrame, *needed: str) -> DataFrame:
+    """The ``text`` and the needed columns, with the others in a struct where nothing replaces them."""
+    row = F.struct("*").withField("text", F.lit(""))
+    return documents.select("text", *needed, row.alias("row"))
+
+
+def take_back(rows: DataFrame, text: Column) -> DataFrame:
+    """Exactly the columns that were given to :func:`set_aside`, with this text."""
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns with their names."""
     holder = unused_name(rows, "_fields")

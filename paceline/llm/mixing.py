@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paceline.llm.columns import unused_name, whole_text, words_of
+from paceline.llm.columns import set_aside, take_back, unused_name, whole_text, words_of
 from paceline.llm.storage import stored
 
 # Targets are worked out in one task, on a row per source.
@@ -86,17 +86,16 @@ def plan_mix(
 def mixed_documents(
     documents: DataFrame, weights: Weights, settings: MixSettings = MixSettings()
 ) -> DataFrame:
-    """The mix itself: a row per draw of :func:`plan_mix`, with its ``epoch`` and ``shard``.
+    """The mix itself: each document, unchanged, once per draw of :func:`plan_mix`.
 
     Texts stay whole: the one partial draw of a source counts if it takes at least half of its
-    document. Rows come in a seeded order that keeps sources and copies apart.
+    document. Every partition lists its rows shard by shard, in a seeded order.
     """
-    plan = plan_mix(documents, weights, settings)
+    plan = plan_mix(set_aside(documents, "doc_id", "source"), weights, settings)
     mostly_taken = F.filter("draws", lambda draw: 2 * draw["words"] >= F.col("size"))
-    draws = plan.withColumn("draws", F.explode(mostly_taken))
-    rows = draws.withColumns({name: F.col("draws")[name] for name in ("epoch", "shard")})
+    drawn = plan.select("row", "doc_id", "text", F.inline(mostly_taken))
     order = F.xxhash64(F.lit(settings.seed), "epoch", "doc_id")
-    return rows.drop("draws").repartition(order).sortWithinPartitions("shard", order)
+    return take_back(drawn.repartition(order).sortWithinPartitions("shard", order), F.col("text"))
 
 
 def source_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm import language, licenses, mixing, packing, quality, repeats, toxicity
+from paceline.llm import (
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    similarity,
+    toxicity,
+)
 from paceline.llm.columns import held_out, whole_text
 from paceline.llm.token_counts import longest_prefix_within, with_prefix_counts
 from paceline.sources.tables import table_path
@@ -26,6 +36,11 @@ def read_input(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(table_path(folder, name))
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels outside the held-out quarter."""
+    return read_input(spark, folder, "labels").where(~held_out())
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -56,8 +71,8 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, learnt from the labels outside the held-out quarter."""
     documents = read_input(spark, sf_dir)
-    labels = read_input(spark, sf_dir, "labels").where(~held_out())
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    model = toxicity.fit_toxicity_model(documents, training_labels(spark, sf_dir))
+    scored = toxicity.score_toxicity(documents, model)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
@@ -82,6 +97,18 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_input(spark, sf_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries)
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it is directly linked to."""
+    return similarity.similarity_join(read_input(spark, sf_dir))
+
+
 def prefix_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's tokens, and how many of its characters fit into one sequence."""
     counted = with_prefix_counts(read_input(spark, sf_dir), tokenizer_path(COUNTING_TOKENIZER))

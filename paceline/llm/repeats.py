@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paceline.llm.batches import flat_bytes, ranges, row_slices
-from paceline.llm.columns import WORD, document_key, once, unused_name, whole_text
+from paceline.llm.columns import (
+    WORD,
+    document_key,
+    once,
+    set_aside,
+    take_back,
+    unused_name,
+    whole_text,
+)
 from paceline.llm.hashing import window_hashes, window_minima
 from paceline.llm.storage import stored
 from paceline.llm.suffix_array import repeated_windows
@@ -84,12 +92,10 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 
     A document that the cuts leave without a word is dropped. Untouched ones stay as they are.
     """
-    row = unused_name(documents, "_row")
-    found = find_repeats(documents.select("doc_id", "text", F.struct("*").alias(row)), settings)
+    found = find_repeats(set_aside(documents, "doc_id"), settings)
     untouched = F.size("removed") == 0
-    text = F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))
     left = found.where(untouched | F.col("kept_text").rlike(WORD))
-    return left.select(F.col(row).withField("text", text).alias(row)).select(f"{row}.*")
+    return take_back(left, F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
 
 
 def _repeated_spans(texts: DataFrame, settings: RepeatSettings, slack: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.batches import letters_of, map_texts
+from paceline.llm.columns import set_aside, take_back
 from paceline.llm.deobfuscation import Decoder, fit_decoder
 from paceline.llm.storage import stored
 
@@ -79,6 +80,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(documents, (model, finder), _score, "score double, cues array<string>")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The documents that score below ``threshold``, unchanged."""
+    scored = score_toxicity(set_aside(documents), model)
+    return take_back(scored.where(F.col("score") < threshold), F.col("text"))
+
+
 def _score(
     scorer: tuple[ToxicityModel, ahocorasick.Automaton], texts: pa.Array
 ) -> dict[str, pa.Array]:
