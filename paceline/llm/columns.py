@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,6 +30,13 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.hash(whole_text()).alias("text_hash"))
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row of each key. Spark thins repeats before the shuffle, which a join can then reuse."""
+    place = unused_name(rows, "_place")
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(place) == 1).drop(place)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row.
 

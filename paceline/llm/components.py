@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.storage import stored
+from paceline.llm.storage import stored_summary
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -14,24 +14,25 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has ``node`` and a smaller ``root``. A step uses only minima and joins, which Spark
     pre-aggregates and splits, so no task needs all edges of a large component.
     """
-    edges = stored(edges.select("node", "root").distinct(), "edges")
+    edges = stored_summary(edges.select("node", "root").distinct(), "edges")
     while not _are_stars(edges):
-        edges = stored(_small_stars(_large_stars(edges)).distinct(), "edges")
+        edges = stored_summary(_small_stars(_large_stars(edges)).distinct(), "edges")
     return edges
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    joined = edges.join(stored(least, "least-neighbours"), "root", "left")
+    joined = edges.join(stored_summary(least, "least-neighbours"), "root", "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
-    least = stored(edges.groupBy("node").agg(F.min("root").alias("least")), "least-neighbours")
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    joined = edges.join(stored_summary(least, "least-neighbours"), "node")
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(node.alias("node"), F.col("least").alias("root"))
+    return joined.select(node.alias("node"), F.col("least").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

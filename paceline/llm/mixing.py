@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paceline.llm.columns import set_aside, take_back, unused_name, whole_text, words_of
-from paceline.llm.storage import stored
+from paceline.llm.storage import stored, stored_summary
 
 # Targets are worked out in one task, on a row per source.
 MAX_SOURCES = 1_000_000
@@ -60,10 +60,10 @@ def plan_mix(
     draw_key = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
     cell = F.struct("source", F.pmod(draw_key, F.lit(settings.buckets)).alias("bucket"))
     sized = documents.withColumn("size", F.size(words_of(whole_text())).cast("long"))
-    cells = stored(sized.groupBy(cell.alias("cell")).agg(F.sum("size").alias("size")), "mix-cells")
+    cells = sized.groupBy(cell.alias("cell")).agg(F.sum("size").alias("size"))
 
     at, order, share, start = (unused_name(sized, n) for n in ("_at", "_order", "_share", "_start"))
-    shares = _cell_shares(cells, weights, settings).toDF(at, share)
+    shares = _cell_shares(stored_summary(cells, "mix-cells"), weights, settings).toDF(at, share)
     in_cell = Window.partitionBy(at).orderBy(order, "doc_id", "size")
     placed = (
         sized.withColumns({at: cell, order: draw_key})

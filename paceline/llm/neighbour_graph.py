@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.batches import lists_of, offsets_of, ranges
 from paceline.llm.storage import stored
+from paceline.operators.ranking import top_per_group
 
 _PIVOTS_AT_ONCE = 32
 _OFFERS_PER_PIVOT = 4
@@ -52,8 +53,9 @@ def build_graph(nodes: DataFrame, count: int, settings: GraphSettings) -> DataFr
         F.array_repeat(F.lit(float("inf")), settings.degree).alias("distances"),
         F.array_repeat(F.lit(True), settings.degree).alias("fresh"),
     )
+    tasks = max(count // settings.shard_nodes, nodes.sparkSession.sparkContext.defaultParallelism)
     for _ in range(settings.max_passes):
-        graph = stored(_descend(graph, settings), "neighbour-graph")
+        graph = stored(_descend(graph, settings).coalesce(tasks), "neighbour-graph")
         renewed = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
         if renewed <= settings.settled * count * settings.degree:
             break
@@ -61,7 +63,8 @@ def build_graph(nodes: DataFrame, count: int, settings: GraphSettings) -> DataFr
         _log.warning("the neighbour graph had not settled after %d passes", settings.max_passes)
     both_ways = _circles(graph, settings).groupBy(F.col("pivot").alias("node"))
     neighbours = both_ways.agg(F.collect_set("member").alias("neighbours"))
-    return stored(graph.select("node", "vector").join(neighbours, "node", "left"), "search-graph")
+    linked = graph.select("node", "vector").join(neighbours, "node", "left")
+    return stored(linked.coalesce(tasks), "search-graph")
 
 
 def matrix_of(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -82,9 +85,8 @@ def _circles(graph: DataFrame, settings: GraphSettings) -> DataFrame:
     """
     edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "distances", "fresh")))
     forward = edges.selectExpr("node AS pivot", "neighbours AS member", "fresh")
-    order = Window.partitionBy("neighbours").orderBy("distances", F.hash("node", "neighbours"), "node")
-    backward = edges.withColumn("place", F.row_number().over(order))
-    backward = backward.where(F.col("place") <= settings.degree)
+    order = ["distances", F.hash("node", "neighbours"), "node"]
+    backward = top_per_group(edges, ["neighbours"], order, settings.degree)
     return forward.union(backward.select("neighbours", "node", "fresh"))
 
 

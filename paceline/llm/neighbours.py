@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from paceline.llm.batches import lists_of, offsets_of
 from paceline.llm.neighbour_graph import GraphSettings, build_graph, flat, matrix_of
-from paceline.llm.storage import stored
+from paceline.llm.storage import stored, stored_summary
+from paceline.operators.ranking import top_per_group
 
 _NUMBERING_BUCKETS = 4096
 _WALK = """query long, vector array<double>, beam array<long>, distances array<double>,
@@ -46,7 +47,7 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     dimension = commonest["length"] if commonest else 0
-    rows = stored(usable.where(F.size("vector") == dimension).distinct(), "vectors")
+    rows = stored(usable.where(F.size("vector") == dimension), "vectors")
     nodes = stored(_numbered(rows.select("vector").distinct()), "distinct-vectors")
     size = nodes.count()
     return NeighbourIndex(rows, build_graph(nodes, size, settings), size, dimension, settings)
@@ -61,10 +62,10 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 1
     """
     beam = max(beam, k + 1)
     usable = _usable(queries).where(F.size("vector") == index.dimension).distinct()
-    asked = stored(usable.withColumn("query", F.monotonically_increasing_id()), "queries")
+    asked = stored_summary(usable.withColumn("query", F.monotonically_increasing_id()), "queries")
     walks, ended = _first_walks(index, asked, beam), []
     while True:
-        walks = stored(_hop(index, walks, beam), "walks")
+        walks = stored_summary(_hop(index, walks, beam), "walks")
         ended.append(walks.where(F.size("asks") == 0))
         walks = walks.where(F.size("asks") > 0)
         if not walks.count():
@@ -74,8 +75,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 1
     limit = F.coalesce(F.get("distances", k) * (1 + 1e-9), F.lit(float("inf")))
     close = F.filter("beam", lambda _, place: F.col("distances")[place] <= limit)
     found = reduce(DataFrame.union, ended).select("query", F.explode(close).alias("node"))
-    by_id = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    first_holders = index.rows.withColumn("place", by_id).where(F.col("place") <= k + 1)
+    first_holders = top_per_group(index.rows.distinct(), ["vector"], ["vec_id"], k + 1).drop("rank")
     candidates = (
         found.join(index.graph.select("node", "vector"), "node")
         .join(first_holders, "vector")

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paceline.llm.batches import lists_of, row_slices
-from paceline.llm.columns import document_key, unused_name, whole_text
+from paceline.llm.columns import document_key, one_per_key, unused_name, whole_text
 from paceline.llm.components import component_roots
 from paceline.llm.lsh_forest import Forest, overlaps, shingle_sets
-from paceline.llm.storage import stored
+from paceline.llm.storage import stored, stored_summary
 
 
 @dataclass(frozen=True)
@@ -54,23 +54,30 @@ def similarity_join(documents: DataFrame, settings: JoinSettings = JoinSettings(
     among the documents connected by such links. Repeated rows are copies of each other. A text of
     fewer words than a shingle links to its copies only, and a text without words to nothing.
     """
-    classes = _classes(documents, settings)
-    return classes.select("key.doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
+    sketches, classes = _sketches_and_classes(documents, settings)
+    return sketches.join(classes, "digest", "left").select(
+        "key.doc_id",
+        F.coalesce("keeper", "key")["doc_id"].alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep, with all its columns, one row with the least id of each class."""
     key = unused_name(documents, "_key")
-    keepers = _classes(documents, settings).where("key = keeper").select(F.col("key").alias(key))
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(keepers.distinct(), key, "left_semi").drop(key)
+    sketches, classes = _sketches_and_classes(documents, settings)
+    spare = sketches.join(classes, "digest").where("key != keeper").select(F.col("key").alias(key))
+    distinct = one_per_key(documents.withColumn(key, document_key()), key)
+    return distinct.join(spare.distinct(), key, "left_anti").drop(key)
 
 
-def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's ``key``, the key of its class's ``keeper``, and its ``n_links``."""
+def _sketches_and_classes(
+    documents: DataFrame, settings: JoinSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``key`` and ``digest``; and each linked digest's ``keeper`` and ``n_links``."""
     texts = documents.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
     sketches = stored(_sketch(texts, settings), "sketches")
-    nodes = stored(
+    nodes = stored_summary(
         sketches.where("size > 0")
         .groupBy("digest")
         .agg(F.count("*").alias("copies"), F.min(F.struct("key", "size", "subtrees")).alias("first"))
@@ -78,9 +85,9 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
         "shingle-sets",
     )
     members = (
-        stored(_tile_members(nodes, settings), "tile-members")
+        _tile_members(nodes, settings)
         .join(nodes.select("node", "key", "copies"), "node")
-        .join(texts.dropDuplicates(["key"]), "key")
+        .join(one_per_key(texts, "key"), "key")
         .select(F.explode("tiles").alias("tile"), "block", "node", "copies", "text")
     )
     links = stored(
@@ -91,23 +98,16 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
     roots = component_roots(links.where("root < node"))
-    rooted = stored(
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    rooted = stored_summary(
         nodes.join(roots, "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .select(
-            "digest",
-            "key",
-            F.coalesce("root", "node").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        ),
-        "rooted-sets",
-    ).where("n_links > 0")
-    keepers = stored(rooted.groupBy("root").agg(F.min("key").alias("keeper")), "keepers")
-    return sketches.join(rooted.drop("key").join(keepers, "root"), "digest", "left").select(
-        "key",
-        F.coalesce("keeper", "key").alias("keeper"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        .select("digest", "key", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
+        .where("n_links > 0"),
+        "linked-sets",
     )
+    keepers = stored_summary(rooted.groupBy("root").agg(F.min("key").alias("keeper")), "keepers")
+    return sketches, rooted.drop("key").join(keepers, "root")
 
 
 def _sketch(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -136,10 +136,10 @@ def _tile_members(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each ``node`` that shares a subtree, its ``block``, and the ``tiles`` that need it."""
     leaves = nodes.select("node", "size", F.explode("subtrees").alias("subtree"))
     ends = leaves.groupBy("subtree").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    leaders = stored(ends.where("n > 1").drop("n"), "subtree-leaders")
+    leaders = stored_summary(ends.where("n > 1").drop("n"), "subtree-leaders")
     shared = stored(leaves.join(leaders, "subtree"), "shared-leaves")
 
-    cells = stored(
+    cells = stored_summary(
         shared.join(_blocks(shared, settings), "node")
         .groupBy("subtree", "block")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes")),
@@ -160,9 +160,11 @@ def _tile_members(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _blocks(shared: DataFrame, settings: JoinSettings) -> DataFrame:
     """Nodes follow the least node that they share a subtree with. A large following is salted."""
-    load = F.greatest(F.max("size") / settings.block_shingles, F.lit(1 / settings.block_nodes))
+    load = F.greatest(F.max("size"), F.lit(settings.block_shingles // settings.block_nodes))
     followers = shared.groupBy("node").agg(F.min("leader").alias("leader"), load.alias("load"))
-    parts = stored(followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("parts")), "parts")
+    followers = stored_summary(followers, "followers")
+    needed = F.ceil(F.sum("load") / settings.block_shingles).alias("parts")
+    parts = stored_summary(followers.groupBy("leader").agg(needed), "parts")
     salt = F.pmod(F.xxhash64("node"), F.col("parts"))
     return followers.join(parts, "leader").select("node", F.xxhash64("leader", salt).alias("block"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from paceline.scratch import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_SUMMARY_FILE = 16
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -24,3 +25,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_summary(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`stored` for grouped rows that are far smaller than the corpus.
+
+    Shuffle partitions are sized for the corpus, so a file for each would hold next to nothing.
+    """
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_SUMMARY_FILE
+    return stored(rows.coalesce(max(files, spark.sparkContext.defaultParallelism)), purpose)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paceline.llm.batches import letters_of, map_texts
 from paceline.llm.columns import set_aside, take_back
 from paceline.llm.deobfuscation import Decoder, fit_decoder
-from paceline.llm.storage import stored
+from paceline.llm.storage import stored_summary
 
 # The score of a text without any cue.
 BASE_SCORE = 0.01
@@ -64,7 +64,7 @@ def fit_toxicity_model(
     of one text disagree, it is toxic. Without toxic examples there are no cues.
     """
     decoder = fit_decoder(documents)
-    examples = stored(_examples(documents, labels, decoder, settings), "toxicity-examples")
+    examples = stored_summary(_examples(documents, labels, decoder, settings), "toxicity-examples")
     return ToxicityModel(decoder, _choose_cues(_candidate_cues(examples, settings), settings))
 
 
