@@ -68,6 +68,12 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
 
 
+def texts_of(points: np.ndarray, offsets: np.ndarray) -> list[str]:
+    """The inverse of :func:`code_points`."""
+    joined = points.tobytes().decode("utf-32-le")
+    return [joined[start:end] for start, end in pairwise(offsets.tolist())]
+
+
 def cut_at(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of the stretches of ``values`` between consecutive offsets, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
@@ -75,7 +81,7 @@ def cut_at(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`code_points`, in lower case, with a space for all but letters and around texts."""
+    """Like :func:`code_points`, in lower case, with spaces for non-letters and around texts."""
     points, offsets = code_points([f" {text} " for text in pc.utf8_lower(texts).to_pylist()])
     table = np.arange(points.max(initial=0) + 1, dtype="<u4")
     table[~np.strings.isalpha(table.view("<U1"))] = ord(" ")

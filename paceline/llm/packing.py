@@ -6,9 +6,7 @@ Token ids travel as ``binary``, four little-endian bytes each, which Spark slice
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from paceline.llm.batches import offsets_of, row_slices, valid_text
 from paceline.llm.storage import stored
-
-ID_BYTES = 4
+from paceline.llm.token_ids import ID_BYTES, TextEncoder
 
 _BATCH_BYTES = 4 << 20
-_MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 120
-_PROBE = " It's  two\twords,\n\n12 (or\r\nmore) . "
 
 
 def pack_documents(
@@ -94,51 +87,6 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
     )
 
 
-class TextEncoder:
-    """Texts to ids with a ``tokenizers`` file.
-
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct
-    word then goes to the library once, and is kept in a memo of bounded size.
-    """
-
-    def __init__(self, path: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = end_id.to_bytes(ID_BYTES, "little")
-        self._by_word = self._ids([_PROBE]) == [b"".join(self._ids(_PROBE.split()))]
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids, followed by the end id."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.values.dictionary_encode()
-            word_ids = self._word_ids(coded.dictionary.to_pylist()).take(coded.indices)
-            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids), b"")
-        else:
-            ids = pa.array(self._ids(texts.to_pylist()), pa.binary())
-        return pc.binary_join_element_wise(ids, self._end, b"")
-
-    def _word_ids(self, words: list[str]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._ids([words[place] for place in missing])):
-            found[place] = self._memo[words[place]] = ids
-            self._memo_bytes += _MEMO_ENTRY_BYTES + len(words[place]) + len(ids)
-        return pa.array(found, pa.binary())
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(texts, 256)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-
 def _encode(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 

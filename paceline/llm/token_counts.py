@@ -21,12 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from paceline.llm.batches import code_points, cut_at, lists_of, map_texts, offsets_of, ranges
+from paceline.llm.batches import (
+    code_points,
+    cut_at,
+    flat_bytes,
+    lists_of,
+    map_texts,
+    offsets_of,
+    ranges,
+    texts_of,
+)
 
 _SPACE_MARK = "▁"
 # The library puts a space before a text. This noncharacter, part of no piece, keeps the two apart.
 _GUARD = "\U0010ffff"
-_MEMO_ENTRIES = 600_000
+_ENDING = 4
+_MEMO_ENTRIES = 1_200_000
 _MEMO_CHARACTERS = 32
 # Models that fold case, width or white space, or lack byte fallback, miscount this made-up text.
 _PROBE = "  The ﬁrst  TOKENISATIONS\tof Ａ 12345\n\U00013000\U00013001 aaaaaaa unusually. "
@@ -79,7 +89,8 @@ class PrefixCounter:
             for piece_id in range(library.get_piece_size())
             if not any(test(piece_id) for test in special)
         }
-        self._longest = max(map(len, self._ids))
+        by_length = sorted(self._ids, key=len)
+        self._longest_by_ending = {piece[-_ENDING:]: len(piece) for piece in by_length}
         pairs = {(ord(a), ord(b)) for piece in self._ids for a, b in pairwise(piece)}
         alphabet, places = np.unique(list(pairs), return_inverse=True)
         self._place = np.zeros(alphabet[-1] + 2, np.int32)
@@ -88,7 +99,7 @@ class PrefixCounter:
         self._breaks[tuple(places.reshape(-1, 2).T + 1)] = False
         self._guard_tokens = len(library.encode(_GUARD))
         self._solved: dict[str, bytes] = {}
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._neighbours: dict[str, bool] = {}
         expected = [len(library.encode(_PROBE[:length])) for length in range(len(_PROBE) + 1)]
         if self.tables([_PROBE]).to_pylist() != [expected]:
             raise ValueError("prefix counts need a BPE model with byte fallback and no normalising")
@@ -107,8 +118,8 @@ class PrefixCounter:
         bounds = np.flatnonzero(is_bound)
 
         segments = cut_at(points, bounds).dictionary_encode()
-        distinct = [raw.decode("utf-32-le") for raw in segments.dictionary.to_pylist()]
-        steps, starts = self._count_steps(distinct)
+        raw, ends = flat_bytes(segments.dictionary)
+        steps, starts = self._count_steps(texts_of(raw.view("<u4"), ends // points.itemsize))
         in_texts = ranges(starts[segments.indices.to_numpy()], np.diff(bounds))
         counts = np.cumsum(steps.take(in_texts), dtype=np.int32)
         counts -= np.repeat(counts[offsets[:-1]] - 1, np.diff(offsets))
@@ -142,21 +153,27 @@ class PrefixCounter:
             done -= 1
         lengths = bytearray(solved.get(segment[:done], b""))
         for end in range(done + 1, len(segment) + 1):
-            for start in range(max(end - self._longest, 0), end):
+            reach = end
+            if end >= _ENDING:
+                reach = self._longest_by_ending.get(segment[end - _ENDING : end], _ENDING - 1)
+            for start in range(max(end - reach, 0), end - 1):
                 if (piece := segment[start:end]) in ids:
                     previous = segment[start - lengths[start - 1] : start] if start else ""
-                    if start == end - 1 or self._may_follow(previous, piece):
+                    if self._may_follow(previous, piece):
                         break
+            else:
+                start = end - 1
             lengths.append(end - start)
             if end <= _MEMO_CHARACTERS:
                 solved[segment[:end]] = bytes(lengths)
         return bytes(lengths)
 
     def _may_follow(self, previous: str, piece: str) -> bool:
-        verdict = self._neighbours.get((previous, piece))
+        pair = f"{previous}\0{piece}"
+        verdict = self._neighbours.get(pair)
         if verdict is None:
             ids = [self._ids[part] for part in (previous, piece) if part]
-            verdict = self._neighbours[previous, piece] = self._encode(previous + piece) == ids
+            verdict = self._neighbours[pair] = self._encode(previous + piece) == ids
         return verdict
 
     def _encode(self, fragment: str) -> list[int]:

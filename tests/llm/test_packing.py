@@ -11,7 +11,11 @@ from tests.llm.samples import DOCUMENTS, corpus, odd_rows, sample_rows, with_cla
 from tests.support import frame, tuples
 
 # Made-up texts with special strings, unusual white space, combining marks and case traps.
-AWKWARD = ["a<|endoftext|>b <|ENDOFTEXT|>", "é ́x\xa0y\x1cz", "ΟΔΟΣ İ it's 's\0🙂"]
+AWKWARD = [
+    "a<|endoftext|>b <|ENDOFTEXT|>",
+    "e\u0301 \u0301x\xa0y\x1cz",
+    "ΟΔΟΣ İ it's 's\0🙂 Ab. c",
+]
 
 
 def library_ids(name, texts):
