@@ -27,7 +27,7 @@ LOOK_ALIKES = {
     "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x",
 }
 # Characters that are put between letters; the last four are invisible.
-SEPARATORS = " .-_*/~­​‌‍"
+SEPARATORS = " .-_*/~\xad\u200b\u200c\u200d"
 
 _SWAP_COST = 2.5
 _STRAY_SYMBOL_COST = 5.0
@@ -47,7 +47,12 @@ _MEMO_ENTRIES = 200_000
 _MEMO_CHARACTERS = 64
 _SWAPPED = f"[{re.escape(''.join(LOOK_ALIKES))}]"
 _BETWEEN = f"[{re.escape(SEPARATORS)}]"
-_DISGUISED = rf"(?i)[a-z]{_BETWEEN}?{_SWAPPED}|{_SWAPPED}{_BETWEEN}?[a-z]|\pL{_BETWEEN}\pL"
+# A look-alike before a letter or, unless it is a run of marks, after one; or a split word.
+_DISGUISED = (
+    rf"(?i){_SWAPPED}{_BETWEEN}?[a-z]"
+    rf"|[a-z]{_BETWEEN}?(?:\d|{_SWAPPED}[^!$*])"
+    rf"|\pL{_BETWEEN}\pL"
+)
 
 type Reading = tuple[str, float]
 
@@ -95,7 +100,8 @@ class Decoder:
         distinct = words.dictionary.cast(pa.string())
         suspect = pc.or_(pc.match_substring_regex(distinct, _DISGUISED), self._stretched(distinct))
         decoded = pa.array(map(self._recall, distinct.filter(suspect).to_pylist()), pa.string())
-        data, ends = flat_bytes(pc.replace_with_mask(distinct, suspect, decoded).take(words.indices))
+        readings = pc.replace_with_mask(distinct, suspect, decoded)
+        data, ends = flat_bytes(readings.take(words.indices))
         restored = cut_at(data, ends[np.searchsorted(bounds, offsets)])
         return pc.binary_slice(restored, 0, -1).cast(pa.string())
 
@@ -151,13 +157,17 @@ def lattice(written: str) -> Iterator[list[Reading]]:
     """For each character, what it may stand for and at what cost. An empty reading drops it."""
     folded = ["\n", "\n", *map(str.lower, written), "\n", "\n"]
     letter_like = [character.isalpha() or character in LOOK_ALIKES for character in folded]
+    after_run = folded[1:]
+    for at in reversed(range(len(folded) - 2)):
+        if folded[at] == folded[at + 1]:
+            after_run[at] = after_run[at + 1]
     for at, character in enumerate(written, 2):
         here, is_letter = folded[at], character.isalpha()
         repeats = here == folded[at - 1]
         if is_letter and not repeats and here not in LOOK_ALIKES:
             yield [(character, 0.0)]
             continue
-        stray = here in LOOK_ALIKES and (here.isalnum() or folded[at + 1].isalnum())
+        stray = here in LOOK_ALIKES and (here.isalnum() or after_run[at].isalnum())
         third = is_letter and repeats and here == folded[at - 2]
         readings = [(character, _STRAY_SYMBOL_COST if stray or third else 0.0)]
         if stray or not (repeats or here == folded[at + 1]):

@@ -1,29 +1,32 @@
 """Toxicity scores for texts whose disguised words have first been restored.
 
-One insult makes a text toxic however long the rest is, so the score is a noisy-or over cues: words
-and beginnings of words that were learnt from labelled documents.
+The score is a logistic regression on *cues*: words, and beginnings of words, that are typical of
+the toxic examples. No weight is negative, so no amount of harmless text can hide an insult.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
+from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.batches import letters_of, map_texts
+from paceline.llm.batches import letters_of, map_texts, texts_of
 from paceline.llm.columns import set_aside, take_back
 from paceline.llm.deobfuscation import Decoder, fit_decoder
 from paceline.llm.storage import stored_summary
 
-# The score of a text without any cue.
-BASE_SCORE = 0.01
+_MAX_USES_PER_CUE = 3
+# The ridge penalty on a cue's weight is this over the square of its evidence.
+_PENALTY = 20.0
+_FIT_STEPS = 300
+# Imagined examples without cues. They set the score when there is nothing to learn from.
+_PRIOR_CLEAN, _PRIOR_TOXIC = 5.0, 0.5
 
 
 @dataclass(frozen=True)
@@ -31,28 +34,43 @@ class CueSettings:
     """How cues are learnt.
 
     At most ``max_examples`` labelled documents are used, chosen by a seeded hash of their ids. A
-    cue is a word, or its first letters for each of ``prefix_lengths``. It must occur in at least
-    ``min_support`` toxic examples, and reach ``min_precision`` on those that no stronger cue
-    explains. The choice is made among the ``max_candidates`` best supported ones.
+    cue is a word, or its first letters for each of ``prefix_lengths``. Toxic examples must account
+    for ``min_precision`` of its uses, with a log-likelihood ratio of ``min_evidence`` against
+    chance. The model has the ``max_cues`` with the most evidence.
     """
 
     max_examples: int = 20_000
-    prefix_lengths: tuple[int, ...] = (4, 5, 6)
-    min_support: int = 3
-    min_precision: float = 0.7
-    max_candidates: int = 20_000
+    prefix_lengths: tuple[int, ...] = (4, 5, 6, 7)
+    min_precision: float = 0.4
+    min_evidence: float = 9.0
+    max_cues: int = 2000
     seed: int = 0
 
 
+class CueFinder:
+    """Finds all cues in one pass. A cue has a space wherever it needs the edge of a word."""
+
+    def __init__(self, cues: list[str]) -> None:
+        self.cues = cues
+        self._automaton = ahocorasick.Automaton()
+        for number, cue in enumerate(cues):
+            self._automaton.add_word(cue, number)
+        self._automaton.make_automaton()
+
+    def uses(self, words: str) -> list[int]:
+        """The numbers of the cues in a text, each up to three times."""
+        counts = Counter(number for _, number in self._automaton.iter(words)) if self.cues else {}
+        return [n for n in sorted(counts) for _ in range(min(counts[n], _MAX_USES_PER_CUE))]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The decoder, and for each cue the chance that it alone makes a text toxic.
-
-    A cue has a space wherever it needs the edge of a word.
-    """
+    """The decoder, the cues with their weights, and the log odds of a text without any."""
 
     decoder: Decoder
-    cues: dict[str, float]
+    finder: CueFinder
+    weights: np.ndarray
+    bias: float
 
 
 def fit_toxicity_model(
@@ -60,24 +78,25 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit the language model to all documents, and the cues to a bounded sample of labelled ones.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are ignored. Where labels
-    of one text disagree, it is toxic. Without toxic examples there are no cues.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are ignored. Copies of a
+    text count once, as toxic if any of them is. Without examples of both kinds there are no cues.
     """
     decoder = fit_decoder(documents)
     examples = stored_summary(_examples(documents, labels, decoder, settings), "toxicity-examples")
-    return ToxicityModel(decoder, _choose_cues(_candidate_cues(examples, settings), settings))
+    cues = _strongest_cues(examples, settings)
+    finder = CueFinder(cues["cue"].to_pylist())
+    matched = map_texts(examples, finder, _uses, "uses array<int>")
+    rows = matched.select("example", "toxic", "uses").toArrow().sort_by("example")
+    weights = _fit_weights(rows, _PENALTY / cues["evidence"].to_numpy() ** 2)
+    return ToxicityModel(decoder, finder, weights[:-1], weights[-1])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, and the sorted ``cues`` found in the restored text.
+    """Add ``score``, from 0 to 1, and the sorted ``cues`` of the restored text that raised it.
 
-    A text without cues, such as an empty one, gets :data:`BASE_SCORE`.
+    All texts without cues, such as empty ones, share the lowest score.
     """
-    finder = ahocorasick.Automaton()
-    for cue in model.cues:
-        finder.add_word(cue, cue)
-    finder.make_automaton()
-    return map_texts(documents, (model, finder), _score, "score double, cues array<string>")
+    return map_texts(documents, model, _score, "score double, cues array<string>")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -86,37 +105,31 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
     return take_back(scored.where(F.col("score") < threshold), F.col("text"))
 
 
-def _score(
-    scorer: tuple[ToxicityModel, ahocorasick.Automaton], texts: pa.Array
-) -> dict[str, pa.Array]:
-    model, finder = scorer
-    found = [
-        sorted({cue for _, cue in finder.iter(words)}) if model.cues else []
-        for words in _plain_words(model.decoder, texts)
-    ]
-    harmless = np.array([math.prod(1 - model.cues[cue] for cue in cues) for cues in found], float)
-    return {
-        "score": BASE_SCORE + (1 - BASE_SCORE) * (1 - harmless),
-        "cues": pa.array([[cue.strip() for cue in cues] for cues in found], pa.list_(pa.string())),
-    }
+def _score(model: ToxicityModel, texts: pa.Array) -> dict[str, pa.Array]:
+    found = [model.finder.uses(words) for words in _plain_words(model.decoder, texts)["text"]]
+    log_odds = np.array([model.bias + model.weights[uses].sum() for uses in found])
+    cues = [{model.finder.cues[n].strip() for n in uses if model.weights[n]} for uses in found]
+    return {"score": _chance(log_odds), "cues": pa.array(map(sorted, cues), pa.list_(pa.string()))}
+
 
+def _uses(finder: CueFinder, texts: pa.Array) -> dict[str, pa.Array]:
+    return {"uses": pa.array(map(finder.uses, texts.to_pylist()), pa.list_(pa.int32()))}
 
-def _plain_words(decoder: Decoder, texts: pa.Array) -> list[str]:
+
+def _plain_words(decoder: Decoder, texts: pa.Array) -> dict[str, list[str]]:
     """The restored texts as lower-case words between spaces."""
-    letters, offsets = letters_of(decoder.restore(texts))
-    joined = letters.tobytes().decode("utf-32-le")
-    return [joined[start:end] for start, end in pairwise(offsets.tolist())]
+    return {"text": texts_of(*letters_of(decoder.restore(texts)))}
 
 
 def _examples(
     documents: DataFrame, labels: DataFrame, decoder: Decoder, settings: CueSettings
 ) -> DataFrame:
-    """The distinct texts of the sampled documents, restored, with their labels."""
+    """The distinct texts of the sampled documents as plain words, with their labels."""
     sample = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
+        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")
         .limit(settings.max_examples)
     )
@@ -124,62 +137,60 @@ def _examples(
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.xxhash64("text").alias("example"), F.max("toxic").alias("toxic"))
     )
-    restored = map_texts(texts, decoder, lambda d, t: {"words": _plain_words(d, t)}, "words string")
-    return restored.select(F.xxhash64("text").alias("example"), "toxic", "words")
-
-
-def _candidate_cues(examples: DataFrame, settings: CueSettings) -> pa.Table:
-    """The best supported precise cues, each with its toxic examples and its count of clean ones."""
-    patterns = ["(?=( [^ ]++ ))", *(f"( [^ ]{{{n}}})" for n in settings.prefix_lengths)]
-    cues = F.concat(*(F.regexp_extract_all("words", F.lit(pattern)) for pattern in patterns))
-    uses = examples.select("example", "toxic", F.explode(F.array_distinct(cues)).alias("cue"))
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    candidates = (
-        uses.groupBy("cue")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
-        .where(n_toxic >= settings.min_support)
-        .where(n_toxic >= settings.min_precision * (n_toxic + n_clean))
-        .orderBy((n_toxic - n_clean).desc(), "cue")
-        .limit(settings.max_candidates)
+    return map_texts(texts, decoder, _plain_words, "text string")
+
+
+def _strongest_cues(examples: DataFrame, settings: CueSettings) -> pa.Table:
+    """Each ``cue`` and its ``evidence``. A word counts once for each example that holds it."""
+    words = stored_summary(
+        examples.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+        .where("word != ''")
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all")),
+        "toxicity-words",
     )
+    sums = [F.sum(name).alias(name) for name in ("in_toxic", "in_all")]
+    toxic_total, total = words.agg(*sums).fillna(0).first()
+    in_toxic, in_all, word = F.col("in_toxic"), F.col("in_all"), F.col("word")
+
+    def surprise(count: Column, overall: int) -> Column:
+        return F.when(count > 0, count * F.log(count / in_all * total / overall)).otherwise(0)
+
+    evidence = surprise(in_toxic, toxic_total) + surprise(in_all - in_toxic, total - toxic_total)
+    forms = [F.when(F.length(word) >= n, word.substr(1, n)) for n in settings.prefix_lengths]
+    least_share = max(settings.min_precision, toxic_total / max(total, 1))
     return (
-        uses.where("toxic")
-        .join(F.broadcast(candidates), "cue")
-        .groupBy("cue", "n_clean")
-        .agg(F.collect_list("example").alias("examples"))
+        words.withColumn("form", F.explode(F.array(F.concat(word, F.lit(" ")), *forms)))
+        .where(F.isnotnull("form"))
+        .groupBy(F.concat(F.lit(" "), "form").alias("cue"))
+        .agg(*sums)
+        .withColumn("evidence", evidence)
+        .where((in_toxic >= least_share * in_all) & (F.col("evidence") >= settings.min_evidence))
+        .orderBy(F.desc("evidence"), "cue")
+        .limit(settings.max_cues)
         .toArrow()
     )
 
 
-def _choose_cues(candidates: pa.Table, settings: CueSettings) -> dict[str, float]:
-    """Cover the toxic examples greedily, so that words that merely accompany a cue are left out.
-
-    A cue's worth is its precision on the unexplained examples, discounted when they are few. Ties
-    go to the cue with more support overall, then to the longer one.
-    """
-    unexplained = {row["cue"]: set(row["examples"]) for row in candidates.to_pylist()}
-    n_clean = dict(zip(candidates["cue"].to_pylist(), candidates["n_clean"].to_pylist()))
-    support = {cue: len(examples) for cue, examples in unexplained.items()}
-
-    def priority(cue: str) -> tuple[float, int, int, str]:
-        gain = len(unexplained[cue])
-        return -gain / (gain + n_clean[cue] + 1), -support[cue], -len(cue), cue
-
-    queue = sorted(map(priority, unexplained))
-    explained: set[int] = set()
-    chosen = {}
-    while queue:
-        queued = heapq.heappop(queue)
-        cue = queued[-1]
-        unexplained[cue] = unexplained[cue] - explained
-        gain = len(unexplained[cue])
-        if not gain or gain < settings.min_precision * (gain + n_clean[cue]):
-            continue
-        if priority(cue) == queued:
-            chosen[cue] = -queued[0]
-            explained |= unexplained[cue]
-        else:
-            heapq.heappush(queue, priority(cue))
-    return chosen
+def _fit_weights(examples: pa.Table, penalties: np.ndarray) -> np.ndarray:
+    """The cues' weights, then the bias, by resilient propagation (Riedmiller and Braun)."""
+    rows = pc.list_parent_indices(examples["uses"]).to_numpy()
+    cues = pc.list_flatten(examples["uses"]).to_numpy()
+    toxic = examples["toxic"].to_numpy()
+    weights, direction = np.zeros((2, len(penalties) + 1))
+    steps = np.full(len(weights), 0.1)
+    for _ in range(_FIT_STEPS):
+        errors = _chance(np.bincount(rows, weights[cues], len(toxic)) + weights[-1]) - toxic
+        prior_error = (_PRIOR_CLEAN + _PRIOR_TOXIC) * _chance(weights[-1]) - _PRIOR_TOXIC
+        slopes = np.bincount(cues, errors[rows], len(penalties)) + penalties * weights[:-1]
+        before, direction = direction, np.sign(np.append(slopes, errors.sum() + prior_error))
+        steps = np.minimum(steps * np.where(before * direction < 0, 0.5, 1.2), 0.1)
+        weights -= steps * direction
+        weights[:-1] = np.maximum(weights[:-1], 0)
+    return weights
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

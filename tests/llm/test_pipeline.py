@@ -26,11 +26,11 @@ def write_tables(folder, documents, labels):
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     passage = prose(99, 90)
-    texts = {i: prose(i, 150) + " idiot" * (i < 5) for i in range(20)}
+    texts = {i: prose(i, 150) + " idiot" * (i < 5) for i in (*range(20), *range(30, 60))}
     texts |= {20: texts[10], 21: f"{texts[11]} and more", 22: passage}
     texts |= {23: f"{prose(23, 150)}1{passage}", 24: f"{passage}2{prose(24, 150)}"}
     rows = [*((i, text, "xx", "a") for i, text in texts.items()), *odd_rows()]
-    folder = write_tables(tmp_path, rows, [(i, int(i < 5)) for i in range(20)])
+    folder = write_tables(tmp_path, rows, [(i, int(i < 5)) for i in texts])
 
     docs = given = with_clashing_columns(queries.read_input(spark, folder))
     seen = [Counter(row[:2] for row in rows)]

@@ -4,7 +4,7 @@ import pytest
 
 from paceline.llm import queries
 from paceline.llm.deobfuscation import lattice, restore_texts
-from paceline.llm.toxicity import BASE_SCORE, drop_toxic, fit_toxicity_model, score_toxicity
+from paceline.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.samples import DOCUMENTS, corpus, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -14,12 +14,13 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    clean = [f"{prose(i, 60)} you are a good sport" for i in range(300)]
+    clean = [f"{prose(i, 60)} you are a good sport, call me" for i in range(300)]
     toxic = [f"{prose(300 + i, 60)} you {INSULTS[i % 3]}" for i in range(90)]
     labels = [(i, int(i >= len(clean))) for i in range(len(clean) + len(toxic))]
     documents = frame(spark, DOCUMENTS, [*enumerate(clean + toxic), *odd_rows()])
     odd_labels = [(None, 1), (1000, None), (1001, 0), (1002, 1), (5000, 1), *labels[-5:]]
-    return fit_toxicity_model(with_clashing_columns(documents), frame(spark, LABELS, labels + odd_labels))
+    labelled = frame(spark, LABELS, labels + odd_labels)
+    return fit_toxicity_model(with_clashing_columns(documents), labelled)
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
@@ -50,11 +51,11 @@ def test_decoding_finds_the_cheapest_of_all_paths(model, written):
 
 
 def test_disguised_insults_score_as_plain_ones_wherever_they_stand(spark, model):
-    assert sorted(model.cues) == [f" {insult} " for insult in INSULTS]
     texts = ["Idiot", "1 d 1 0 t", f"{prose(7, 60_000)} id!!!ot", "idiot, loser", "a closer sport"]
     scored = score_toxicity(corpus(spark, texts), model).toArrow()
     plain, *disguised, double, clean = scored["score"].to_pylist()
-    assert disguised == [plain, plain] and BASE_SCORE == clean < 0.9 < plain < double <= 1
+    assert disguised == [plain, plain] and 0 < clean < 0.05 and 0.9 < plain < double <= 1
+    assert scored["cues"][1].as_py() == ["idio", "idiot"]
 
 
 def test_odd_rows_are_kept_as_they_are(spark, model):
@@ -66,5 +67,5 @@ def test_held_out_sample_documents_are_caught(spark, tables):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(tables, "labels")}
     rows = tuples(queries.toxicity_scores(spark, tables))
     assert len(rows) == len(sample_rows(tables))
-    judged = [(truth[i], predicted) for i, held_out, _, predicted in rows if held_out and i in truth]
+    judged = [(truth[i], verdict) for i, held_out, _, verdict in rows if held_out and i in truth]
     assert judged.count((1, 1)) > judged.count((1, 0)) and judged.count((0, 1)) <= 1
