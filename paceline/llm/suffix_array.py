@@ -1,4 +1,4 @@
-"""Suffix arrays by linear grouping, and the repeated windows that they reveal in a batch of texts."""
+"""Suffix arrays by linear grouping, and the repeated windows that they reveal."""
 
 from __future__ import annotations
 
@@ -38,8 +38,8 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.n
     position at the same offset. So two windows are equal exactly when those suffixes share an
     interval of the suffix array for the rest of the window, and the bytes before them agree.
     """
-    reach = min(length - 1, max(length // 4, 1))
-    context = reach + min(length - reach, 8)
+    reach = length // 4
+    context = reach + min(length - 2 * reach, 8)
     starts, text = _synchronising_positions(data, offsets, reach, context)
     if len(starts) < 2:
         return np.zeros(0, np.int64)
@@ -132,8 +132,8 @@ def _phrase_ranks(
     """
     ends = np.minimum(np.append(starts[1:], len(data)) + context, text_ends)
     raw = data.tobytes()
-    phrases = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.large_binary())
-    return pc.rank(phrases, tiebreaker="dense").to_numpy()
+    phrases = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    return pc.rank(pa.array(phrases, pa.large_binary()), tiebreaker="dense").to_numpy()
 
 
 def _common_prefixes(

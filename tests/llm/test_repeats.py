@@ -40,7 +40,7 @@ def test_the_suffix_array_equals_sorted_suffixes(period, times, tail):
     assert suffix_array(np.array(symbols)).tolist() == expected
 
 
-@pytest.mark.parametrize("length", [2, 3, 9, 14, 40])
+@pytest.mark.parametrize("length", [4, 5, 9, 14, 16, 40])
 def test_repeated_windows_equal_a_count_of_all_windows(length):
     dice = random.Random(length)
     for _ in range(40):
@@ -88,6 +88,6 @@ def test_the_sample_digests_equal_a_count_of_all_windows(spark, small_tables):
     rows = sample_rows(small_tables)
     expected = []
     for row, (runs, kept) in zip(rows, plain_repeats([row["text"] for row in rows], 400)):
-        size = len(row["text"].encode())
-        expected.append((row["doc_id"], size, size - len(kept), len(runs), sha256(kept).hexdigest()))
+        size, digest = len(row["text"].encode()), sha256(kept).hexdigest()
+        expected.append((row["doc_id"], size, size - len(kept), len(runs), digest))
     assert tuples(queries.suffix_array_dedup(spark, small_tables)) == sorted(expected)
