@@ -31,7 +31,7 @@ def document_key() -> Column:
 
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Any one row of each key. Spark thins repeats before the shuffle, which a join can then reuse."""
+    """Any one row of each key. Spark thins repeats before the shuffle, which a join can reuse."""
     place = unused_name(rows, "_place")
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(place) == 1).drop(place)
@@ -54,7 +54,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def set_aside(documents: DataFrame, *needed: str) -> DataFrame:
-    """The ``text`` and the needed columns, with the others in a struct where nothing replaces them."""
+    """The ``text`` and the needed columns, with the others safe inside a struct."""
     row = F.struct("*").withField("text", F.lit(""))
     return documents.select("text", *needed, row.alias("row"))
 

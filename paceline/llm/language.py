@@ -88,7 +88,8 @@ def fit_language_model(
                         np.add.at(total, buckets, 1)
         for row, total in totals.items():
             seen = np.flatnonzero(total[1:]) + 1
-            yield pa.record_batch({"row": np.full(len(seen), row), "bucket": seen, "n": total[seen]})
+            columns = {"row": np.full(len(seen), row), "bucket": seen, "n": total[seen]}
+            yield pa.record_batch(columns)
 
     cells = (
         labelled.mapInArrow(count_ngrams, "row long, bucket long, n long")

@@ -29,7 +29,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Nodes keep ``degree`` neighbours. Descent ends once a pass renews under ``settled`` of them."""
+    """Nodes keep ``degree`` neighbours. A pass that renews under ``settled`` is the last."""
 
     degree: int = 32
     settled: float = 0.15
@@ -197,8 +197,8 @@ def _nearest(owner: np.ndarray, other: np.ndarray, distance: np.ndarray, count:
     pairs = owner * (other.max() + 1) + other
     order = np.argsort(pairs)
     firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-    least = np.repeat(np.minimum.reduceat(distance[order], firsts), np.diff(firsts, append=len(order)))
-    order = order[distance[order] == least]
+    least = np.minimum.reduceat(distance[order], firsts)
+    order = order[distance[order] == np.repeat(least, np.diff(firsts, append=len(order)))]
     order = order[np.diff(pairs[order], prepend=-1) > 0]
     closeness = np.unique(distance[order], return_inverse=True)[1]
     order = order[np.argsort(owner[order] * len(order) + closeness, kind="stable")]

@@ -61,11 +61,11 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens."""
-    pieces = packing.pack_documents(
-        read_input(spark, sf_dir), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_LENGTH
+    documents, tokenizer = read_input(spark, sf_dir), tokenizer_path(PACKING_TOKENIZER)
+    pieces = packing.pack_documents(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def similarity_join(documents: DataFrame, settings: JoinSettings = JoinSettings(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """Keep, with all its columns, one row with the least id of each class."""
     key = unused_name(documents, "_key")
     sketches, classes = _sketches_and_classes(documents, settings)
@@ -74,13 +76,14 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
 def _sketches_and_classes(
     documents: DataFrame, settings: JoinSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``key`` and ``digest``; and each linked digest's ``keeper`` and ``n_links``."""
+    """Documents as ``key`` and ``digest``; linked digests with ``keeper`` and ``n_links``."""
     texts = documents.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
     sketches = stored(_sketch(texts, settings), "sketches")
+    first = F.min(F.struct("key", "size", "subtrees")).alias("first")
     nodes = stored_summary(
         sketches.where("size > 0")
         .groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("key", "size", "subtrees")).alias("first"))
+        .agg(F.count("*").alias("copies"), first)
         .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"),
         "shingle-sets",
     )

@@ -1,6 +1,10 @@
 """Plain DuckDB SQL for the results that SQL can state. It suits small tables only."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_EACH_WORD = f"""
+    SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM (SELECT doc_id, {_WORDS} AS words FROM documents)
+"""
 
 TEXT_MEASURES_SQL = rf"""
 WITH texts AS (
@@ -9,11 +13,10 @@ WITH texts AS (
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-        unnest(list_transform(range(1, len(words) - 1), lambda i: words[i:i + 2])) AS three
-    FROM texts
+    SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+    FROM ({_EACH_WORD}) WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
-    SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+    SELECT * FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM repeats, range(3) steps(step) GROUP BY ALL
 )
@@ -26,9 +29,10 @@ FROM texts LEFT JOIN covered USING (doc_id)
 
 JACCARD_CLASSES_SQL = f"""
 WITH RECURSIVE shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
-        lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
-    FROM (SELECT doc_id, {_WORDS} AS words FROM documents) WHERE len(words) > 0
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w,
+        lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+    FROM ({_EACH_WORD}) WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 4, 1)
 ), sized AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS MATERIALIZED (

@@ -33,7 +33,7 @@ def test_seats_equal_handing_them_out_one_by_one(spark):
         ([1.0, *dice.choices([0.0, 1.0, 3.0, 7.5, 200.0], k=dice.randrange(8))], dice.randrange(60))
         for _ in range(200)
     ]
-    claims = [(h, i, v, size) for h, (votes, size) in enumerate(houses) for i, v in enumerate(votes)]
+    claims = [(h, i, v, n) for h, (votes, n) in enumerate(houses) for i, v in enumerate(votes)]
     seats = apportion(frame(spark, "house int, rank int, votes double, house_size long", claims))
     assert [n for *_, n in tuples(seats)] == [n for house in houses for n in plain_seats(*house)]
 
@@ -45,7 +45,8 @@ def test_every_shard_gets_the_mix_in_whole_blocks(spark):
 
 
 def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
-    rows = [*odd_rows(), (1, None, None, "Z"), *((i, prose(i, 40), None, "é") for i in range(2, 99))]
+    rows = [(i, prose(i, 40), None, "é") for i in range(2, 99)]
+    rows += [*odd_rows(), (1, None, None, "Z")]
     documents = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     options = MixSettings(volume=0.1, max_epochs=2, block_words=8, buckets=4)
     columns = ("source", "doc_id", "size", "source_size", "taken", "target")
@@ -69,7 +70,8 @@ def test_the_mix_repeats_whole_documents_and_leaves_out_unnamed_sources(spark):
     assert mix.dtypes == documents.dtypes
     draws = Counter(tuples(mix, "doc_id", "text", "lang", "source"))
     assert set(draws) <= set(rows)
-    assert Counter((row[3], times) for row, times in draws.items()) == {("small", 2): 2, (None, 1): 9}
+    by_source = Counter((row[3], times) for row, times in draws.items())
+    assert by_source == {("small", 2): 2, (None, 1): 9}
 
 
 def test_the_sample_sources_come_within_a_block_of_their_targets(spark, tables):
