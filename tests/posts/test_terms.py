@@ -119,6 +119,13 @@ def test_topics_recover_planted_themes(spark, stopwords):
         assert set(lead.leading_terms.split(", ")) <= set(themes[lead.Index])
 
 
+def test_no_blog_is_lost_in_a_large_vocabulary(spark, stopwords):
+    wordy = " ".join(f"a{i}" for i in range(51_000))
+    texts = frame(spark, TEXTS, [(1, 1, wordy), (2, 1, wordy), (3, 2, "zebra"), (4, 2, "zebra")])
+    mixes = to_pandas(blog_topics(texts, stopwords, topics=2, max_features=1000, passes=2))
+    assert mixes.groupby("blog_id").posts.sum().to_dict() == {1: 2, 2: 2}
+
+
 def test_every_sample_blog_gets_a_whole_mix_of_distinct_themes(spark, tables):
     mixes = to_pandas(posts.post_topics(spark, tables))
     assert set(mixes.blog_id) == set(to_pandas(posts.term_frequencies(spark, tables)).blog_id)
