@@ -1,8 +1,9 @@
 """Bootstrap confidence bands around each group's least-squares line.
 
-A line needs only weighted sums of the points, and a resample is only another set of weights. An
-ordinary group draws all its resamples in one task. A hot group is drawn block by block with
-Poisson weights (Hanley and MacGibbon, 2006), and Spark adds up the blocks' sums.
+A line needs only weighted sums of the points, and a resample is only another set of weights. Every
+resample draws as many rows as its group has, with replacement. A group is cut into blocks by its
+own size and values; the draws are first shared out among the blocks, and then made inside each. So
+a band depends on nothing but the seed and the group's own rows, and no task needs a whole group.
 """
 
 from __future__ import annotations
@@ -12,11 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.operators.iterative import map_whole_groups, result_schema
-from paceline.operators.skew import HotKeys, find_hot_keys
 from paceline.scratch import materialize
 
 # What is kept of a sample: its weighted sums, and the ends of its x range. In a table of samples,
@@ -25,9 +25,6 @@ _SUMS = ("weight", "x_sum", "y_sum", "xx_sum", "xy_sum")
 _SAMPLE = (*_SUMS, "x_low", "x_high")
 _BAND = ("x", "fit", "lo", "hi")
 
-_WEIGHTS_AT_ONCE = 2_000_000
-_POINTS_PER_BLOCK = 2_000
-
 
 def line_band(
     rows: DataFrame,
@@ -39,22 +36,24 @@ def line_band(
     confidence: float = 0.95,
     grid_points: int = 100,
     seed: int = 0,
+    block_rows: int = 2000,
 ) -> DataFrame:
     """Give ``i``, ``x``, the line ``fit`` and its band ``lo`` to ``hi`` across each group's range.
 
-    Groups and resamples with fewer than two distinct ``x`` are skipped. Random draws depend only
-    on ``seed`` and the group's key and values, so a rerun gives the same band.
+    Groups and resamples with fewer than two distinct ``x`` are skipped. A group of one block is
+    finished where it is drawn; for the others, Spark adds up the blocks' sums.
     """
     bootstrap = _Bootstrap(key, replicates, confidence, grid_points)
     group_seed = F.xxhash64(key, F.lit(seed)).alias("seed")
     points = rows.select(key, group_seed, F.col(x).alias("x"), F.col(y).alias("y"))
     schema = result_schema(points, [key], ", ".join(f"{name} array<double>" for name in _BAND))
-    hot = find_hot_keys(points, [key])
-    bands = map_whole_groups(
-        points.where(~hot.matches), [key], ["x", "y"], bootstrap.bands_of_points, schema
-    )
-    if hot:
-        samples = _samples_of_hot_groups(points.where(hot.matches), hot, bootstrap)
+    sizes = points.groupBy(key).agg(F.count("*").alias("size"), F.min("x").alias("origin"))
+    large = materialize(sizes.where(F.col("size") > block_rows))
+    has_large = not large.isEmpty()
+    small = points.join(large, key, "left_anti") if has_large else points
+    bands = map_whole_groups(small, [key], ["x", "y"], bootstrap.bands_of_points, schema)
+    if has_large:
+        samples = _samples_by_block(points.join(large, key), bootstrap, block_rows)
         bands = bands.unionByName(
             map_whole_groups(samples, [key], ["sample"], bootstrap.bands_of_samples, schema)
         )
@@ -63,19 +62,20 @@ def line_band(
     )
 
 
-def _samples_of_hot_groups(points: DataFrame, hot: HotKeys, bootstrap: _Bootstrap) -> DataFrame:
+def _samples_by_block(points: DataFrame, bootstrap: _Bootstrap, block_rows: int) -> DataFrame:
     key = bootstrap.key
-    counted = materialize(points.groupBy(key, "seed", "x", "y").count())
-    per_hot_key = counted.groupBy(key).agg(
-        F.ceil(F.count("*") / _POINTS_PER_BLOCK).alias("blocks"), F.min("x").alias("origin")
-    )
-    block = F.pmod(F.xxhash64("x", "y"), "blocks")
-    blocks = counted.join(F.broadcast(per_hot_key), key).withColumn(
-        "seed", F.xxhash64("seed", block)
+    block = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("size") / block_rows))
+    counted = materialize(points.groupBy(points.columns).count().withColumn("block", block))
+    rows_before = F.sum("rows").over(Window.partitionBy(key).orderBy("block")) - F.col("rows")
+    firsts = (
+        counted.groupBy(key, "block")
+        .agg(F.sum("count").alias("rows"))
+        .select(key, "block", rows_before.alias("first"))
     )
+    blocks = counted.join(firsts, [key, "block"])
     columns = ", ".join(f"{name} double" for name in ("origin", *_SAMPLE))
-    schema = result_schema(points, hot.keys, f"sample long, {columns}")
-    partial = map_whole_groups(blocks, [key, "seed"], ["x", "y"], bootstrap.block_samples, schema)
+    schema = result_schema(points, [key], f"sample long, {columns}")
+    partial = map_whole_groups(blocks, [key, "block"], ["x", "y"], bootstrap.block_samples, schema)
     # Decimal sums come out the same in whatever order the blocks arrive.
     totals = (F.sum(F.col(name).cast("decimal(38,12)")).cast("double") for name in _SUMS)
     return partial.groupBy(key, "sample", "origin").agg(
@@ -97,15 +97,16 @@ class _Bootstrap:
     def bands_of_points(self, batch: pa.Table, sizes: np.ndarray) -> pa.Table:
         bands = []
         for seed, x, y in _each_group(batch, sizes, "seed", "x", "y"):
-            weights = self._draws_with_replacement(_generator(seed[0]), len(x))
-            samples = np.vstack([_summarise(part, x - x[0], y) for part in weights])
+            weights = self._weights(seed[0], np.ones(len(x), np.int64), first=0, size=len(x))
+            samples = _summarise(weights, x - x[0], y)
             bands.append(self._band(samples, x[0]))
         return self._band_table(batch, sizes, bands)
 
     def block_samples(self, batch: pa.Table, sizes: np.ndarray) -> pa.Table:
         samples = []
-        for seed, origin, x, y, n in _each_group(batch, sizes, "seed", "origin", "x", "y", "count"):
-            weights = np.vstack([n, _generator(seed[0]).poisson(n, (self.replicates, len(n)))])
+        columns = ("seed", "origin", "first", "size", "x", "y", "count")
+        for seed, origin, first, size, x, y, counts in _each_group(batch, sizes, *columns):
+            weights = self._weights(seed[0], counts, int(first[0]), int(size[0]))
             samples.append(_summarise(weights, x - origin, y))
         firsts = batch.take(np.repeat(np.cumsum(sizes) - sizes, self.replicates + 1))
         number = np.tile(np.arange(self.replicates + 1), len(sizes))
@@ -117,13 +118,30 @@ class _Bootstrap:
         bands = [self._band(np.column_stack(sample), origin[0]) for origin, *sample in groups]
         return self._band_table(batch, sizes, bands)
 
-    def _draws_with_replacement(self, random: np.random.Generator, n: int) -> Iterator[np.ndarray]:
-        yield np.ones((1, n))
-        at_once = max(1, _WEIGHTS_AT_ONCE // n)
-        for done in range(0, self.replicates, at_once):
-            count = min(at_once, self.replicates - done)
-            picks = random.integers(n, size=(count, n)) + n * np.arange(count)[:, None]
-            yield np.bincount(picks.ravel(), minlength=count * n).reshape(count, n)
+    def _weights(self, seed: np.int64, counts: np.ndarray, first: int, size: int) -> np.ndarray:
+        """The ``counts`` of a block's points, and how often each resample draws them.
+
+        The block holds the rows from ``first`` on of a group of ``size`` rows.
+        """
+        rows = int(counts.sum())
+        draws = self._draws_below(seed, first + rows, size) - self._draws_below(seed, first, size)
+        return np.vstack([counts, _generator(seed, first).multinomial(draws, counts / rows)])
+
+    def _draws_below(self, seed: np.int64, row: int, size: int) -> np.ndarray:
+        """How many draws of each resample fall on the rows before ``row``.
+
+        The draws are halved down a fixed tree over the rows, so all blocks get the same answer.
+        """
+        low, high = 0, size
+        below, inside = np.zeros(self.replicates, np.int64), np.full(self.replicates, size)
+        while low < row < high:
+            middle = (low + high) // 2
+            left = _generator(seed, low, high).binomial(inside, (middle - low) / (high - low))
+            if row <= middle:
+                high, inside = middle, left
+            else:
+                low, below, inside = middle, below + left, inside - left
+        return below + inside * (row == high)
 
     def _band(self, samples: np.ndarray, origin: float) -> np.ndarray:
         """The rows ``x``, ``fit``, ``lo`` and ``hi``; without columns if there is no line."""
@@ -150,8 +168,8 @@ def _each_group(batch: pa.Table, sizes: np.ndarray, *names: str) -> Iterator[tup
     return zip(*(np.split(batch[name].to_numpy(), cuts) for name in names))
 
 
-def _generator(seed: np.int64) -> np.random.Generator:
-    return np.random.default_rng(int(seed) % 2**64)
+def _generator(seed: np.int64, *place: int) -> np.random.Generator:
+    return np.random.default_rng([int(seed) % 2**64, len(place), *place])
 
 
 def _summarise(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:

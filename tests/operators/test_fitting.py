@@ -8,6 +8,7 @@ from paceline.operators.huber import fit_huber_line
 from paceline.operators.kmeans import with_clusters
 from paceline.operators.logistic import fit_logistic
 from paceline.operators.polynomial import with_polynomials
+from paceline.operators.skew import MAX_GROUP_ROWS
 from paceline.operators.two_means import two_means
 from tests import brute_force
 from tests.support import assert_same_rows, frame, settings, to_pandas, tuples
@@ -93,15 +94,17 @@ def test_two_means_with_groups_that_span_arrow_batches(spark):
         assert found == pytest.approx(brute_force.two_means(samples[key]))
 
 
-@pytest.mark.usefixtures("either_plan")
-def test_bands_match_a_plain_bootstrap_and_repeat(spark):
+@pytest.mark.parametrize("block_rows", [2000, 7])
+def test_bands_match_a_plain_bootstrap_whatever_the_plan(spark, block_rows):
     random = np.random.default_rng(5)
     x = random.uniform(0, 12, 80).round()
     y = 150 + 12 * x + random.normal(0, 30, 80).round(-1)
     data = points(spark, ride=(x, y), pair=([1, 3], [10, 30]), upright=([2] * 9, range(9)))
-    bands = line_band(data, "key", "x", "y")
-    assert_same_rows(bands, line_band(data.repartition(3), "key", "x", "y"))
-    by_key = dict(list(to_pandas(bands).sort_values("i").groupby("key")))
+    bands = line_band(data, "key", "x", "y", block_rows=block_rows).toArrow()
+    with settings(spark, {MAX_GROUP_ROWS: 7, "spark.sql.shuffle.partitions": 3}):
+        split = line_band(data.repartition(3), "key", "x", "y", block_rows=block_rows)
+        assert_same_rows(bands, split)
+    by_key = dict(list(bands.to_pandas().sort_values("i").groupby("key")))
     assert set(by_key) == {"ride", "pair"}
     np.testing.assert_allclose(
         by_key["pair"][["fit", "lo", "hi"]].T, [np.linspace(10, 30, 100)] * 3
