@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+RATE_LIMITED = "rate_limited"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -16,24 +18,33 @@ def good_responses(responses: DataFrame, body_type: str) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Keep all other responses, each with the ``reason``."""
+    return with_reason(responses).where(F.isnotnull("reason"))
+
+
+def with_reason(responses: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a response is of no use; null for a good one."""
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), "timeout")
-        .when(status == 429, "rate_limited")
+        .when(status == 429, RATE_LIMITED)
         .when(status != 200, "http_error")
         .when(F.isnull("complete"), "malformed")
     )
     judged = _parse(responses, "struct<id: string>").withColumn("reason", reason)
-    return judged.where(F.isnotnull("reason")).drop("body", "complete")
+    return judged.drop("body", "complete")
 
 
 def _parse(responses: DataFrame, body_type: str) -> DataFrame:
-    """Add ``body`` and ``complete``, which is true for well-formed JSON and otherwise null.
+    """Add ``body`` and ``complete``, which is true for exactly one JSON value and otherwise null.
 
     ``from_json`` alone returns what it could read of a cut-off payload and ignores text after the
-    value. Inside an envelope, it reaches the closing field only if the payload is one whole value.
-    Unpacking by a generator keeps later filters from parsing the payload a second time.
+    value. Inside an envelope, it reaches the closing field only if the payload is whole. Text after
+    the value can fit that envelope or a one-element array, but never both. Unpacking by a generator
+    keeps later filters from parsing the payload again.
     """
-    envelope = F.concat(F.lit('{"body":'), F.col("payload"), F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body {body_type}, complete boolean", _STRICT_JSON)
+    payload = F.col("payload")
+    is_one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    envelope = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
+    schema = f"body {body_type}, complete boolean"
+    parsed = F.from_json(F.when(is_one_value, envelope), schema, _STRICT_JSON)
     return responses.select("*", F.inline_outer(F.array(parsed)))

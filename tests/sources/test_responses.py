@@ -17,6 +17,9 @@ def test_each_response_is_either_good_or_rejected_with_a_reason(spark):
         ("\n[1, 2]\n", 200, None),
         ('{"id": 1, "more": {"x"', 200, "malformed"),
         ('{"id": 1} and then', 200, "malformed"),
+        ('{"id": 1},"x":2', 200, "malformed"),
+        ('{"id": 1}],"x":[2', 200, "malformed"),
+        ('{"id": 1},"complete":true} and then', 200, "malformed"),
         ("{'id': 1}", 200, "malformed"),
         ("", 200, "malformed"),
         (None, 200, "malformed"),
