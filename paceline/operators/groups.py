@@ -218,11 +218,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, index: str)
 def _rank_hot_rows(rows: DataFrame, hot: HotKeys, order: Order) -> DataFrame:
     """Number hot groups through a range sort.
 
-    The sorted rows are stored, so that the range sizes describe exactly the rows to which they are
-    applied, even if an executor is lost in between.
+    The sort reads its input twice, so the hot rows are stored first. The sorted rows are stored
+    too, so that the range sizes describe exactly the rows to which they are applied, even if an
+    executor is lost in between.
     """
     place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    ranges = materialize(spread_by_range(rows, hot, order).withColumns(place))
+    ranges = materialize(spread_by_range(materialize(rows), hot, order).withColumns(place))
     up_to_here = Window.partitionBy(*hot.keys).orderBy("_range")
     shift = F.sum("size").over(up_to_here) - F.col("size") - F.col("first_row")
     shifts = (

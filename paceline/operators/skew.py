@@ -23,6 +23,7 @@ _SLICES_PER_GROUP = 8
 _MIN_SLICE_ROWS = 10_000
 
 _SAMPLED_ROWS_PER_GROUP = 100
+_MAX_PUSHED_VALUES = 100
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
 MAX_SLICES = 100_000
@@ -43,17 +44,22 @@ class HotKeys:
     """The size of the slices into which to cut them."""
     tasks: int
     """The number of tasks over which to spread the hot rows."""
+    leading_values: tuple[str | int, ...] = ()
+    """The hot values of the first key column, if they are all plain strings or integers."""
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     @property
     def matches(self) -> Column:
-        """True for the rows of a hot group."""
+        """True for the rows of a hot group. Parquet can skip data by the first key's values."""
         if not self:
             return F.lit(False)
         columns = ", ".join(f"`{key}`" for key in self.keys)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        by_hash = F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        if not self.leading_values:
+            return by_hash
+        return F.col(f"`{self.keys[0]}`").isin(*self.leading_values) & by_hash
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -68,14 +74,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / smallest)
     largest_groups = (
         rows.sample(fraction, seed=0)
-        .select(F.xxhash64(*keys).alias("key"))
-        .rollup("key")
+        .select(F.xxhash64(*keys).alias("key"), F.col(keys[0]).alias("leading"))
+        .groupingSets([["key", "leading"], []], "key", "leading")
         .count()
         .where(F.col("count") > smallest * fraction)
         .orderBy(F.desc("count"))
         .limit(MAX_SLICES + 1)
     )
-    sizes = {key: round(count / fraction) for key, count in largest_groups.collect()}
+    groups = largest_groups.collect()
+    sizes = {key: round(count / fraction) for key, _, count in groups}
     total = sizes.pop(None, 0)
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     fair_share = total // (_GROUPS_PER_PARTITION * partitions)
@@ -83,7 +90,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     hot = {key: size for key, size in sizes.items() if size > limit}
     slice_rows = max(limit // _SLICES_PER_GROUP, min(limit, _MIN_SLICE_ROWS), total // MAX_SLICES)
     tasks = math.ceil(sum(hot.values()) / max(limit, fair_share))
-    return HotKeys(tuple(keys), tuple(sorted(hot)), slice_rows, tasks)
+    leading = [value for key, value, _ in groups if key in hot]
+    plain = len(leading) <= _MAX_PUSHED_VALUES and all(type(v) in (str, int) for v in leading)
+    values = tuple(sorted(set(leading))) if plain else ()
+    return HotKeys(tuple(keys), tuple(sorted(hot)), slice_rows, tasks, values)
 
 
 def spread_by_range(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
