@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from paceline.operators.iterative import GroupData, solve_groups
 
+log = logging.getLogger(__name__)
+
 _MAX_ITERATIONS = 500
 _SETTLED = 1e-13
 
@@ -47,6 +50,8 @@ def _fit(data: GroupData, delta: float) -> list[np.ndarray]:
         stuck = ~better & (caution[active] == 1)
         caution[active] = np.clip(caution[active] * np.where(better, 0.2, 8.0), 1e-10, 1.0)
         active = active[~stuck & ~(np.abs(gain) <= _SETTLED * sums[active, 0])]
+    if active.size:
+        log.warning("%d lines had not settled after %d iterations", active.size, _MAX_ITERATIONS)
     pivot, level, slope = lines.T
     fitted = (slope, level - slope * pivot, sums[:, 0])
     return [n, *(np.where(determined, column, np.nan) for column in fitted)]

@@ -7,12 +7,15 @@ result is refined over all rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _GRID_CELLS = 4096
 _STARTS = 100
 _MAX_PASSES = 100
@@ -30,6 +33,8 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int =
         means = _move_centres(rows, features, centres, k)
         if means.shape == centres.shape and np.allclose(means, centres, rtol=1e-6, atol=0):
             break
+    else:
+        log.warning("The clusters had not settled after %d passes", _MAX_PASSES)
     centre = F.array(*(F.array(*map(F.lit, mean)) for mean in means.tolist()))[F.col("cluster")]
     return rows.withColumn("cluster", _nearest(features, centres)).withColumn("centre", centre)
 
