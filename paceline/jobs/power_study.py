@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,21 @@ def run(spark: SparkSession, effort_folder: str, output: str) -> DataFrame:
     """
     cleaned = power.study_efforts(read_saved_efforts(spark, effort_folder))
     study = save(cleaned.select(*_STUDY_COLUMNS), f"{output}/efforts")
-    typical, best, *_ = run_together(
+    typical, best, _ = run_together(
         spark,
         lambda: _fit_typical_power(study, output),
         lambda: _fit_best_power(study, output),
-        lambda: save(power.power_boxes(study), f"{output}/boxes"),
-        lambda: save(power.power_boxes(study, power.PROFILE), f"{output}/boxes_by_category"),
-        lambda: save(power.power_outliers(study), f"{output}/outliers"),
+        lambda: _describe_power(study, output),
     )
     return typical.unionByName(best)
 
 
+def _describe_power(study: DataFrame, output: str) -> None:
+    tables = power.power_distribution(study)
+    writes = (partial(save, rows, f"{output}/{name}") for name, rows in tables.items())
+    run_together(study.sparkSession, *writes)
+
+
 def _fit_typical_power(study: DataFrame, output: str) -> DataFrame:
     models = save(curves.polynomial_models(study), f"{output}/models/polynomial")
     return save(curves.polynomial_curves(models), f"{output}/curves/polynomial")
@@ -40,13 +46,22 @@ def _fit_typical_power(study: DataFrame, output: str) -> DataFrame:
 
 def _fit_best_power(study: DataFrame, output: str) -> DataFrame:
     best = power.best_points(study)
-    bounds, logistic_models, log_curves, _ = run_together(
+    bounds, logistic_models, log_curves = run_together(
         study.sparkSession,
         lambda: save(power.value_bounds(study), f"{output}/bounds"),
         lambda: save(curves.logistic_models(best), f"{output}/models/logistic"),
-        lambda: save(curves.log_curves(best), f"{output}/curves/log"),
-        lambda: save(curves.log_models(best), f"{output}/models/log"),
+        lambda: _fit_logarithms(best, output),
     )
     points = curves.logistic_curves(logistic_models, bounds).withColumn("model", F.lit("logistic"))
     logistic_curves = save(points.select(*log_curves.columns), f"{output}/curves/logistic")
     return log_curves.unionByName(logistic_curves)
+
+
+def _fit_logarithms(best: DataFrame, output: str) -> DataFrame:
+    models, points = curves.log_models_and_curves(best)
+    saved_points, _ = run_together(
+        best.sparkSession,
+        lambda: save(points, f"{output}/curves/log"),
+        lambda: save(models, f"{output}/models/log"),
+    )
+    return saved_points

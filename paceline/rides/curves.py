@@ -115,27 +115,18 @@ def degree_choice(study: DataFrame, degrees: Sequence[int] = DEGREES, folds: int
 
 def log_models(best: DataFrame) -> DataFrame:
     """Fit ``a + b * ln(grade - x_min + 1)``; null for a profile with a single point."""
-    return (
-        _log_fitted(grouped(best, PROFILE))
-        .groupBy(*PROFILE)
-        .agg(
-            F.count("*").alias("n"),
-            F.min("avg_grade").alias("x_min"),
-            F.max(F.get("coefficients_1", 0)).alias("a"),
-            F.max(F.get("coefficients_1", 1)).alias("b"),
-            F.sqrt(F.avg(F.col("residual_1") ** 2)).alias("rmse"),
-        )
-    )
+    return _log_coefficients(_log_fitted(grouped(best, PROFILE)))
 
 
 def log_curves(best: DataFrame) -> DataFrame:
     """Evaluate each logarithmic fit at the grades that were ridden, as model ``log``."""
-    return (
-        _log_fitted(ordered(best, PROFILE, ["avg_grade"], index="i"))
-        .withColumns({"x": F.col("avg_grade"), "y": F.col("avg_power") - F.col("residual_1")})
-        .where(F.isnotnull("y"))
-        .select(*PROFILE, F.lit("log").alias("model"), F.col("i").cast("int"), shown_x(), "y")
-    )
+    return _log_values(_log_fitted(ordered(best, PROFILE, ["avg_grade"], index="i")))
+
+
+def log_models_and_curves(best: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`log_models` and :func:`log_curves` from a single fit."""
+    fitted = materialize(_log_fitted(ordered(best, PROFILE, ["avg_grade"], index="i")))
+    return _log_coefficients(fitted), _log_values(fitted)
 
 
 def logistic_models(best: DataFrame) -> DataFrame:
@@ -202,6 +193,24 @@ def _log_fitted(profiles: Groups) -> DataFrame:
     return with_polynomials(points, "log_grade", "avg_power", F.lit(1.0), 1).to_frame()
 
 
+def _log_coefficients(fitted: DataFrame) -> DataFrame:
+    return fitted.groupBy(*PROFILE).agg(
+        F.count("*").alias("n"),
+        F.min("avg_grade").alias("x_min"),
+        F.max(F.get("coefficients_1", 0)).alias("a"),
+        F.max(F.get("coefficients_1", 1)).alias("b"),
+        F.sqrt(F.avg(F.col("residual_1") ** 2)).alias("rmse"),
+    )
+
+
+def _log_values(fitted: DataFrame) -> DataFrame:
+    return (
+        fitted.withColumns({"x": F.col("avg_grade"), "y": F.col("avg_power") - F.col("residual_1")})
+        .where(F.isnotnull("y"))
+        .select(*PROFILE, F.lit("log").alias("model"), F.col("i").cast("int"), shown_x(), "y")
+    )
+
+
 def _grade_cells(study: DataFrame, by: Sequence[str]) -> DataFrame:
     """Collapse efforts of equal grade. A least-squares fit to the weighted means is the same."""
     return materialize(

@@ -29,6 +29,8 @@ PROFILE = ("athlete_id", "category")
 
 ALL_CATEGORIES = "all"
 
+_SCOPED_BOX = ("athlete_id", "scope", "grade")
+_SCOPED_EFFORT = ("effort_id", "scope", "athlete_id", "grade", "avg_power")
 _PERCENTILES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 
 
@@ -86,10 +88,18 @@ def power_boxes(study: DataFrame, by: Sequence[str] = ("athlete_id",)) -> DataFr
 
 def power_outliers(study: DataFrame) -> DataFrame:
     """List efforts beyond the whiskers of their athlete's boxes, overall or in their category."""
-    scope = F.explode(F.array(F.lit(ALL_CATEGORIES), "category")).alias("scope")
-    scoped = study.select("effort_id", scope, "athlete_id", "grade", "avg_power")
-    fenced = with_fences(scoped, ["athlete_id", "scope", "grade"], "avg_power")
-    return fenced.where(F.isnotnull("side")).select(*scoped.columns, "side").distinct()
+    return _outliers(_scoped_fences(study))
+
+
+def power_distribution(study: DataFrame) -> dict[str, DataFrame]:
+    """``boxes``, ``boxes_by_category`` and ``outliers``, from fences that are computed once."""
+    fenced = materialize(_scoped_fences(study))
+    boxes, overall = box_stats(fenced, _SCOPED_BOX, "avg_power"), F.col("scope") == ALL_CATEGORIES
+    return {
+        "boxes": boxes.where(overall).drop("scope"),
+        "boxes_by_category": boxes.where(~overall).withColumnRenamed("scope", "category"),
+        "outliers": _outliers(fenced),
+    }
 
 
 def best_points(study: DataFrame) -> DataFrame:
@@ -146,3 +156,14 @@ def rider_clusters(study: DataFrame, types: int = 4) -> DataFrame:
     riders = with_clusters(materialize(athletes.dropna()), ["gentle_watts", "steep_watts"], types)
     centre = {"centre_gentle": F.col("centre")[0], "centre_steep": F.col("centre")[1]}
     return riders.withColumns(centre).drop("centre")
+
+
+def _scoped_fences(study: DataFrame) -> DataFrame:
+    """Each effort twice, with the fences of its category and with those of all categories."""
+    scope = F.explode(F.array(F.lit(ALL_CATEGORIES), "category"))
+    scoped = study.withColumn("scope", scope).select(*_SCOPED_EFFORT)
+    return with_fences(scoped, _SCOPED_BOX, "avg_power")
+
+
+def _outliers(fenced: DataFrame) -> DataFrame:
+    return fenced.where(F.isnotnull("side")).select(*_SCOPED_EFFORT, "side").distinct()
