@@ -12,12 +12,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, as Spark would resolve it."""
     file_system, location = _locate(spark, path)
@@ -25,18 +19,27 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def entry_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
-    """The sorted names that match ``glob`` directly inside ``folder``; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    paths = hadoop.FileUtil.stat2Paths(file_system.listStatus(location, hadoop.GlobFilter(glob)))
-    return sorted(path.rpartition("/")[2] for path in _as_strings(spark, paths))
+    """The sorted names that match ``glob`` directly inside ``folder``; none if it is missing.
+
+    This is for folders of markers or days. Use :func:`listed_paths` where there is a file per row.
+    """
+    joined = _as_sequence(spark, _matching_paths(spark, folder, glob)).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
 
+def listed_paths(spark: SparkSession, folder: str, glob: str) -> DataFrame | None:
+    """The ``path`` of each entry that matches ``glob`` directly inside ``folder``, if any does."""
+    paths = _matching_paths(spark, folder, glob)
+    if not len(paths):
+        return None
+    jvm = spark._jvm
+    listed = jvm.scala.jdk.javaapi.CollectionConverters.asJava(_as_sequence(spark, paths))
+    return _as_frame(spark, jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(listed.toArray()))
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs in a scan's own listing, including those of the empty files that it skips."""
-    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URIs in a scan's own listing as ``path``, including the empty files that it skips."""
+    return _as_frame(scan.sparkSession, scan._jdf.inputFiles())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -50,7 +53,20 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
-    """Fetch a JVM array in one call. Element by element, a large listing would take minutes."""
-    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array).mkString("\0")
-    return joined.split("\0") if joined else []
+def _matching_paths(spark: SparkSession, folder: str, glob: str) -> JavaObject:
+    file_system, location = _locate(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if not file_system.exists(location):
+        return spark.sparkContext._gateway.new_array(hadoop.Path, 0)
+    return hadoop.FileUtil.stat2Paths(file_system.listStatus(location, hadoop.GlobFilter(glob)))
+
+
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)
+
+
+def _as_frame(spark: SparkSession, strings: JavaObject) -> DataFrame:
+    """Hand a listing to Spark inside the JVM that made it, so that it never enters Python."""
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = spark._jsparkSession.createDataset(_as_sequence(spark, strings), encoder)
+    return DataFrame(listing.toDF(), spark).toDF("path")

@@ -8,7 +8,7 @@ ever overwritten or deleted, so frames that were read earlier stay valid.
 Removed keys lie in a subfolder of their own, so Spark knows their size. While they are few, it
 broadcasts them, and reading the table takes no shuffle.
 
-A table has one writer at a time.
+A table has one writer at a time. Of two that try to make the same version, the second fails.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,9 @@ from paceline.sources import folders
 DATA_PATH_PART = "/data/_version="
 """What follows the table's path in the path of each of its data files."""
 
+DEFAULT_BUCKETS = 16
+"""Enough for tens of gigabytes. Choose about one bucket per gigabyte that a table will reach."""
+
 _WHOLE, _PARTIAL = "whole", "partial"
 _INSERT, _UPSERT, _DELETE = "insert", "upsert", "delete"
 
@@ -56,7 +59,9 @@ class KeyedTable:
 
     Every change takes an optional ``label``. A change whose label is already committed is skipped,
     which makes a retried batch or delivery harmless. With ``cluster_by``, each file holds its own
-    range of those columns, and a filter on the first of them skips the other files.
+    range of those columns, and a filter on the first of them skips the other files. With
+    ``bucket_by``, rows are hashed by those key columns into ``buckets`` folders, and a lookup by
+    them reads only its own buckets.
     """
 
     spark: SparkSession
@@ -65,6 +70,8 @@ class KeyedTable:
     keys: Sequence[str]
     cluster_by: Sequence[str] = ()
     compact_after: int = 50
+    bucket_by: Sequence[str] = ()
+    buckets: int = DEFAULT_BUCKETS
 
     def read(self, version: int | None = None, among: KeySet | None = None) -> DataFrame:
         """The current rows, or those right after commit ``version``. A new table is empty.
@@ -72,10 +79,11 @@ class KeyedTable:
         ``among`` drops the rows with other keys straight after the scan.
         """
         commits = self._live_commits(version)
-        rows = self._scan(commits, _INSERT)
+        buckets = self._buckets_of(among) if among and commits else None
+        rows = self._scan(commits, _INSERT, buckets)
         rows = among.pick(rows) if among else rows
         if len(commits) > 1:
-            later = self._scan(commits[1:], _DELETE)
+            later = self._scan(commits[1:], _DELETE, buckets)
             if among and set(among.keys.columns) <= set(self.keys):
                 later = among.pick(later)
             replaced = [F.col(f"later.{key}") == F.col(f"stored.{key}") for key in self.keys]
@@ -133,26 +141,62 @@ class KeyedTable:
             raise ValueError(f"a label has only letters, digits and ._=- but got {label!r}")
         if label and (earlier := self.find(label)):
             return earlier
-        if extent == _PARTIAL and len(self._live_commits()) > self.compact_after:
+        if extent == _PARTIAL and self._is_due_for_compaction():
             self.overwrite(self.read())
-        version = max((commit.version for commit in self.commits()), default=0) + 1
+        claimed = map(int, folders.entry_names(self.spark, f"{self.path}/claims", "[0-9]*"))
+        version = max([0, *claimed, *(commit.version for commit in self.commits())]) + 1
         attempt = f"a{uuid.uuid4().hex[:12]}"
         folder = self._folder(version, attempt)
-        if self.cluster_by:
-            change = change.repartitionByRange(*self.cluster_by)
-        in_order = change.sortWithinPartitions("_change", *(self.cluster_by or self.keys))
-        in_order.write.partitionBy("_change").parquet(folder)
+        self._write(change, folder)
         changes = "+".join(folders.entry_names(self.spark, folder, "_change=*"))
         commit = Commit(version, extent, attempt, changes.replace("_change=", ""), label or attempt)
+        folders.create_marker(self.spark, f"{self.path}/claims/{version}")
         folders.create_marker(self.spark, f"{self.path}/commits/{'.'.join(map(str, commit))}")
         return commit
 
+    def _write(self, change: DataFrame, folder: str) -> None:
+        subfolders = ["_change"]
+        if self.bucket_by:
+            subfolders.append(self._bucket_column)
+            change = change.withColumn(self._bucket_column, self._bucket())
+            change = change.hint("rebalance", self._bucket_column)
+        elif self.cluster_by:
+            change = change.repartitionByRange(*self.cluster_by)
+        in_order = change.sortWithinPartitions(*subfolders, *(self.cluster_by or self.keys))
+        in_order.write.partitionBy(*subfolders).parquet(folder)
+
+    def _is_due_for_compaction(self) -> bool:
+        """Compact once the history has doubled, so that all compactions together cost linear time.
+
+        A table that has only been appended to has nothing to merge.
+        """
+        live = self._live_commits()
+        has_removals = any(commit.changes not in (_INSERT, "") for commit in live)
+        return has_removals and len(live) > max(self.compact_after, live[0].version)
+
+    @property
+    def _bucket_column(self) -> str:
+        """The name holds the count, so that a reader with another count skips nothing wrongly."""
+        return f"_bucket_of_{self.buckets}"
+
+    def _bucket(self) -> Column:
+        schema = StructType.fromDDL(self.schema)
+        values = (F.col(name).cast(schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*values), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, among: KeySet) -> list[int] | None:
+        if not self.bucket_by or not set(self.bucket_by) <= set(among.keys.columns):
+            return None
+        return [bucket for (bucket,) in among.keys.select(self._bucket()).distinct().collect()]
+
     def _live_commits(self, version: int | None = None) -> list[Commit]:
         commits = [c for c in self.commits() if version is None or c.version <= version]
         start = max((i for i, c in enumerate(commits) if not c.is_partial), default=0)
         return commits[start:]
 
-    def _scan(self, commits: Sequence[Commit], kind: str) -> DataFrame:
+    def _scan(
+        self, commits: Sequence[Commit], kind: str, buckets: list[int] | None = None
+    ) -> DataFrame:
         """The inserts or the deletes of some commits; an upsert is both."""
         schema = StructType.fromDDL(f"{self.schema}, _version int")
         paths = [
@@ -165,7 +209,10 @@ class KeyedTable:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*columns).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(schema.names)
+        rows = reader.parquet(*paths)
+        if buckets is not None and self._bucket_column in rows.columns:
+            rows = rows.where(F.col(self._bucket_column).isin(buckets))
+        return rows.select(schema.names)
 
     def _as_change(self, rows: DataFrame, kind: str) -> DataFrame:
         columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema))
@@ -180,7 +227,8 @@ def is_keyed_table(spark: SparkSession, path: str) -> bool:
     return folders.exists(spark, f"{path}/commits")
 
 
-def owning_table(file: str) -> str | None:
-    """The path of the :class:`KeyedTable` to which a data file's URI belongs, if any."""
-    table, found, _ = file.rpartition(DATA_PATH_PART)
-    return unquote(table) if found else None
+def owning_tables(files: DataFrame) -> list[str]:
+    """The paths of the keyed tables that own any of the URIs in the column ``path``."""
+    inside = files.where(F.col("path").contains(DATA_PATH_PART))
+    tables = inside.select(F.substring_index("path", DATA_PATH_PART, 1)).distinct()
+    return sorted(unquote(table) for (table,) in tables.collect())

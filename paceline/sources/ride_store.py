@@ -12,7 +12,7 @@ from paceline.functions.numbers import id_in, nan_to_null
 from paceline.functions.text import strip
 from paceline.functions.times import is_calendar_date
 from paceline.sources import folders
-from paceline.sources.keyed_table import DATA_PATH_PART, KeyedTable, is_keyed_table, owning_table
+from paceline.sources.keyed_table import DATA_PATH_PART, KeyedTable, is_keyed_table, owning_tables
 from paceline.sources.tables import SCHEMAS
 from paceline.sources.text_files import read_text_files, write_text_files
 
@@ -42,7 +42,7 @@ def read_saved_efforts(spark: SparkSession, paths: str | Sequence[str]) -> DataF
         raise ValueError("name at least one saved effort table")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     files = reader.schema(SCHEMAS["saved_efforts"]).parquet(*filter(None, named))
-    stores = sorted({owning_table(file) for file in folders.input_files(files)} - {None})
+    stores = owning_tables(folders.input_files(files))
     if not stores:
         return files
     # A store's files also hold replaced and uncommitted rows, so stores are read as stores.

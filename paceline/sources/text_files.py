@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from paceline.sources import folders
 
 # Spark's readers pass over names that start with "_" or ".", and cannot open one with a colon.
-_AWKWARD_GLOB = "{_*,.*,*:*}"
+_AWKWARD_GLOB = "{{_*{0},.*{0},*:*{0},{0}}}"
 _AWKWARD_NAME = "^[_.]|:"
 
 
@@ -28,9 +30,9 @@ def read_text_files(
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
     name = _decoded(F.col("_metadata.file_name")).alias("file_name")
     files = scan.select(name, "content", "length")
-    if awkward := _awkward_names(spark, folder, suffix):
+    if (awkward := _awkward_names(spark, folder, suffix)) is not None:
         files = files.where(~F.col("file_name").rlike(_AWKWARD_NAME))
-        files = files.unionByName(_read_by_name(spark, folder, awkward))
+        files = files.unionByName(_read_by_name(awkward, folder))
     if keep_empty:
         files = files.join(_listed_names(scan), "file_name", "full").fillna(0)
     text = F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit(""))
@@ -60,35 +62,53 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _awkward_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The files that Spark's reader would miss without a word, or fail on."""
-    names = set(folders.entry_names(spark, folder, _AWKWARD_GLOB))
+def _awkward_names(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:
+    """The ``file_name`` of the entries that Spark's reader would miss or fail on, if it has any."""
+    listings = (
+        folders.listed_paths(spark, folder, _AWKWARD_GLOB.format(suffix)),
+        _names_hidden_by_locale(spark, folder, suffix),
+    )
+    found = [paths for paths in listings if paths is not None]
+    if not found:
+        return None
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    names = reduce(DataFrame.union, found).select(name)
+    return names.repartition(spark.sparkContext.defaultParallelism, "file_name").distinct()
+
+
+def _names_hidden_by_locale(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:
+    """Under a locale other than UTF-8, the JVM cannot see local files with non-ASCII names."""
     uri = folders.qualified(spark, folder)
-    if uri.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
-        # Under such a locale the JVM cannot see local files whose names are not ASCII.
-        names |= {name for name in os.listdir(_open_storage(uri)[1]) if not name.isascii()}
-    wanted = (name for name in names if name.endswith(suffix))
-    return sorted(name for name in wanted if not folders.is_folder(spark, f"{folder}/{name}"))
+    if not uri.startswith("file:") or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
+        return None
+    root = _open_storage(uri)[1]
+
+    def hidden(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with os.scandir(root) as entries:
+            names = (e.name for e in entries if e.name.endswith(suffix) and not e.name.isascii())
+            for some in batched(names, 10_000):
+                yield pa.record_batch({"path": list(some)})
+
+    return spark.range(1, numPartitions=1).mapInArrow(hidden, "path string")
 
 
-def _read_by_name(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    storage, root = _open_storage(folders.qualified(spark, folder))
+def _read_by_name(names: DataFrame, folder: str) -> DataFrame:
+    storage, root = _open_storage(folders.qualified(names.sparkSession, folder))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["file_name"].to_pylist():
-                with storage.open_input_stream(f"{root}/{name}", compression=None) as file:
-                    yield pa.record_batch({"file_name": [name], "content": [file.readall()]})
+                if storage.get_file_info(f"{root}/{name}").is_file:
+                    with storage.open_input_stream(f"{root}/{name}", compression=None) as file:
+                        yield pa.record_batch({"file_name": [name], "content": [file.readall()]})
 
-    wanted = spark.createDataFrame(pa.table({"file_name": names}))
-    files = wanted.mapInArrow(read, "file_name string, content binary")
+    files = names.mapInArrow(read, "file_name string, content binary")
     return files.withColumn("length", F.octet_length("content"))
 
 
 def _listed_names(scan: DataFrame) -> DataFrame:
-    uris = pa.table({"uri": pa.array(folders.input_files(scan), pa.string())})
-    name = _decoded(F.substring_index("uri", "/", -1))
-    return scan.sparkSession.createDataFrame(uris).select(name.alias("file_name"))
+    name = _decoded(F.substring_index("path", "/", -1))
+    return folders.input_files(scan).select(name.alias("file_name"))
 
 
 def _decoded(uri_part: Column) -> Column:

@@ -1,5 +1,8 @@
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from paceline.sources.keyed_table import KeyedTable
 from tests.support import frame, physical_plan, settings, stop_before_commit, tuples
@@ -71,3 +74,25 @@ def test_many_changes_are_compacted(table, rows):
     assert tuples(table.read()) == [("a", 4), *((f"k{i}", i) for i in range(5))]
     assert len(table.superseded_folders()) == 4
     assert table.find("batch-0")
+
+
+def test_appended_rows_are_never_rewritten(table, rows):
+    for i in range(5):
+        table.append(rows(("a", i)))
+    assert table.superseded_folders() == []
+
+
+def test_of_two_writers_at_once_the_slower_one_fails(table, rows):
+    write = KeyedTable._write
+
+    def write_and_be_overtaken(*arguments):
+        write(*arguments)
+        with mock.patch.object(KeyedTable, "_write", write):
+            table.upsert(rows(("a", 1)))
+
+    with (
+        mock.patch.object(KeyedTable, "_write", write_and_be_overtaken),
+        pytest.raises(Py4JJavaError, match="already exists"),
+    ):
+        table.upsert(rows(("a", 2)))
+    assert tuples(table.read()) == [("a", 1)]
