@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.jobs.outputs import run_together
 from paceline.operators.skew import KeySet
-from paceline.sources.keyed_table import Commit, KeyedTable
+from paceline.sources.keyed_table import DEFAULT_BUCKETS, Commit, KeyedTable
 from paceline.tracks.intervals import (
     DEFAULT_SETTINGS,
     REPORT_SCHEMA,
@@ -23,13 +23,22 @@ _TRUSTED_SCHEMA = "activity string, tot_s bigint, dist_m double, tot_m double"
 
 
 class TrackZones:
-    """The three zones under ``root``, each a table keyed by activity."""
+    """The three zones under ``root``, each a table keyed by activity.
+
+    The raw zone is hashed into ``buckets``, of which a delivery reads those of its activities.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, settings: IntervalSettings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: IntervalSettings = DEFAULT_SETTINGS,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.spark, self.settings = spark, settings
-        self.raw = KeyedTable(spark, f"{root}/raw", _RAW_SCHEMA, ["activity"])
+        self.raw = KeyedTable(
+            spark, f"{root}/raw", _RAW_SCHEMA, ["activity"], bucket_by=["activity"], buckets=buckets
+        )
         self.trusted = KeyedTable(spark, f"{root}/trusted", _TRUSTED_SCHEMA, ["activity"])
         self.refined = KeyedTable(spark, f"{root}/refined", REPORT_SCHEMA, ["activity"])
 
@@ -66,9 +75,10 @@ class TrackZones:
         )
 
     def _report_changes(self, commit: Commit) -> DataFrame:
-        before = self.raw.read(commit.version - 1)
+        delivered = _activities(self.raw.written_by(commit))
+        before = self.raw.lookup(delivered, commit.version - 1)
         known = _activities(before).withColumn("change", F.lit("rebuilt"))
-        changes = _activities(self.raw.written_by(commit)).join(known, "activity", "left")
+        changes = delivered.join(known, "activity", "left")
         report = self.refined.read().join(changes.fillna("new"), "activity", "left")
         return report.fillna("kept", ["change"])
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paceline.sources.keyed_table import Commit, KeyedTable
+from paceline.sources.keyed_table import DEFAULT_BUCKETS, Commit, KeyedTable
 
 # Without watermarks state only grows, so it must live on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
@@ -24,14 +24,24 @@ class Stream:
     """A streaming job that keeps its tables and its checkpoint under ``output``.
 
     With ``interval``, such as ``"1 minute"``, it runs until stopped. Without, it works off what
-    has arrived and ends. Started again on the same output, it resumes where it left off.
+    has arrived and ends. Started again on the same output, it resumes where it left off. Tables
+    that a batch looks rows up in are hashed into ``buckets``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, interval: str | None = None) -> None:
-        self.spark, self.output, self.interval = spark, output, interval
-
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        interval: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
+        self.spark, self.output, self.interval, self.buckets = spark, output, interval, buckets
+
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        path = f"{self.output}/{name}"
+        return KeyedTable(self.spark, path, schema, keys, bucket_by=bucket_by, buckets=self.buckets)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

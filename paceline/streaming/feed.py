@@ -1,9 +1,10 @@
 """Live results per activity from the stream of ``trackpoints``.
 
 A late point can land anywhere in its activity, so all points must be kept. That is too much for a
-state store; they go to Parquet, sorted by day. Time is cut into five-minute slots. A batch
-summarises again only the slots it touches, and then rolls up the summaries of their activities. So
-the cost of a batch does not grow with the length of a rolling log's history of points.
+state store; they are appended to a Parquet folder per day, and never rewritten. Repeated points
+change no result, so a replayed batch may append its points again. Time is cut into five-minute
+slots. A batch summarises again only the slots it touches, and then rolls up the summaries of their
+activities. So its cost does not grow with the length of a rolling log's history of points.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from paceline.functions.geo import DistanceModel, to_metres
 from paceline.functions.times import MICROS_PER_SECOND, to_seconds
 from paceline.operators.groups import count_of, ordered
 from paceline.operators.ranking import first_per_group
 from paceline.operators.skew import KeySet
+from paceline.scratch import materialize
+from paceline.sources import folders
 from paceline.sources.keyed_table import KeyedTable
 from paceline.streaming.base import Stream
 from paceline.tracks.clock import (
@@ -66,37 +70,37 @@ class _SlotRollup(Stream, ABC):
     def _roll_up(self, slots: DataFrame) -> DataFrame:
         """The result rows of activities, from all their slots."""
 
-    @property
-    def _points(self) -> KeyedTable:
-        schema = f"day bigint, activity string, point_time timestamp_ltz, {self.point_columns}"
-        return self._table("points", schema, ["day", "activity"])
-
     @property
     def _slots(self) -> KeyedTable:
         schema = f"activity string, slot bigint, {self.slot_columns}"
-        return self._table("slots", schema, _SLOT_KEYS)
+        return self._table("slots", schema, _SLOT_KEYS, bucket_by=["activity"])
 
     @property
     def _results(self) -> KeyedTable:
         return self._table("results", f"activity string, {self.result_columns}", ["activity"])
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        points, slots = self._points, self._slots
+        slots, path = self._slots, f"{self.output}/points"
+        schema = f"activity string, point_time timestamp_ltz, {self.point_columns}"
         second = F.unix_seconds("point_time")
         reached = F.explode(_periods(second, second + self.reach_s, _SLOT_S)).alias("slot")
 
-        commit = points.append(batch.withColumn("day", F.floor(second / _DAY_S)), label)
-        touched = KeySet.of(points.written_by(commit).select("activity", reached))
-        nearby = points.read().where(F.col("day").isin(self._days_of(touched.keys)))
+        arrived = materialize(batch.select(StructType.fromDDL(schema).names))
+        by_day = arrived.withColumn("day", F.floor(second / _DAY_S)).hint("rebalance", "day")
+        by_day.write.mode("append").partitionBy("day").parquet(path)
+        touched = KeySet.of(arrived.select("activity", reached))
+        nearby = self.spark.read.schema(schema).parquet(*self._day_folders(path, touched.keys))
         slots.upsert(self._summarise(touched.pick(nearby.select("*", reached))), label)
         activities = KeySet(touched.keys.select("activity").distinct(), touched.fits_broadcast)
         self._results.replace(activities.keys, self._roll_up(slots.read(among=activities)), label)
 
-    def _days_of(self, touched: DataFrame) -> list[int]:
-        """The days to read, as a filter that Parquet can apply. The calendar bounds the list."""
+    def _day_folders(self, path: str, touched: DataFrame) -> list[str]:
+        """The folders of the days to read. The calendar bounds the list."""
         start = F.col("slot") * _SLOT_S
         days = touched.select(F.explode(_periods(start - self.reach_s, start, _DAY_S))).distinct()
-        return [day for (day,) in days.collect()]
+        wanted = {f"day={day}" for (day,) in days.collect()}
+        stored = folders.entry_names(self.spark, path)
+        return [f"{path}/{name}" for name in stored if name in wanted]
 
 
 class LiveDistance(_SlotRollup):

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paceline.functions.times import parse_rfc3339, utc_date, week_end
 from paceline.operators.skew import KeySet
+from paceline.scratch import materialize
 from paceline.sources.blog_api import listed_posts
 from paceline.sources.keyed_table import KeyedTable
-from paceline.streaming.base import Stream, store_updates
+from paceline.streaming.base import Stream
 
 _POST_SCHEMA = "self_link string, blog_id bigint, week_end date, published timestamp_ltz"
 _COUNT_SCHEMA = "blog_id bigint, week_end date, posts bigint, last_published timestamp_ltz"
@@ -20,19 +21,20 @@ _WEEK = ["blog_id", "week_end"]
 class WeeklyPosts(Stream):
     """Follows a stream of ``post_listings``.
 
-    Spark's state knows the newest version of each post. A newer version can move a post, so a
-    batch counts again both the weeks that its posts are in and those they were in.
+    Spark's state knows the newest version of each post, and the weeks that its versions were in.
+    A newer version can move a post, so a batch counts all those weeks again, and reads no others.
     """
 
     def start(self, listings: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
-        version = F.struct("recency", "blog_id", parse_rfc3339("published").alias("published"))
+        version = F.struct("recency", *_WEEK, "published")
         posts = (
             listed_posts(listings)
-            .groupBy("self_link")
-            .agg(F.max(version).alias("newest"))
-            .select("self_link", "newest.blog_id", "newest.published")
+            .withColumn("published", parse_rfc3339("published"))
             .withColumn("week_end", week_end(utc_date("published")))
+            .groupBy("self_link")
+            .agg(F.max(version).alias("newest"), F.collect_set(F.struct(*_WEEK)).alias("weeks"))
+            .select("self_link", "weeks", "newest.*")
         )
         return self._for_each_batch(posts, self._apply)
 
@@ -45,11 +47,11 @@ class WeeklyPosts(Stream):
         return self._table("counts", _COUNT_SCHEMA, _WEEK)
 
     def _apply(self, updates: DataFrame, label: str) -> None:
-        posts = self._table("posts", _POST_SCHEMA, ["self_link"])
-        commit = store_updates(posts, updates, label)
-        after = posts.written_by(commit)
-        before = posts.read(commit.version - 1).join(after, "self_link", "left_semi")
-        touched = KeySet.of(after.unionByName(before).select(*_WEEK).dropna())
+        posts = self._table("posts", _POST_SCHEMA, [*_WEEK, "self_link"], bucket_by=_WEEK)
+        updates = materialize(updates)
+        places = updates.select("self_link", F.inline("weeks")).dropna()
+        posts.replace(places, updates.dropna(subset=_WEEK), label)
+        touched = KeySet.of(places.select(*_WEEK))
         counts = (
             posts.read(among=touched)
             .groupBy(*_WEEK)

@@ -1,5 +1,6 @@
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 
 from paceline.jobs import gpx_intervals
@@ -63,3 +64,18 @@ def test_a_delivery_redoes_only_its_activities_and_survives_a_stop(spark, tmp_pa
     for table in (zones.raw, zones.trusted, zones.refined):
         _, second = table.commits()
         assert table.written_by(second).where("activity = 'old'").isEmpty()
+
+
+def test_a_small_delivery_reads_only_its_own_part_of_the_raw_zone(spark, tmp_path):
+    def feed(rows):
+        return points.feed_points(frame(spark, "trackpoints", rows))
+
+    zones = TrackZones(spark, str(tmp_path))
+    zones.apply(feed([row for i in range(40) for row in run_north(f"run{i}", [2] * 5)]), "one")
+    files = list(tmp_path.glob("raw/**/*.parquet"))
+    others = [f for f in files if "run7" not in pq.ParquetFile(f).read()["activity"].to_pylist()]
+    assert len(others) > 0.9 * len(files)
+    for file in others:
+        file.write_text("damaged on purpose, so that reading this file would fail the test")
+    report = zones.apply(feed(run_north("run7", [2] * 6)[-1:]), "two")
+    assert tuples(report.where("change != 'kept'"), "activity", "time_s") == [("run7", 6)]

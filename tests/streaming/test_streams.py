@@ -66,6 +66,16 @@ def test_a_late_point_unites_two_sessions(deliver):
     ]
 
 
+def test_later_batches_neither_read_nor_rewrite_the_points_of_old_days(deliver, tmp_path):
+    deliver("recording-sessions", trackpoints=[point("log", 0)])
+    (old_file,) = tmp_path.glob("out/points/*/*.parquet")
+    damage = "damaged on purpose, so that reading this file would fail the test"
+    old_file.write_text(damage)
+    assert deliver("recording-sessions", trackpoints=[point("log", 86_400)]).count() == 2
+    assert deliver("recording-sessions", trackpoints=[point("log", None)]).count() == 2
+    assert [file.read_text() for file in old_file.parent.glob("*.parquet")] == [damage]
+
+
 def test_lists_and_details_match_in_either_order(deliver):
     unmatched = deliver(
         "effort-matches",
