@@ -1,17 +1,12 @@
-"""From HTML to plain text, tokens and terms.
+"""White space, tokens and terms of plain text.
 
 Groups in these patterns repeat possessively, so matching needs no stack however long a text is.
 """
 
 from __future__ import annotations
 
-import html
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from paceline.functions.numbers import as_column
 
@@ -19,13 +14,6 @@ from paceline.functions.numbers import as_column
 _OTHER_SPACES = r"\t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 _SPACE = f"[ {_OTHER_SPACES}]"
 
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
-_MARKUP = (
-    r"(?is)<(?:!--.*?-->"
-    rf"|(script|style)(?=[\s/>]){_REST_OF_TAG}.*?</\1(?=[\s/>])[^>]*+>"
-    rf"|[a-z/!?]{_REST_OF_TAG})"
-)
-
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _TOKEN = (
     r"[A-Za-z]+ "  # By far the commonest case of the next line, and much cheaper to match.
@@ -41,15 +29,6 @@ _NUMBER_OR_TERM = (
 )
 
 
-def html_text(markup: Column | str) -> Column:
-    """The text of an HTML fragment on one line; empty for null.
-
-    Tags, comments, scripts and styles become spaces. Character references are decoded after that,
-    and once only, so an escaped bracket is text.
-    """
-    return _decode_and_tidy(F.regexp_replace(F.coalesce(markup, F.lit("")), _MARKUP, " "))
-
-
 def word_count(text: Column | str) -> Column:
     """The number of words, numbers, clitics such as ``'s`` and punctuation marks."""
     return F.regexp_count(text, F.lit(_TOKEN))
@@ -70,9 +49,6 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
-@F.arrow_udf(StringType())
-def _decode_and_tidy(texts: pa.Array) -> pa.Array:
-    """Decode character references, for which Spark has no function, and collapse white space."""
-    decoded = pa.array(map(html.unescape, texts.to_pylist()), texts.type)
-    irregular_space = f"{_SPACE}{{2,}}|[{_OTHER_SPACES}]"
-    return pc.ascii_trim(pc.replace_substring_regex(decoded, irregular_space, " "), " ")
+def single_spaced(text: Column) -> Column:
+    """Turn each run of white space of any kind into one space, and remove it from both ends."""
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))", " "))

@@ -85,6 +85,11 @@ def treebank_tokens(sentences: Column | str) -> Column:
     return F.regexp_extract_all(split, F.lit(r"[^ \n]++"), 0)
 
 
+def treebank_word_count(text: Column | str) -> Column:
+    """The number of Treebank tokens of a one-line, single-spaced text."""
+    return F.array_size(treebank_tokens(sentence_lines(text)))
+
+
 def _none_of(words: Sequence[str]) -> str:
     """A lookahead for anything but these words. With a full stop, ``I.`` is another initial."""
     return rf"(?!(?!\p{{L}}\.)(?:{'|'.join(words)})(?!\p{{L}}))"

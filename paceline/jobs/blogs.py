@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline.functions.text import word_count
+from paceline.functions.treebank import treebank_word_count
 from paceline.jobs.outputs import quarantine, run_together, save
 from paceline.posts.cadence import length_series, weekly_counts
 from paceline.posts.extract import current_bodies, extract_posts
@@ -16,19 +18,26 @@ from paceline.sources.stopwords import read_stopwords
 
 
 def extract(
-    listings: DataFrame, bodies: DataFrame, output: str, *, per_blog: bool = False
+    listings: DataFrame,
+    bodies: DataFrame,
+    output: str,
+    *,
+    whole_platform: bool = False,
+    treebank: bool = False,
 ) -> DataFrame:
-    """Replace ``corpus`` and ``stats`` under ``output``, and return the statistics.
+    """Replace these blogs in ``corpus`` and ``stats`` under ``output``; return all statistics.
 
-    Listings that failed or could not be read go to ``quarantine``. With ``per_blog``, only the
-    blogs in this input are replaced.
+    Listings that failed or could not be read go to ``quarantine``. With ``whole_platform``, the
+    input holds all blogs, and replaces the whole output. With ``treebank``, words are counted by
+    the Treebank rules, which takes longer.
     """
     spark = listings.sparkSession
-    posts = materialize(extract_posts(post_headers(listings), current_bodies(bodies)))
+    count_words = treebank_word_count if treebank else word_count
+    posts = materialize(extract_posts(post_headers(listings), current_bodies(bodies), count_words))
     run_together(
         spark,
-        lambda: write_corpus(posts, f"{output}/corpus", per_blog=per_blog),
-        lambda: write_post_stats(posts, f"{output}/stats", per_blog=per_blog),
+        lambda: write_corpus(posts, f"{output}/corpus", whole_platform=whole_platform),
+        lambda: write_post_stats(posts, f"{output}/stats", whole_platform=whole_platform),
         lambda: quarantine(listings, "listing_id", f"{output}/quarantine"),
     )
     return read_post_stats(spark, f"{output}/stats")

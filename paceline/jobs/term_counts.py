@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.text import html_text
+from paceline.functions.markup import with_html_text
 from paceline.posts.extract import current_bodies
 from paceline.posts.terms import lowercase_counts
 from paceline.scratch import materialize
-from paceline.sources.keyed_table import Commit, KeyedTable
+from paceline.sources.keyed_table import DEFAULT_BUCKETS, Commit, KeyedTable
 
 _POST_SCHEMA = "post_id bigint, blog_id bigint, fetched_at timestamp_ltz, text string"
 _COUNT_SCHEMA = "blog_id bigint, term string, n bigint"
@@ -21,24 +23,29 @@ class TermCounts:
 
     The posts are written first. The counts then catch up with every change to the posts that they
     have not seen, so a stop between the two is made good by the next refresh. ``stopwords`` must
-    stay the same for the life of the tables.
+    stay the same for the life of the tables. A refresh reads only those of their ``buckets`` that
+    hold its posts and their blogs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stopwords: DataFrame) -> None:
-        self.posts = KeyedTable(spark, f"{root}/posts", _POST_SCHEMA, ["post_id"])
-        self.counts = KeyedTable(spark, f"{root}/counts", _COUNT_SCHEMA, _COUNT_KEYS)
+    def __init__(
+        self, spark: SparkSession, root: str, stopwords: DataFrame, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
+        table = partial(KeyedTable, spark, buckets=buckets)
+        self.posts = table(f"{root}/posts", _POST_SCHEMA, ["post_id"], bucket_by=["post_id"])
+        self.counts = table(f"{root}/counts", _COUNT_SCHEMA, _COUNT_KEYS, bucket_by=["blog_id"])
         self.stopwords = stopwords
 
     def refresh(self, fetches: DataFrame) -> DataFrame:
         """Apply the fetched bodies that are newer than the counted ones; returns the counts."""
         known = self.posts.lookup(fetches.select("post_id"))
         counted = known.select("post_id", F.col("fetched_at").alias("counted_at"))
-        newer = materialize(
+        bodies = (
             current_bodies(fetches)
             .join(counted, "post_id", "left")
             .where(F.isnull("counted_at") | (F.col("fetched_at") > F.col("counted_at")))
-            .select("post_id", "blog_id", "fetched_at", html_text("html").alias("text"))
         )
+        texts = with_html_text(bodies)
+        newer = materialize(texts.select("post_id", "blog_id", "fetched_at", "text"))
         if not newer.isEmpty():
             self.posts.upsert(newer)
         seen = self.counts.labels()

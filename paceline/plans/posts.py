@@ -49,13 +49,13 @@ def treebank_word_counts(spark: SparkSession, tables: str) -> DataFrame:
 def blog_post_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Save the corpus and the post statistics, and return the statistics."""
     inputs = (read_table(spark, tables, name) for name in ("post_listings", "post_bodies"))
-    return blogs.extract(*inputs, scratch_folder(spark, "blogs"))
+    return blogs.extract(*inputs, scratch_folder(spark, "blogs"), whole_platform=True)
 
 
 def corpus_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Write the listed posts as a plain-text corpus, and return it as read from there."""
     path = scratch_folder(spark, "corpus")
-    write_corpus(_posts(spark, tables), path)
+    write_corpus(_posts(spark, tables), path, whole_platform=True)
     return read_corpus(spark, path)
 
 

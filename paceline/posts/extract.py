@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions import treebank
-from paceline.functions.text import html_text, word_count
+from paceline.functions.markup import with_html_text
+from paceline.functions.text import word_count
 from paceline.operators.groups import number_rows
 from paceline.operators.ranking import newest, top_per_group
 from paceline.scratch import materialize
@@ -25,10 +26,12 @@ def current_bodies(fetches: DataFrame) -> DataFrame:
 
 def post_texts(bodies: DataFrame) -> DataFrame:
     """Turn one HTML body per post into texts."""
-    return bodies.select("post_id", "blog_id", html_text("html").alias("text"))
+    return with_html_text(bodies).select("post_id", "blog_id", "text")
 
 
-def extract_posts(headers: DataFrame, bodies: DataFrame) -> DataFrame:
+def extract_posts(
+    headers: DataFrame, bodies: DataFrame, count_words: Callable[[str], Column] = word_count
+) -> DataFrame:
     """Give each listed body the columns of both stats and texts.
 
     The HTML is parsed before the join, so that only the columns a caller needs are shuffled.
@@ -36,7 +39,7 @@ def extract_posts(headers: DataFrame, bodies: DataFrame) -> DataFrame:
     number = F.substring("title", 1, POST_NUMBER_LENGTH).alias("num")
     # Headers come partitioned by link, which would keep Spark from splitting a link of many posts.
     listed = headers.select("self_link", number, "published").hint("rebalance")
-    parsed = bodies.withColumn("text", html_text("html")).withColumn("wc", word_count("text"))
+    parsed = with_html_text(bodies).withColumn("wc", count_words("text"))
     return parsed.join(listed, "self_link").select(*POST_STATS_COLUMNS, "text")
 
 

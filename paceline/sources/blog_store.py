@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.sources import folders
+
 POST_STATS_SCHEMA = "blog_id bigint, post_id bigint, num string, published string, wc int"
 POST_STATS_COLUMNS = ("blog_id", "post_id", "num", "published", "wc")
 
 
-def write_corpus(texts: DataFrame, path: str, *, per_blog: bool = False) -> None:
-    """Replace the corpus with one line per post: blog id, post id and text, separated by tabs.
+def write_corpus(texts: DataFrame, path: str, *, whole_platform: bool = False) -> None:
+    """Replace these blogs' corpus with a line per post: blog id, post id and text, between tabs.
 
-    With ``per_blog``, each blog gets a folder, and blogs absent from ``texts`` keep theirs. That
-    suits extracts of a few blogs at a time; a whole platform is better off with few large files.
+    Each blog has a folder, and blogs absent from ``texts`` keep theirs. With ``whole_platform``,
+    everything at ``path`` is replaced by few large files, which suits millions of blogs better.
     """
     line = F.concat_ws("\t", "blog_id", "post_id", "text").alias("line")
-    lines = texts.select(line, "blog_id") if per_blog else texts.select(line)
-    _replacing(lines, per_blog).text(path)
+    lines = texts.select(line) if whole_platform else texts.select(line, "blog_id")
+    _replacing(lines, path, whole_platform).text(path)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -30,9 +32,9 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_post_stats(stats: DataFrame, path: str, *, per_blog: bool = False) -> None:
-    """Replace the saved statistics; ``per_blog`` is as for :func:`write_corpus`."""
-    _replacing(stats.select(*POST_STATS_COLUMNS), per_blog).parquet(path)
+def write_post_stats(stats: DataFrame, path: str, *, whole_platform: bool = False) -> None:
+    """Replace these blogs' statistics; ``whole_platform`` is as for :func:`write_corpus`."""
+    _replacing(stats.select(*POST_STATS_COLUMNS), path, whole_platform).parquet(path)
 
 
 def read_post_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -40,8 +42,10 @@ def read_post_stats(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POST_STATS_SCHEMA).parquet(path).select(*POST_STATS_COLUMNS)
 
 
-def _replacing(rows: DataFrame, per_blog: bool) -> DataFrameWriter:
-    if not per_blog:
+def _replacing(rows: DataFrame, path: str, whole_platform: bool) -> DataFrameWriter:
+    if whole_platform:
         return rows.write.mode("overwrite")
+    if folders.listed_paths(rows.sparkSession, path, "part-*") is not None:
+        raise ValueError(f"{path} was written for a whole platform, and can only be replaced whole")
     writer = rows.hint("rebalance", "blog_id").write.mode("overwrite").partitionBy("blog_id")
     return writer.option("partitionOverwriteMode", "dynamic")

@@ -1,12 +1,12 @@
-"""The markup and the sentences here are made up for the tests, the broken ones on purpose."""
+"""The sentences here are made up for the tests."""
 
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paceline.functions.text import html_text, lower, terms, word_count
-from paceline.functions.treebank import sentence_lines, treebank_tokens
+from paceline.functions.text import lower, terms, word_count
+from paceline.functions.treebank import sentence_lines, treebank_tokens, treebank_word_count
 from tests.support import check_cases, evaluate
 
 AWKWARD_TEXTS = st.lists(
@@ -14,28 +14,6 @@ AWKWARD_TEXTS = st.lists(
 )
 
 
-def test_html_becomes_one_line_of_text(spark):
-    cases = {
-        '<p>a<b>b</b> &amp;lt;</p><script>"</p>"</script>': "a b &lt;",
-        "<STYLE media='a>b'>p {}</Style >x<!-- <b>\n -->y": "x y",
-        '<a title="1 > 0" rel=it\'s>link</a>': "link",
-        "1 < 2 <3 and R&D <b unclosed": "1 < 2 <3 and R&D <b unclosed",
-        "&lt;b&gt;&#x2014;&#8217;&Aring;&nosuch;": "<b>—’Å&nosuch;",
-        " a&nbsp;\r\n\tb\N{LINE SEPARATOR}c&#10;": "a b c",
-        "<scripted>kept</scripted>": "kept",
-        '<img src="x">': "",
-        None: "",
-    }
-    check_cases(spark, html_text("text"), cases)
-
-
-def test_very_long_markup_and_words_are_processed_whole(spark):
-    attributes, script = 'a="b" ' * 50_000, "x<y\n" * 100_000
-    markup = f"<p {attributes}><script>{script}</script>{'a-' * 100_000}z end"
-    counts = F.array(word_count(html_text("text")), F.array_size(terms(html_text("text"))))
-    assert evaluate(spark, counts, "text string", [markup]) == [[2, 100_002]]
-
-
 def test_word_counts_include_punctuation(spark):
     cases = {"Hello, world!": 4, "It's 1,000 m.": 5, "well-known... no--yes": 5, "'twas": 2, "": 0}
     check_cases(spark, word_count("text"), cases)
@@ -95,3 +73,14 @@ def test_treebank_tokens(spark):
         "": "",
     }
     check_cases(spark, F.array_join(treebank_tokens(sentence_lines("text")), " "), cases)
+
+
+def test_treebank_counts_of_passages_counted_by_hand(spark):
+    # Each sum has a term per sentence: its words, plus its marks and split-off endings.
+    cases = {
+        "We left at dawn. The road was wet, but we didn't mind.": (4 + 1) + (8 + 3),
+        "Dr. Lee's bike weighs 7.5 kg; mine doesn't. Isn't that unfair?": (8 + 4) + (3 + 2),
+        'She said, "I\'ll win." Then she won (by 2 s).': (4 + 5) + (6 + 3),
+        "A well-known climb: 1,200 m at 8%. You cannot rest there!": (7 + 3) + (4 + 2),
+    }
+    check_cases(spark, treebank_word_count("text"), cases)

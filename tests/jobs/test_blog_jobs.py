@@ -42,15 +42,24 @@ def test_from_listings_and_bodies_to_the_report(spark, tmp_path):
     assert [count for _, _, count in tuples(weeks)] == [1, 0, 1]
 
 
-@pytest.mark.parametrize(("per_blog", "left_over"), [(False, []), (True, [(3, 2, "other blog")])])
-def test_a_rerun_replaces_the_corpus(spark, tmp_path, per_blog, left_over):
+@pytest.mark.parametrize(
+    ("options", "left_over"), [({"whole_platform": True}, []), ({}, [(3, 2, "other blog")])]
+)
+def test_a_rerun_replaces_the_corpus(spark, tmp_path, options, left_over):
     first = [body(1, "old"), body(2, "withdrawn"), body(3, "other blog", blog_id=2)]
-    extract(spark, first, tmp_path, per_blog=per_blog)
-    stats = extract(spark, [body(1, "new")], tmp_path, per_blog=per_blog)
+    extract(spark, first, tmp_path, **options)
+    stats = extract(spark, [body(1, "new")], tmp_path, **options)
     assert tuples(read_corpus(spark, f"{tmp_path}/corpus")) == [(1, 1, "new"), *left_over]
     assert stats.count() == 1 + len(left_over)
 
 
+def test_treebank_counts_are_saved_and_a_whole_platform_is_never_partly_replaced(spark, tmp_path):
+    stats = extract(spark, [body(1, "I cannot")], tmp_path, whole_platform=True, treebank=True)
+    with pytest.raises(ValueError, match="whole platform"):
+        extract(spark, [body(2, "more", blog_id=2)], tmp_path)
+    assert tuples(stats, "wc") == [(3,)]
+
+
 def test_term_counts_follow_edits_across_a_stop(spark, tmp_path):
     store = TermCounts(spark, str(tmp_path), frame(spark, "word string", [("the",)]))
     store.refresh(

@@ -1,9 +1,12 @@
 """The plans keep the shapes that make them fast."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from paceline.operators import groups
+from paceline.operators.skew import MAX_GROUP_ROWS
 from paceline.plans import posts, power, rides, tracks
 from tests.support import physical_plan, settings
 
@@ -46,6 +49,18 @@ def test_the_interval_report_reads_only_times_and_positions(spark, tables):
     assert columns_read(plan) == {"activity", "point_time", "lat", "lon"}
 
 
+def test_the_split_interval_report_reads_its_source_twice_and_pushes_the_hot_key(spark, tables):
+    with (
+        settings(spark, {MAX_GROUP_ROWS: 1500}),
+        mock.patch.object(groups, "materialize", wraps=groups.materialize) as stores,
+    ):
+        report = tracks.interval_report(spark, tables)
+    hot_rows, *later = (call.args[0].select("*") for call in stores.call_args_list)
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(activity,.*Current", physical_plan(hot_rows))
+    assert "Exchange" not in physical_plan(hot_rows)
+    assert sum(physical_plan(rows).count("FileScan") for rows in (hot_rows, *later, report)) == 2
+
+
 def test_grade_bounds_reach_the_scan(spark, tables):
     plan = physical_plan(power.study_efforts(spark, tables))
     assert "GreaterThan(avg_grade,-5.0), LessThan(avg_grade,25.0)" in plan
@@ -62,7 +77,8 @@ def test_weekly_counts_never_read_the_html(spark, tables):
         (posts.post_scan, "from_json"),
         (tracks.track_union, "from_xml"),
         (posts.term_frequencies, "ArrowEvalPython"),
-        (posts.term_frequencies, "regexp_extract_all"),
+        (posts.term_frequencies, "!--.*?-->"),
+        (posts.term_frequencies, r"\p{Nd}"),
         (posts.monthly_top_terms, "ArrowEvalPython"),
     ],
 )

@@ -67,11 +67,11 @@ def test_dates_are_the_same_from_a_store_and_from_its_export(spark, tmp_path):
         ) == [(7, "2021-06-01")]
 
 
-@pytest.mark.parametrize("per_blog", [False, True])
-def test_the_corpus_survives_a_round_trip(spark, tmp_path, per_blog):
+@pytest.mark.parametrize("whole_platform", [False, True])
+def test_the_corpus_survives_a_round_trip(spark, tmp_path, whole_platform):
     rows = [(1, 2**60 + 1, 'a "b",\tc \\ 🙂'), (2, 2**60 + 1, ""), (3, -5, "same"), (4, -5, "same")]
     texts = frame(spark, "post_id long, blog_id long, text string", rows)
-    blog_store.write_corpus(texts, f"{tmp_path}/corpus", per_blog=per_blog)
+    blog_store.write_corpus(texts, f"{tmp_path}/corpus", whole_platform=whole_platform)
     assert_same_rows(blog_store.read_corpus(spark, f"{tmp_path}/corpus"), texts)
 
 
