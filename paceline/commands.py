@@ -24,6 +24,7 @@ from paceline.jobs.track_zones import TrackZones
 from paceline.plans.catalog import named_queries
 from paceline.rides.extract import RideTables
 from paceline.sources import ride_store
+from paceline.sources.keyed_table import DEFAULT_BUCKETS
 from paceline.sources.stopwords import read_stopwords
 from paceline.sources.tables import read_feed, read_table, table_path
 from paceline.streaming.efforts import BestPower, EffortMatches, PowerTrend
@@ -64,9 +65,11 @@ def report_intervals(
     return gpx_intervals.run(spark, gpx_folder, output, settings)
 
 
-def refresh_zones(spark: SparkSession, tables: str, output: str, delivery: str) -> DataFrame:
+def refresh_zones(
+    spark: SparkSession, tables: str, output: str, delivery: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Add a named delivery of track points to the zones."""
-    return TrackZones(spark, output).apply(_points(spark, tables), delivery)
+    return TrackZones(spark, output, buckets=buckets).apply(_points(spark, tables), delivery)
 
 
 def extract_latest(spark: SparkSession, tables: str, output: str) -> DataFrame:
@@ -87,6 +90,19 @@ def extract_road_rides(
     return ride_extracts.extract_road_rides(rides, output, after, before, batch_size)
 
 
+def catch_up(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    after: str,
+    batch_size: int = 10,
+    batches: int | None = None,
+) -> DataFrame:
+    """Save the road rides after a YYYY-MM-DD day, working forward from the oldest activity."""
+    rides = RideTables.from_folder(spark, tables)
+    return ride_extracts.catch_up(rides, output, after, batch_size, batches)
+
+
 def extract_responses(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Save the road rides in the raw log of API responses."""
     return ride_extracts.extract_responses(read_table(spark, tables, "ride_responses"), output)
@@ -140,17 +156,26 @@ def compare_rides(spark: SparkSession, efforts: str, summaries: str) -> DataFram
     return ride_charts.comparison_chart(spark, efforts, summaries)
 
 
+def chart_trends(spark: SparkSession, efforts: str, summaries: str, output: str) -> DataFrame:
+    """Write each ride's points, and its dated trend line with a confidence band."""
+    return ride_charts.trend_chart(spark, efforts, summaries, output)
+
+
 def study_power(spark: SparkSession, efforts: str, output: str) -> DataFrame:
     """Run the whole study of power against grade on a folder of saved effort tables."""
     return power_study.run(spark, efforts, output)
 
 
 def extract_blogs(
-    spark: SparkSession, tables: str, output: str, per_blog: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    whole_platform: bool = False,
+    treebank: bool = False,
 ) -> DataFrame:
-    """Save the corpus and the post statistics."""
+    """Replace the corpus and the post statistics of the blogs in the input."""
     listings, bodies = _read(spark, tables, "post_listings", "post_bodies")
-    return blogs.extract(listings, bodies, output, per_blog=per_blog)
+    return blogs.extract(listings, bodies, output, whole_platform=whole_platform, treebank=treebank)
 
 
 def report_blogs(
@@ -161,10 +186,14 @@ def report_blogs(
 
 
 def refresh_terms(
-    spark: SparkSession, tables: str, store: str, stopwords: str | None = None
+    spark: SparkSession,
+    tables: str,
+    store: str,
+    stopwords: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Bring the stored term counts up to date with fetched posts."""
-    counts = TermCounts(spark, store, read_stopwords(spark, stopwords))
+    counts = TermCounts(spark, store, read_stopwords(spark, stopwords), buckets)
     return counts.refresh(read_table(spark, tables, "post_bodies"))
 
 
@@ -195,11 +224,12 @@ def follow(
     output: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Run a stream over the files that arrive in table folders; endlessly with an interval."""
     kind, followed, static = _choose(STREAMS, stream)
     feeds = [read_feed(spark, table_path(tables, name), name, files_per_batch) for name in followed]
-    job = kind(spark, output, interval)
+    job = kind(spark, output, interval, buckets)
     job.start(*feeds, *_read(spark, tables, *static)).awaitTermination()
     return job.read()
 

@@ -38,7 +38,8 @@ def backfill(
     finished = store.labels()
     pending = [batch for batch, label in enumerate(labels) if label not in finished]
     if pending:
-        staging = f"{store_path}/staging/{name}-{batches}"
+        # Spark's readers pass over folders whose names start with an underscore.
+        staging = f"{store_path}/_staging/{name}-{batches}"
         wanted = listed_efforts(road_rides(tables.summaries), tables.details)
         listed, details = run_together(
             spark,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paceline.rides.trends import compare_rides, power_bars
+from paceline.jobs.outputs import save
+from paceline.rides.trends import compare_rides, power_bars, ride_bands, ride_points
 from paceline.sources.ride_store import read_ride_dates, read_saved_efforts
 
 
@@ -25,3 +27,19 @@ def comparison_chart(
     """
     efforts = read_saved_efforts(spark, effort_tables)
     return compare_rides(efforts, read_ride_dates(spark, summaries))
+
+
+def trend_chart(
+    spark: SparkSession, effort_tables: str | Sequence[str], summaries: str, output: str
+) -> DataFrame:
+    """Write the whole comparison chart under ``output``, and return its ``lines``.
+
+    ``points`` holds the efforts of every ride that has a summary. ``lines`` holds, for those with
+    two different grades, the date and the line with its 95% confidence band at 100 grades. The
+    inputs are as for :func:`comparison_chart`.
+    """
+    efforts = ride_points(read_saved_efforts(spark, effort_tables))
+    dates = read_ride_dates(spark, summaries)
+    points = save(efforts.join(dates, "activity_id"), f"{output}/points")
+    rides = points.groupBy("activity_id", "activity_date").agg(F.count("*").alias("n"))
+    return save(rides.join(ride_bands(points), "activity_id"), f"{output}/lines")

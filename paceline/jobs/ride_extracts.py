@@ -11,7 +11,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from paceline.jobs.outputs import quarantine, run_together, save
-from paceline.rides.activities import latest_activities, road_rides, started_between, summary_texts
+from paceline.rides.activities import (
+    in_batches,
+    latest_activities,
+    road_rides,
+    started_between,
+    summary_texts,
+)
 from paceline.rides.extract import RideTables, efforts_before_first_gap, ride_efforts
 from paceline.scratch import materialize
 from paceline.sources.ride_store import effort_store, summary_store
@@ -45,6 +51,22 @@ def extract_road_rides(
     return _save_rides(rides, ride_efforts(rides, tables), output)
 
 
+def catch_up(
+    tables: RideTables, output: str, after: str, batch_size: int = 10, batches: int | None = None
+) -> DataFrame:
+    """Save the road rides after a day, from each athlete's oldest ``batches`` or from all.
+
+    Batches are counted over activities of any type. The efforts come back with their ride's
+    ``batch`` and ``position``. A malformed day is refused before any write.
+    """
+    queue = in_batches(materialize(started_between(tables.summaries, after)), batch_size)
+    due = queue if batches is None else queue.where(queue["batch"] <= batches)
+    rides = materialize(road_rides(due))
+    saved = _save_rides(rides, ride_efforts(rides, tables), output)
+    placed = saved.join(rides.select("activity_id", "batch", "position"), "activity_id")
+    return placed.select("athlete_id", "batch", "position", *saved.drop("athlete_id").columns)
+
+
 def extract_responses(responses: DataFrame, output: str) -> DataFrame:
     """Save the efforts of all road rides in a raw response log.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.jobs import ride_backfill, ride_extracts, ride_merges
-from paceline.rides import activities, extract, segments
+from paceline.rides import activities, extract, quota, segments
 from paceline.rides.extract import RideTables
 from paceline.scratch import scratch_folder
 from paceline.sources import ride_api
@@ -37,6 +37,11 @@ def pending_requests(spark: SparkSession, tables: str) -> DataFrame:
     return extract.pending_requests(_responses(spark, tables))
 
 
+def api_quota_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how each athlete's API calls ended per quarter hour, and the wait after a refusal."""
+    return quota.quota_report(_responses(spark, tables))
+
+
 def latest_activities(
     spark: SparkSession, tables: str, after: str = SEASON_START, before: str = SEASON_END
 ) -> DataFrame:
@@ -51,8 +56,7 @@ def latest_activities(
 
 def effort_explode(spark: SparkSession, tables: str) -> DataFrame:
     """List the distinct efforts in each activity's newest effort list."""
-    rides = RideTables.from_folder(spark, tables)
-    return extract.listed_efforts(rides.summaries, rides.details).dropna(subset="effort_id")
+    return extract.all_listed_efforts(RideTables.from_folder(spark, tables))
 
 
 def ride_summary_texts(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,6 +85,12 @@ def road_ride_extract(
     return ride_extracts.extract_road_rides(rides, scratch_folder(spark, "rides"), after, before)
 
 
+def ride_catch_up_extract(spark: SparkSession, tables: str, after: str = SEASON_START) -> DataFrame:
+    """Save all road rides since the season began, and return their efforts batch by batch."""
+    rides = RideTables.from_folder(spark, tables)
+    return ride_extracts.catch_up(rides, scratch_folder(spark, "rides"), after)
+
+
 def ride_response_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Save the road rides in the response log, and return their efforts."""
     output = scratch_folder(spark, "rides")

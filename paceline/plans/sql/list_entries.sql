@@ -6,4 +6,4 @@ WITH lists AS (
 SELECT athlete_id, activity_id, unnest(segment_efforts).id AS effort_id,
     (generate_subscripts(segment_efforts, 1) - 1)::INT AS position,
     unnest(segment_efforts).distance AS dist
-FROM current_activities JOIN lists USING (activity_id)
+FROM lists LEFT JOIN current_activities USING (activity_id)

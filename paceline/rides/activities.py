@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.numbers import int_div
 from paceline.functions.times import utc_midnight, week_end
+from paceline.operators.groups import number_rows
 from paceline.operators.ranking import newest, top_per_group
 from paceline.operators.weeks import fill_empty_weeks
 
@@ -53,6 +54,15 @@ def latest_activities(
     return top_per_group(activities, ["athlete_id"], recency_order(oldest_first), count)
 
 
+def in_batches(activities: DataFrame, batch_size: int) -> DataFrame:
+    """Number each athlete's activities from 1, oldest first, as ``position`` and ``batch``."""
+    if batch_size < 1:
+        raise ValueError(f"batch_size must be at least 1, not {batch_size}")
+    numbered = number_rows(activities, ["athlete_id"], recency_order(oldest_first=True), "position")
+    from_zero = {"batch": int_div(F.col("position"), batch_size), "position": F.col("position")}
+    return numbered.withColumns({name: (n + 1).cast("int") for name, n in from_zero.items()})
+
+
 def with_ride_units(activities: DataFrame) -> DataFrame:
     """Add ``dist_km`` and ``speed_kmh``, as decimals so that later rounding sees exact ties."""
     return activities.withColumns(

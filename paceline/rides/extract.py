@@ -61,16 +61,15 @@ def listed_efforts(activities: DataFrame, details: DataFrame) -> DataFrame:
 
     Entries without an id share one row with a null ``effort_id``.
     """
-    return (
-        activities.select("athlete_id", "activity_id")
-        .join(details, "activity_id")
-        .select("*", F.posexplode("segment_efforts").alias("position", "entry"))
-        .groupBy("athlete_id", "activity_id", F.col("entry.id").alias("effort_id"))
-        .agg(
-            F.min("position").alias("position"),
-            F.min_by("entry.distance", "position").alias("dist"),
-        )
-    )
+    athletes = activities.select("athlete_id", "activity_id")
+    return _distinct_entries(athletes.join(details, "activity_id"))
+
+
+def all_listed_efforts(tables: RideTables) -> DataFrame:
+    """The efforts with an id in every list. A list without a summary has a null athlete."""
+    athletes = tables.summaries.select("athlete_id", "activity_id")
+    lists = tables.details.join(athletes, "activity_id", "left")
+    return _distinct_entries(lists).dropna(subset="effort_id")
 
 
 def graded_efforts(effort_details: DataFrame, segments: DataFrame) -> DataFrame:
@@ -184,5 +183,16 @@ def pending_requests(responses: DataFrame) -> DataFrame:
     return pending.join(attempts, "request_path", "left").fillna(0, ["attempts"])
 
 
+def _distinct_entries(lists: DataFrame) -> DataFrame:
+    return (
+        lists.select("*", F.posexplode("segment_efforts").alias("position", "entry"))
+        .groupBy("athlete_id", "activity_id", F.col("entry.id").alias("effort_id"))
+        .agg(
+            F.min("position").alias("position"),
+            F.min_by("entry.distance", "position").alias("dist"),
+        )
+    )
+
+
 def _as_saved(efforts: DataFrame) -> DataFrame:
     return efforts.select(*table_columns("saved_efforts"))

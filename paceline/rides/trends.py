@@ -18,9 +18,14 @@ def power_bars(efforts: DataFrame, grades: tuple[float, float] = RIDE_GRADES) ->
     )
 
 
+def ride_points(efforts: DataFrame, grades: tuple[float, float] = RIDE_GRADES) -> DataFrame:
+    """The efforts through which a ride's line is drawn: on a relevant grade, and with power."""
+    return with_power(efforts_on_grades(efforts, grades))
+
+
 def ride_lines(efforts: DataFrame, grades: tuple[float, float] = RIDE_GRADES) -> DataFrame:
     """Fit each ride's least-squares line of power on grade."""
-    points = with_power(efforts_on_grades(efforts, grades))
+    points = ride_points(efforts, grades)
     return points.groupBy("activity_id").agg(*line_fit("avg_grade", "avg_power"))
 
 
@@ -28,9 +33,8 @@ def ride_bands(
     efforts: DataFrame, replicates: int = 1000, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Evaluate each ride's line at 100 grades, with its bootstrap confidence band."""
-    points = with_power(efforts_on_grades(efforts, RIDE_GRADES))
     options = {"replicates": replicates, "confidence": confidence, "seed": seed}
-    bands = line_band(points, "activity_id", "avg_grade", "avg_power", **options)
+    bands = line_band(ride_points(efforts), "activity_id", "avg_grade", "avg_power", **options)
     return bands.withColumn("x", shown_x())
 
 

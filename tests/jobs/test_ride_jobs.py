@@ -3,7 +3,7 @@ import pytest
 from paceline.jobs import power_study, ride_backfill, ride_charts, ride_extracts, ride_merges
 from paceline.plans import power
 from paceline.rides.extract import RideTables, pending_requests
-from paceline.sources.ride_store import effort_store, summary_store
+from paceline.sources.ride_store import effort_store, read_saved_efforts, summary_store
 from tests.samples import effort_detail, effort_list, response, saved_effort, summary
 from tests.support import assert_same_rows, at, frame, stop_before_commit, tuples
 
@@ -38,6 +38,32 @@ def test_a_rerun_replaces_its_own_rides_and_the_output_can_be_compared(spark, tm
     assert tuples(lines) == [(ride, "2021-06-01", 2, 0.0, 200.0) for ride in (1, 2)]
 
 
+def test_catching_up_starts_with_the_oldest_rides(spark, tmp_path):
+    tables = ride_tables(spark, {1: [1, 2], 2: [], 3: [5], 4: [6], 5: [7]})
+    saved = ride_extracts.catch_up(tables, str(tmp_path), "2021-01-01", batch_size=2, batches=2)
+    assert tuples(saved, "batch", "position", "effort_id") == [
+        (1, 1, 1),
+        (1, 1, 2),
+        (2, 3, 5),
+        (2, 4, 6),
+    ]
+    assert summary_store(spark, f"{tmp_path}/summaries").read().count() == 4
+
+
+def test_the_trend_chart_has_points_for_dated_rides_and_bands_for_their_lines(spark, tmp_path):
+    ridden = [(1, 1.0, 100.0), (1, 3.0, 300.0), (2, 1.0, 90.0), (3, 1.0, 80.0), (3, 2.0, 70.0)]
+    efforts = [saved_effort(i, *point, activity_id=ride) for i, (ride, *point) in enumerate(ridden)]
+    frame(spark, "saved_efforts", efforts).write.parquet(f"{tmp_path}/efforts")
+    (tmp_path / "1.txt").write_text("Name: made up\nDate: 2021-06-01")
+    (tmp_path / "2.txt").write_text("")
+    lines = ride_charts.trend_chart(spark, f"{tmp_path}/efforts", str(tmp_path), f"{tmp_path}/out")
+    first, *_, last = rows = tuples(lines)
+    assert len(rows) == 100
+    assert first == (1, "2021-06-01", 2, 0, 1, 100, 100, 100)
+    assert last == (1, "2021-06-01", 2, 99, 3, 300, 300, 300)
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/points"), "effort_id") == [(0,), (1,), (2,)]
+
+
 def test_a_malformed_day_is_refused_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError):
         ride_extracts.extract_road_rides(
@@ -74,12 +100,19 @@ def test_responses_are_extracted_quarantined_or_left_pending(spark, tmp_path):
 @pytest.mark.parametrize("stop_at", ["details.complete", "2-of-3"])
 def test_a_backfill_resumes_wherever_it_stopped(spark, tmp_path, stop_at):
     tables = ride_tables(spark, {1: range(10), 2: range(10, 30)})
-    store = effort_store(spark, str(tmp_path))
+    store = effort_store(spark, f"{tmp_path}/store")
+
+    def check_readers_see_only_the_store():
+        for folder in (store.path, str(tmp_path)):
+            assert_same_rows(read_saved_efforts(spark, folder), store.read())
+
     store.upsert(frame(spark, "saved_efforts", [saved_effort(3)]))
     with stop_before_commit(stop_at):
         ride_backfill.backfill(tables, store.path, batches=3)
+    check_readers_see_only_the_store()
     before_the_stop = store.commits()
     loaded = ride_backfill.backfill(tables, store.path, batches=3)
+    check_readers_see_only_the_store()
     assert tuples(loaded, "effort_id") == [(i,) for i in range(30) if i != 13]
     assert store.commits()[: len(before_the_stop)] == before_the_stop
     assert len(store.commits()) == 4

@@ -58,8 +58,14 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     ``schema`` is a DDL string or the name of an input table.
     """
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(schema, rows), struct)
+
+
+def arrow_table(schema: str, rows: list) -> pa.Table:
+    """Like :func:`frame`, as an Arrow table."""
+    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
 
 
 def evaluate(spark: SparkSession, expression: Column, schema: str, rows: list) -> list:

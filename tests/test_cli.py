@@ -41,10 +41,14 @@ def test_commands_chain_through_their_outputs(spark, tmp_path):
             "export-sidecars OUT/rides/summaries OUT/sidecars",
             "compare-rides OUT/rides/efforts OUT/sidecars",
         ],
+        [
+            "catch-up IN OUT/old 2022-03-01 --batches 1",
+            "chart-trends OUT/old/efforts OUT/old/summaries OUT/chart",
+        ],
         ["extract-responses IN OUT/log", "chart-power OUT/log/efforts"],
         ["backfill-efforts IN OUT/all --batches 2", "merge-efforts IN OUT/all"],
         ["merge-activities IN OUT/activities", "merge-segments IN OUT/segments"],
-        ["extract-blogs IN OUT/b --per-blog", "report-blogs OUT/b/stats OUT/b/corpus OUT/b/report"],
+        ["extract-blogs IN OUT/b --treebank", "report-blogs OUT/b/stats OUT/b/corpus OUT/b/report"],
         ["train-intervals IN OUT/laps", "label-intervals IN OUT/laps/model"],
         [
             "train-power IN/saved_efforts.parquet OUT/watts",
