@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,19 @@ def valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def broadcast_model(documents: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model of bounded size with its code, so executors need no copy of this package.
+
+    A worker loads it once, and whatever it memoises serves the worker's later tasks too.
+    """
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return documents.sparkSession.sparkContext.broadcast(WithCode())
+
+
 def map_texts[Model](
     documents: DataFrame,
     model: Model,
@@ -30,10 +45,9 @@ def map_texts[Model](
 ) -> DataFrame:
     """Add the columns that ``apply(model, texts)`` gives for each batch of texts.
 
-    Only the text crosses into Python. The model is broadcast, so it must have a bounded size. A
-    worker loads it once, and whatever it memoises serves the worker's later tasks too.
+    Only the text crosses into Python. The model goes through :func:`broadcast_model`.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(documents, model)
 
     @F.arrow_udf(schema)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paceline.llm.batches import offsets_of, row_slices, valid_text
+from paceline.llm.batches import broadcast_model, offsets_of, row_slices, valid_text
 from paceline.llm.storage import stored
 from paceline.llm.token_ids import ID_BYTES, TextEncoder
 
@@ -88,7 +88,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
 
 
 def _encode(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_model(documents, encoder)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
