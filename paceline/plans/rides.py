@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.jobs import ride_backfill, ride_extracts, ride_merges
-from paceline.rides import activities, extract, quota, segments
+from paceline.rides import activities, extract, grade_audit, quota, segments
 from paceline.rides.extract import RideTables
 from paceline.scratch import scratch_folder
 from paceline.sources import ride_api
@@ -132,6 +132,11 @@ def segment_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     return segments.leaderboard(efforts, read_table(spark, tables, "road_segments"))
 
 
+def segment_grade_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate each segment's grade from its efforts, and flag stored grades that are far off."""
+    return grade_audit.audit_grades(RideTables.from_folder(spark, tables))
+
+
 def segment_riders_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how many athletes ride each segment, per month and overall."""
     return segments.rider_counts(read_table(spark, tables, "effort_details"))

@@ -12,7 +12,7 @@ from paceline.jobs.track_zones import TrackZones
 from paceline.scratch import scratch_folder
 from paceline.sources import gpx
 from paceline.sources.tables import read_table
-from paceline.tracks import clock, efforts, intervals, locations, phases, points
+from paceline.tracks import clock, efforts, intervals, locations, phases, points, routes
 
 
 def gpx_file_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,6 +124,11 @@ def effort_track_stats(spark: SparkSession, tables: str) -> DataFrame:
     return efforts.effort_track_stats(saved, _feed(spark, tables))
 
 
+def same_route_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Tell how much faster each activity was than the last earlier one over the same route."""
+    return routes.compare_with_previous(_feed(spark, tables))
+
+
 def training_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Group activities by where they start."""
     return locations.training_locations(_feed(spark, tables))

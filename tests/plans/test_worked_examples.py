@@ -115,6 +115,17 @@ def test_api_quota_report(result):
     ]
 
 
+@pytest.mark.parametrize("known", [None, 4.0])
+def test_segment_grade_audit_learns_from_training_segments_only(result, known):
+    efforts = [effort_detail(i, segment_id=segment) for i, segment in enumerate([1, 2, 5, 5, None])]
+    grades, trained = [(1, known), (2, 25.0), (5, 14.0)], known is not None
+    assert result(rides.segment_grade_audit, effort_details=efforts * 2, road_segments=grades) == [
+        (1, 1, known, "train" if trained else "missing", known, False),
+        (2, 1, 25, "out_of_range", known, trained),
+        (5, 2, 14, "test", known, False),
+    ]
+
+
 def test_radius_calibration(result):
     due_east = [point("east", second, -0.5, 9 + second / 10_000) for second in (0, 1)]
     due_north = run_north("north", [4, 6, 99])

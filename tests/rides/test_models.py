@@ -155,6 +155,17 @@ def test_rider_counts_are_close_to_exact_ones(spark, tables, result):
     np.testing.assert_allclose(found.best_watts, exact.average_watts.max())
 
 
+def test_estimated_grades_beat_the_mean_on_held_out_segments(result):
+    audit = result(rides.segment_grade_audit)
+    train, test = (audit[audit.role == role] for role in ("train", "test"))
+    error, of_the_mean = (
+        np.linalg.norm(test.average_grade - guess)
+        for guess in (test.estimated_grade, train.average_grade.mean())
+    )
+    assert error <= 0.5 * of_the_mean and np.isfinite(audit.estimated_grade).all()
+    assert list(audit.suspect) == list(abs(audit.estimated_grade - audit.average_grade) > 10)
+
+
 def test_rider_clusters_are_near_the_least_cost(result):
     riders = result(power.rider_clusters)
     watts = riders[["gentle_watts", "steep_watts"]]
