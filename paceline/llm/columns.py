@@ -27,7 +27,7 @@ def held_out() -> Column:
 
 def document_key() -> Column:
     """A join key that also works for null ids, and for different texts under one id."""
-    return F.struct(F.col("doc_id"), F.hash(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
