@@ -8,7 +8,7 @@ from bisect import bisect_left
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -25,7 +25,6 @@ _MARKUP = (
     rf"|(?!!--|{_RAW_ELEMENT})[a-z/!?]{_REST_OF_TAG}"
     r"|[a-z/!?](?<=(..)).*+)"
 )
-_REFERENCE = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z0-9]{1,32}+);?"
 _DECIMAL = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
@@ -37,11 +36,7 @@ def with_html_text(rows: DataFrame, markup: str = "html") -> DataFrame:
     has no function, and the rare fragments with markup that never closes.
     """
     stripped, unclosed = F.col("_stripped"), F.col("_unclosed")
-    references = F.regexp_extract_all(stripped, F.lit(_REFERENCE), 0)
-    parts = F.zip_with(
-        F.split(stripped, _REFERENCE), _decode_all(references), lambda a, b: F.concat_ws("", a, b)
-    )
-    text = F.coalesce(_text_despite_unclosed(unclosed), F.array_join(parts, ""))
+    text = F.coalesce(_text_despite_unclosed(unclosed), _with_references_decoded(stripped))
     fragment = F.coalesce(markup, F.lit(""))
     return (
         rows.withColumn("_stripped", F.regexp_replace(fragment, _MARKUP, " $3"))
@@ -51,6 +46,19 @@ def with_html_text(rows: DataFrame, markup: str = "html") -> DataFrame:
     )
 
 
+def _with_references_decoded(text: Column) -> Column:
+    """A reference lies between an ampersand and the next space, so only that is sent."""
+
+    def head(piece: Column) -> Column:
+        return F.substring_index(piece, " ", 1)
+
+    pieces = F.split(F.concat(F.lit(" "), text), "&")
+    sent = F.transform(pieces, lambda piece, i: F.when(i > 0, F.concat(F.lit("&"), head(piece))))
+    tails = F.transform(pieces, lambda piece: F.substr(piece, F.length(head(piece)) + 1))
+    parts = F.zip_with(_decode_all(sent), tails, lambda read, tail: F.concat_ws("", read, tail))
+    return F.array_join(parts, "")
+
+
 @F.arrow_udf(ArrayType(StringType()))
 def _decode_all(references: pa.Array) -> pa.Array:
     coded = references.values.dictionary_encode()

@@ -51,4 +51,6 @@ def strip(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """Turn each run of white space of any kind into one space, and remove it from both ends."""
-    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))", " "))
+    # The first two tests only save time, on printable ASCII and on a single space before it.
+    irregular = r"[^!-~](?!(?<= )[!-~])(?<=\p{IsWhite_Space})\p{IsWhite_Space}*+"
+    return F.trim(F.regexp_replace(text, irregular, " "))
