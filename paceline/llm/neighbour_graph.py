@@ -3,7 +3,7 @@
 A neighbour's neighbour is likely to be a neighbour. Starting from random links, each pass lets
 every node act as a *pivot* that introduces its neighbours, in both directions, to each other, and
 every node keeps the nearest nodes that it has met. Nodes are numbered from 0 and dealt into shards
-of a fixed size. A task holds one shard, with the vectors that its pivots need.
+of a bounded size. A task holds one shard, with the vectors that its pivots need.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def _circles(graph: DataFrame, settings: GraphSettings) -> DataFrame:
 
 
 def _descend(graph: DataFrame, settings: GraphSettings) -> DataFrame:
-    """One pass. A vector is sent once to each shard that has a pivot for it."""
+    """One pass. A vector goes once to each shard with a pivot for it, so at most once per link."""
     invitations = (
         _circles(graph, settings)
         .groupBy("member", settings.shard("pivot"))

@@ -7,7 +7,7 @@ have just entered its beam, and it ends when none has. Neither graph nor queries
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -50,6 +50,8 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
     rows = stored(usable.where(F.size("vector") == dimension), "vectors")
     nodes = stored(_numbered(rows.select("vector").distinct()), "distinct-vectors")
     size = nodes.count()
+    to_fill_the_cores = size // (2 * embeddings.sparkSession.sparkContext.defaultParallelism) + 1
+    settings = replace(settings, shard_nodes=min(settings.shard_nodes, to_fill_the_cores))
     return NeighbourIndex(rows, build_graph(nodes, size, settings), size, dimension, settings)
 
 
