@@ -7,6 +7,7 @@ have just entered its beam, and it ends when none has. Neither graph nor queries
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -22,6 +23,7 @@ from paceline.llm.storage import stored, stored_summary
 from paceline.operators.ranking import top_per_group
 
 _NUMBERING_BUCKETS = 4096
+_ROUNDING_ROOM = 1 + 1e-9
 _WALK = """query long, vector array<double>, beam array<long>, distances array<double>,
     seen array<long>, asks array<struct<shard: long, nodes: array<long>>>"""
 
@@ -74,7 +76,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 1
             break
 
     # One node may hold nothing but the query itself. Nodes that tie with the last one stay in.
-    limit = F.coalesce(F.get("distances", k) * (1 + 1e-9), F.lit(float("inf")))
+    limit = F.coalesce(F.get("distances", k) * _ROUNDING_ROOM, F.lit(float("inf")))
     close = F.filter("beam", lambda _, place: F.col("distances")[place] <= limit)
     found = reduce(DataFrame.union, ended).select("query", F.explode(close).alias("node"))
     first_holders = top_per_group(index.rows.distinct(), ["vector"], ["vec_id"], k + 1).drop("rank")
@@ -86,6 +88,36 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 1
     return _ranked(candidates, k)
 
 
+def measure_recall(
+    index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int = 10, max_queries: int = 200
+) -> float:
+    """The share of the true ``k`` nearest rows that :func:`search` has ``found``; 1 without any.
+
+    At most ``max_queries`` of the queries, chosen by hash, are compared with every row.
+    """
+    usable = _usable(queries).where(F.size("vector") == index.dimension)
+    sample = dict(usable.orderBy(F.xxhash64("vec_id")).limit(max_queries).collect())
+
+    def nearest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, vectors = batch["vec_id"].to_numpy(), matrix_of(batch["vector"])
+            for query_id, point in sample.items():
+                least = np.sort(np.linalg.norm(vectors - point, axis=1)[ids != query_id])[:k]
+                yield pa.record_batch({"query_id": np.full(len(least), query_id), "score": least})
+
+    nearest = index.rows.distinct().mapInArrow(nearest_in_batch, "query_id long, score double")
+    truth = top_per_group(nearest, ["query_id"], ["score"], k).groupBy("query_id")
+    hits, wanted = (
+        truth.agg(F.count("*").alias("wanted"), F.max("score").alias("reach"))
+        .join(found.where(F.col("rank") <= k), "query_id", "left")
+        .groupBy("query_id", "wanted")
+        .agg(F.count_if(F.col("score") <= F.col("reach") * _ROUNDING_ROOM).alias("hits"))
+        .agg(F.sum("hits"), F.sum("wanted"))
+        .first()
+    )
+    return hits / wanted if wanted else 1.0
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     is_float = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")

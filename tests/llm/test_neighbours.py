@@ -5,7 +5,7 @@ import pytest
 
 from paceline.llm import queries
 from paceline.llm.neighbour_graph import GraphSettings
-from paceline.llm.neighbours import build_index, search
+from paceline.llm.neighbours import build_index, measure_recall, search
 from tests.llm.samples import sample_rows, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -41,8 +41,10 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, nan], [1, -inf], [1, 0, 0]]
     rows = [*usable, (None, [1, 1]), *enumerate(unusable, 10)]
     embeddings = with_clashing_columns(frame(spark, EMBEDDINGS, rows))
-    found = search(build_index(embeddings), embeddings.where("vec_id = 1 OR vec_id >= 10"))
+    index, asked = build_index(embeddings), embeddings.where("vec_id = 1 OR vec_id >= 10")
+    found = search(index, asked)
     assert tuples(found) == [(1, 1, 3, 0), (1, 2, 2, sqrt(2)), (1, 3, 4, sqrt(2))]
+    assert measure_recall(index, asked, found.where("vec_id != 3")) == 2 / 3
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
