@@ -19,7 +19,7 @@ from paceline.llm.batches import broadcast_model, offsets_of, row_slices, valid_
 from paceline.llm.storage import stored
 from paceline.llm.token_ids import ID_BYTES, TextEncoder
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def pack_documents(

@@ -14,7 +14,7 @@ from paceline.llm.batches import cut_at, flat_bytes
 ID_BYTES = 4
 
 _WORDS_PER_CALL = 256
-_MEMO_BYTES = 160 << 20
+_MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 120
 # A made-up text whose ids differ by word unless a tokenizer ignores case and white space.
 _PROBE = " It's  Two\twords, Then\n\n12 (or\r\nmore) end. "
