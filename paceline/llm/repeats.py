@@ -29,13 +29,14 @@ from paceline.llm.columns import (
     WORD,
     document_key,
     once,
+    one_per_key,
     set_aside,
     take_back,
     unused_name,
     whole_text,
 )
 from paceline.llm.hashing import window_hashes, window_minima
-from paceline.llm.storage import stored
+from paceline.llm.storage import stored, stored_summary
 from paceline.llm.suffix_array import repeated_windows
 
 _CUT_BYTES = 1 << 16
@@ -46,14 +47,14 @@ _VARIANT = ["anchor", "fingerprint"]
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """A repeat has at least ``min_bytes``. Anchors with over ``max_excerpts`` variants are split."""
+    """A repeat has ``min_bytes`` or more. Anchors of over ``max_excerpts`` variants are split."""
 
     min_bytes: int = 400
     max_excerpts: int = 512
 
     def __post_init__(self) -> None:
-        if self.min_bytes < 2 or self.max_excerpts < 1:
-            raise ValueError("min_bytes must be at least 2, and max_excerpts positive")
+        if self.min_bytes < 4 or self.max_excerpts < 1:
+            raise ValueError("min_bytes must be at least 4, and max_excerpts positive")
 
 
 def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -68,13 +69,12 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
     * ``kept_text``: the same as text, without the remains of characters that a run cuts through.
     """
     data = whole_text().cast("binary")
-    texts = documents.select(document_key().alias("id"), F.lit(1).alias("copies"), data.alias("data"))
-    spans = _repeated_spans(texts, settings, slack=settings.min_bytes * 2 // 3)
+    texts = documents.select(document_key(), F.lit(1), data).toDF("id", "copies", "data")
+    found = _maximal_runs(_repeated_spans(texts, settings, slack=settings.min_bytes * 2 // 3))
     key, runs = unused_name(documents, "_key"), unused_name(documents, "_runs")
-    found = stored(_maximal_runs(spans), "repeated-runs").toDF(key, runs)
     marked = (
         documents.withColumn(key, document_key())
-        .join(found, key, "left")
+        .join(found.toDF(key, runs), key, "left")
         .withColumn("removed", F.coalesce(runs, F.array()))
         .drop(key, runs)
     )
@@ -99,29 +99,27 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 
 
 def _repeated_spans(texts: DataFrame, settings: RepeatSettings, slack: int) -> DataFrame:
-    """Spans (``id``, ``start``, ``end``) that cover the repeats. Anchors are ``slack`` short."""
+    """Spans that cover the repeats. Anchors are ``slack`` shorter than windows."""
     excerpts = stored(_cut_excerpts(texts, settings.min_bytes, slack), "excerpts")
     # An excerpt can repeat itself only if its anchor occurs in it twice.
     weight = F.col("copies") * F.when(F.col("recurs"), 2).otherwise(1)
     shared = excerpts.groupBy("anchor").agg(F.sum(weight).alias("n")).where("n > 1")
-    candidates = stored(
-        excerpts.join(stored(shared, "shared-anchors"), "anchor", "left_semi"), "shared-excerpts"
-    )
+    shared = stored_summary(shared, "shared-anchors")
+    candidates = stored(excerpts.join(shared, "anchor", "left_semi"), "shared-excerpts")
     variants = stored(_variants(candidates, texts), "excerpt-variants")
 
     sizes = variants.groupBy("anchor").count()
-    crowded = stored(sizes.where(F.col("count") > settings.max_excerpts), "crowded-anchors")
+    crowded = stored_summary(sizes.where(F.col("count") > settings.max_excerpts), "crowded-anchors")
     if not slack or crowded.isEmpty():
         spans = _search(variants, settings.min_bytes)
     else:
         crowd = variants.join(crowded, "anchor", "left_semi")
         as_texts = crowd.select(F.struct(*_VARIANT).alias("id"), "copies", "data")
-        in_crowd = _repeated_spans(stored(as_texts.repartition("id"), "crowd"), settings, slack // 16)
+        in_crowd = _repeated_spans(as_texts, settings, slack // 16)
         others = _search(variants.join(crowded, "anchor", "left_anti"), settings.min_bytes)
         spans = others.unionByName(in_crowd.select("id.*", "start", "end"))
-    return candidates.join(spans, _VARIANT).select(
-        "id", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    )
+    in_text = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    return candidates.join(spans, _VARIANT).select("id", *in_text)
 
 
 def _cut_excerpts(texts: DataFrame, length: int, slack: int) -> DataFrame:
@@ -175,16 +173,15 @@ def _variants(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
         F.min(F.struct("id", "offset", "length")).alias("first"),
     )
-    wanted = distinct.groupBy("first.id").agg(
-        F.collect_list(F.struct(*_VARIANT, "copies", "first.offset", "first.length")).alias("wanted")
-    )
+    request = F.struct(*_VARIANT, "copies", "first.offset", "first.length")
+    wanted = distinct.groupBy("first.id").agg(F.collect_list(request).alias("wanted"))
 
     def read(whole: Column, excerpt: Column) -> Column:
         data = F.substring(whole, excerpt["offset"] + 1, excerpt["length"])
         return excerpt.withField("data", data).dropFields("offset", "length")
 
     excerpts = once(F.col("data"), lambda whole: F.transform("wanted", lambda e: read(whole, e)))
-    return texts.join(wanted, "id").select(F.inline_outer(excerpts)).distinct()
+    return one_per_key(texts, "id").join(wanted, "id").select(F.inline_outer(excerpts))
 
 
 def _search(variants: DataFrame, length: int) -> DataFrame:
@@ -224,7 +221,9 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.distinct()
+        spans.groupBy("id")
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .select("id", F.inline("spans"))
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("id", "run")
@@ -235,12 +234,12 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
 
 
 def _between(data: Column, runs: Column) -> Column:
-    """The bytes around the runs. They are cast to strings, unchecked, as only those can be joined."""
+    """The bytes around the runs, cast unchecked to strings because only those can be joined."""
     starts = F.array_prepend(runs["end"], F.lit(0).cast("long"))
     ends = F.array_append(runs["start"], F.length(data).cast("long"))
     return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
 
 
 def _whole_characters(piece: Column) -> Column:
-    mended = F.btrim(F.make_valid_utf8(piece), F.lit("�"))
+    mended = F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.coalesce(F.try_validate_utf8(piece), mended)
