@@ -70,7 +70,7 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
     """
     data = whole_text().cast("binary")
     texts = documents.select(document_key(), F.lit(1), data).toDF("id", "copies", "data")
-    found = _maximal_runs(_repeated_spans(texts, settings, slack=settings.min_bytes * 2 // 3))
+    found = _repeated_runs(texts, settings, slack=settings.min_bytes * 2 // 3)
     key, runs = unused_name(documents, "_key"), unused_name(documents, "_runs")
     marked = (
         documents.withColumn(key, document_key())
@@ -98,8 +98,8 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     return take_back(left, F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
 
 
-def _repeated_spans(texts: DataFrame, settings: RepeatSettings, slack: int) -> DataFrame:
-    """Spans that cover the repeats. Anchors are ``slack`` shorter than windows."""
+def _repeated_runs(texts: DataFrame, settings: RepeatSettings, slack: int) -> DataFrame:
+    """The ``runs`` of each ``id`` that has any. Anchors are ``slack`` shorter than windows."""
     excerpts = stored(_cut_excerpts(texts, settings.min_bytes, slack), "excerpts")
     # An excerpt can repeat itself only if its anchor occurs in it twice.
     weight = F.col("copies") * F.when(F.col("recurs"), 2).otherwise(1)
@@ -115,11 +115,11 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings, slack: int) -> D
     else:
         crowd = variants.join(crowded, "anchor", "left_semi")
         as_texts = crowd.select(F.struct(*_VARIANT).alias("id"), "copies", "data")
-        in_crowd = _repeated_spans(as_texts, settings, slack // 16)
+        in_crowd = _repeated_runs(as_texts, settings, slack // 16)
         others = _search(variants.join(crowded, "anchor", "left_anti"), settings.min_bytes)
-        spans = others.unionByName(in_crowd.select("id.*", "start", "end"))
+        spans = others.unionByName(in_crowd.select("id.*", F.inline("runs")))
     in_text = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    return candidates.join(spans, _VARIANT).select("id", *in_text)
+    return _maximal_runs(candidates.join(spans, _VARIANT).select("id", *in_text))
 
 
 def _cut_excerpts(texts: DataFrame, length: int, slack: int) -> DataFrame:
