@@ -72,9 +72,10 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
     texts = documents.select(document_key(), F.lit(1), data).toDF("id", "copies", "data")
     found = _repeated_runs(texts, settings, slack=settings.min_bytes * 2 // 3)
     key, runs = unused_name(documents, "_key"), unused_name(documents, "_runs")
+    # The runs grow with the corpus, so they are not broadcast. A hash join sorts no text.
     marked = (
         documents.withColumn(key, document_key())
-        .join(found.toDF(key, runs), key, "left")
+        .join(found.toDF(key, runs).hint("shuffle_hash"), key, "left")
         .withColumn("removed", F.coalesce(runs, F.array()))
         .drop(key, runs)
     )
