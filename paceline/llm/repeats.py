@@ -41,20 +41,19 @@ from paceline.llm.suffix_array import repeated_windows
 
 _CUT_BYTES = 1 << 16
 _SORT_BYTES = 1 << 18
-_MAX_EXCERPT_WINDOWS = 2048
 _VARIANT = ["anchor", "fingerprint"]
 
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """A repeat has ``min_bytes`` or more. Anchors of over ``max_excerpts`` variants are split."""
+    """A repeat has ``min_bytes`` or more. An anchor with over ``max_anchor_bytes`` is split."""
 
     min_bytes: int = 400
-    max_excerpts: int = 512
+    max_anchor_bytes: int = 400_000
 
     def __post_init__(self) -> None:
-        if self.min_bytes < 4 or self.max_excerpts < 1:
-            raise ValueError("min_bytes must be at least 4, and max_excerpts positive")
+        if self.min_bytes < 4 or self.max_anchor_bytes < 1:
+            raise ValueError("min_bytes must be at least 4, and max_anchor_bytes positive")
 
 
 def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -109,8 +108,8 @@ def _repeated_runs(texts: DataFrame, settings: RepeatSettings, slack: int) -> Da
     candidates = stored(excerpts.join(shared, "anchor", "left_semi"), "shared-excerpts")
     variants = stored(_variants(candidates, texts), "excerpt-variants")
 
-    sizes = variants.groupBy("anchor").count()
-    crowded = stored_summary(sizes.where(F.col("count") > settings.max_excerpts), "crowded-anchors")
+    sizes = variants.groupBy("anchor").agg(F.sum(F.col("length") * F.col("copies")).alias("n"))
+    crowded = stored_summary(sizes.where(F.col("n") > settings.max_anchor_bytes), "crowded-anchors")
     if not slack or crowded.isEmpty():
         spans = _search(variants, settings.min_bytes)
     else:
@@ -147,9 +146,10 @@ def _excerpts_of(
     is_first = np.append(True, anchors[1:] != anchors[:-1])
     is_first[offsets[:-1]] = True
     runs = np.flatnonzero(is_first)
-    # Periodic text keeps one anchor for as long as it lasts.
-    parts = -(-np.diff(runs, append=len(anchors)) // _MAX_EXCERPT_WINDOWS)
-    starts = np.repeat(runs, parts) + ranges(np.zeros_like(runs), parts) * _MAX_EXCERPT_WINDOWS
+    # Periodic text keeps one anchor for as long as it lasts, so long runs are divided.
+    max_windows = 8 * (slack + 1)
+    parts = -(-np.diff(runs, append=len(anchors)) // max_windows)
+    starts = np.repeat(runs, parts) + ranges(np.zeros_like(runs), parts) * max_windows
     # A window can equal a later one of its excerpt only if the anchor enters a window again.
     enters = (hashes[slack:] == anchors) & ~is_first
     recurs = np.logical_or.reduceat(enters, starts)
@@ -179,7 +179,7 @@ def _variants(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
     def read(whole: Column, excerpt: Column) -> Column:
         data = F.substring(whole, excerpt["offset"] + 1, excerpt["length"])
-        return excerpt.withField("data", data).dropFields("offset", "length")
+        return excerpt.withField("data", data).dropFields("offset")
 
     excerpts = once(F.col("data"), lambda whole: F.transform("wanted", lambda e: read(whole, e)))
     return one_per_key(texts, "id").join(wanted, "id").select(F.inline_outer(excerpts))
@@ -200,7 +200,7 @@ def _search(variants: DataFrame, length: int) -> DataFrame:
             spans = {"start": firsts - offsets[rows], "end": lasts + length - offsets[rows]}
             yield pa.record_batch({name: batch[name].take(rows) for name in _VARIANT} | spans)
 
-    by_anchor = variants.repartition("anchor").sortWithinPartitions("anchor")
+    by_anchor = variants.drop("length").repartition("anchor").sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(search, "anchor long, fingerprint long, start long, end long")
 
 

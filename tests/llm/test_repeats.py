@@ -57,8 +57,8 @@ def test_repeated_windows_equal_a_count_of_all_windows(length):
         assert found.tolist() == [place for place, window in places.items() if counts[window] > 1]
 
 
-@pytest.mark.parametrize("max_excerpts", [512, 3])
-def test_odd_rows_and_crowded_anchors_equal_a_count_of_all_windows(spark, max_excerpts):
+@pytest.mark.parametrize("limit", [400_000, 2000])
+def test_odd_rows_and_crowded_anchors_equal_a_count_of_all_windows(spark, limit):
     passage, edge = prose(1, 100), prose(2, 100).replace("ä", "y")
     texts = [
         *(f"{prose(10 + i, 30)}{passage[i % 7 :]}{prose(50 + i, i)}" for i in range(30)),
@@ -69,7 +69,7 @@ def test_odd_rows_and_crowded_anchors_equal_a_count_of_all_windows(spark, max_ex
     ]
     rows = [*enumerate(texts), *odd_rows()]
     documents = with_clashing_columns(frame(spark, DOCUMENTS, rows))
-    found = find_repeats(documents, RepeatSettings(max_excerpts=max_excerpts)).toArrow().to_pylist()
+    found = find_repeats(documents, RepeatSettings(max_anchor_bytes=limit)).toArrow().to_pylist()
     assert Counter(row["text"] for row in found) == Counter(row[1] for row in rows)
     for row, (runs, kept) in zip(found, plain_repeats([row["text"] for row in found], 400)):
         assert [list(run.values()) for run in row["removed"]] == runs
