@@ -16,8 +16,13 @@ def whole_text(column: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of :data:`WORD`. Splitting at one character is much faster than matching."""
+    return F.array_remove(F.split(with_plain_spaces(text), " "), "")
+
+
+def with_plain_spaces(text: Column) -> Column:
+    """The text with a space for every character of ASCII white space."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
 
 
 def held_out() -> Column:
@@ -27,7 +32,9 @@ def held_out() -> Column:
 
 def document_key() -> Column:
     """A join key that also works for null ids, and for different texts under one id."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # Stored fields are nullable. Were this one not, a join would cast the key and shuffle again.
+    text_hash = F.when(F.col("text") != "", F.xxhash64("text"))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
