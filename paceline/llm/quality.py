@@ -6,14 +6,17 @@ Everything is a column expression on the document's own row: no shuffle and no P
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.columns import WORD, once, whole_text, with_fields, words_of
+from paceline.llm.columns import once, whole_text, with_fields, with_plain_spaces, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 
+_PLACES = 2**31
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？।؟]"""
 _NOISE = r"[#*$%&<>~^=!?]{2,}+"
 _MENU_SEPARATOR = r"[|»›·•>](?<=\s.)(?!\S)"
@@ -23,7 +26,7 @@ _NAVIGATION_LABELS = (
     "previous page", "read more", "share this", "sign in", "sign up", "skip to content",
 )
 # Phrases of the notices that sites put on every page.
-_BOILERPLATE_PHRASES = (
+_NOTICE_PHRASES = (
     "all rights reserved", "cookie policy", "enable javascript", "lorem ipsum", "privacy policy",
     "subscribe to our newsletter", "terms of service", "terms of use", "use cookies",
     "uses cookies",
@@ -76,23 +79,24 @@ def line_failure(line: Column, rules: QualityRules = QualityRules()) -> Column:
     * ``punctuation``: no sentence ends in it, or many words carry runs such as ``!!`` or ``###``;
     * ``boilerplate``: a short notice about cookies, terms and the like.
     """
-
-    def judge(n_words: Column) -> Column:
-        is_menu = once(
-            F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
-            lambda marks: (marks >= 2)
-            & (n_words - marks <= rules.max_words_per_menu_item * (marks + 1)),
-        )
-        is_label = line.rlike(rf"^\W*+(?i:{'|'.join(_NAVIGATION_LABELS)})\W*+$")
-        noisy = F.regexp_count(line, F.lit(_NOISE)) > rules.max_noise_per_word * n_words
-        has_notice = line.rlike(rf"(?i)\b(?:{'|'.join(_BOILERPLATE_PHRASES)})\b")
-        return (
-            F.when(is_menu | is_label, "navigation")
-            .when(~line.rlike(_SENTENCE_END) | noisy, "punctuation")
-            .when((n_words <= rules.max_notice_words) & has_notice, "boilerplate")
-        )
-
-    return once(F.size(words_of(line)), judge)
+    # Counting words is the costly part, so each rule asks for it last, and most lines never do.
+    n_words = F.size(words_of(line))
+    is_menu = once(
+        F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
+        lambda n: (n >= 2) & (n_words - n <= rules.max_words_per_menu_item * (n + 1)),
+    )
+    is_label = line.rlike(rf"^\W*+(?i:{'|'.join(_NAVIGATION_LABELS)})\W*+$")
+    has_sentence = line.endswith(".") | line.rlike(_SENTENCE_END)
+    noisy = once(
+        F.regexp_count(line, F.lit(_NOISE)),
+        lambda n: (n > 0) & (n > rules.max_noise_per_word * n_words),
+    )
+    has_notice = once(F.lower(line), lambda low: reduce(or_, map(low.contains, _NOTICE_PHRASES)))
+    return (
+        F.when(is_menu | is_label, "navigation")
+        .when(~has_sentence | noisy, "punctuation")
+        .when(has_notice & (n_words <= rules.max_notice_words), "boilerplate")
+    )
 
 
 def text_measures(text: Column) -> Column:
@@ -120,9 +124,9 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows, each tagged with its place, brings equal ones side by side."""
+    """Sorting windows, each tagged with its place, brings equal ones side by side."""
     tagged = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
+        _places_of_equal_hashes(words),
         lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string")),
     )
 
@@ -130,7 +134,8 @@ def _repeated_words(words: Column) -> Column:
         equal_to_next = once(
             F.transform(entries, lambda entry: F.substring_index(entry, " ", 3)),
             lambda windows: F.filter(
-                F.sequence(F.lit(0), F.size(windows) - 2), lambda i: windows[i] == windows[i + 1]
+                F.sequence(F.lit(0), F.size(windows)),
+                lambda i: F.get(windows, i) == F.get(windows, i + 1),
             ),
         )
         repeats = _with_following(equal_to_next, 1)
@@ -139,14 +144,28 @@ def _repeated_words(words: Column) -> Column:
     return F.size(_with_following(once(F.sort_array(tagged), places_of_repeats), 2))
 
 
+def _places_of_equal_hashes(words: Column) -> Column:
+    """The few windows that may repeat, from sorted numbers that hold a hash and then a place."""
+    windows = F.arrays_zip(*(F.slice(words, first, F.size(words) - 2) for first in (1, 2, 3)))
+    numbers = F.transform(windows, lambda window, at: F.hash(window) * F.lit(_PLACES) + at)
+
+    def close_neighbours(in_order: Column) -> Column:
+        following = F.slice(in_order, 2, F.size(in_order))
+        return F.zip_with(in_order, following, lambda a, b: F.when(b - a < _PLACES, F.array(a, b)))
+
+    pairs = F.array_compact(once(F.sort_array(numbers), close_neighbours))
+    places = F.transform(F.flatten(pairs), lambda number: F.pmod(number, _PLACES).cast("int"))
+    return F.array_distinct(places)
+
+
 def _with_following(places: Column, count: int) -> Column:
     runs = F.transform(places, lambda at: F.array(*(at + step for step in range(count + 1))))
     return F.array_distinct(F.flatten(runs))
 
 
 def _lines_with_words(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
 
 
 def _word_chars(text: Column) -> Column:
-    return F.length(F.regexp_replace(F.replace(text, F.lit(" ")), r"[\x09-\x0D]", ""))
+    return F.length(F.replace(with_plain_spaces(text), F.lit(" ")))
