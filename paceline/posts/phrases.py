@@ -37,7 +37,7 @@ def collocations(
     families = materialize(_families(_word_and_pair_counts(texts, stopwords)))
     is_pair = F.col("stem").contains(" ")
     words = families.where(~is_pair)
-    phrases = _score(families.where(is_pair), words).where(F.col("score") > threshold)
+    phrases = _phrases(families.where(is_pair), words, threshold)
     own = F.struct("stem", "n", "term", "score")
     nameless = (F.lit(None).alias("term"), F.lit(None).alias("score"))
     taken = (
@@ -72,18 +72,31 @@ def likelihood_ratio(pair: Column, first: Column, second: Column, words: Column)
     return F.when((first == words) | (second == words), 0.0).otherwise(2 * gain)
 
 
-def _score(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Give pairs the stems of their ``first`` and ``second`` word, and their ``score``."""
-    blog_sizes = words.groupBy("blog_id").agg(F.sum("n").alias("words"))
+def may_reach(threshold: float, pair: Column, first: Column, most: Column, words: Column) -> Column:
+    """False only if no second word of up to ``most`` uses lifts the ratio above ``threshold``.
+
+    Words attract each other most if the second occurs in the pair alone, and repel each other most
+    if it is the commonest word. Each case has an upper bound that needs no count of the second.
+    """
+    attracts = 2 * pair * (1 + F.log(words / first)) >= threshold
+    repels = 2.0 * first * most >= threshold * (words - first - most)
+    return attracts | repels
+
+
+def _phrases(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose ``score`` exceeds ``threshold``, with the stems ``first`` and ``second``."""
+    blog_sizes = words.groupBy("blog_id").agg(F.sum("n").alias("words"), F.max("n").alias("most"))
     counts = words.select(*_FAMILY, "n")
     firsts = lookup_join(counts.toDF("blog_id", "first", "first_n"), blog_sizes, ["blog_id"])
     score = likelihood_ratio(*map(F.col, ("n", "first_n", "second_n", "words")))
     return (
         pairs.withColumn("first", _stem(F.substring_index("stem", " ", 1)))
         .join(firsts, ["blog_id", "first"])
+        .where(may_reach(threshold, *map(F.col, ("n", "first_n", "most", "words"))))
         .withColumn("second", F.substring_index("stem", " ", -1))
         .join(counts.toDF("blog_id", "second", "second_n"), ["blog_id", "second"])
         .withColumn("score", score)
+        .where(F.col("score") > threshold)
     )
 
 

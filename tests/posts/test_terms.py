@@ -2,9 +2,11 @@
 
 import random
 from html.parser import HTMLParser
+from itertools import product
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from paceline.plans import posts
 from paceline.posts import cadence, phrases, terms
@@ -77,6 +79,22 @@ def test_pairs_take_their_counts_off_their_words(spark, stopwords):
     }
 
 
+@pytest.mark.parametrize("threshold", [0.0, 5.0, 30.0])
+def test_no_pair_above_the_threshold_is_ruled_out_early(spark, threshold):
+    counts = (1, 2, 3, 7, 40, 99, 100, 2_000, 90_000, 3 * 10**10)
+    rows = [
+        (pair, first, second, words)
+        for pair, first, second, words in product(counts, repeat=4)
+        if pair <= min(first, second) and max(first, second) <= words
+    ]
+    cases = frame(spark, "pair long, first long, second long, words long", rows)
+    columns = [F.col(name) for name in cases.columns]
+    ruled_out = cases.where(~phrases.may_reach(threshold, *columns))
+    scores = [score for (score,) in ruled_out.select(phrases.likelihood_ratio(*columns)).collect()]
+    assert all(score <= threshold for score in scores)
+    assert scores or not threshold
+
+
 def test_a_blog_of_one_word_has_no_pair(spark, stopwords):
     assert tuples(
         phrases.collocations(one_blog(spark, "go " * 99), stopwords)
