@@ -48,7 +48,7 @@ def extract_road_rides(
 ) -> DataFrame:
     """Save the rides of :func:`road_ride_batch`. A malformed day is refused before any write."""
     rides = road_ride_batch(tables.summaries, after, before, batch_size)
-    return _save_rides(rides, ride_efforts(rides, tables), output)
+    return _save_rides(rides, ride_efforts(rides, tables.narrowed_to(rides)), output)
 
 
 def catch_up(

@@ -6,12 +6,13 @@ and beyond that splits the partitions of popular segments.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.operators.ranking import newest
+from paceline.operators.skew import KeySet
 from paceline.rides.activities import current_summaries, recency_order, road_rides
 from paceline.scratch import materialize
 from paceline.sources import ride_api
@@ -55,6 +56,16 @@ class RideTables:
             ride_api.segments(responses),
         )
 
+    def narrowed_to(self, activities: DataFrame) -> RideTables:
+        """With only the lists of ``activities``, and the efforts on those lists.
+
+        While these keys are measured to be few, Spark picks their fetches at the scan, and so
+        shuffles and deduplicates none of the others.
+        """
+        details = materialize(KeySet.of(activities.select("activity_id")).pick(self.details))
+        wanted = KeySet.of(listed_efforts(activities, details).select("effort_id"))
+        return replace(self, details=details, efforts=wanted.pick(self.efforts))
+
 
 def listed_efforts(activities: DataFrame, details: DataFrame) -> DataFrame:
     """One row per activity and id in its list, with ``position`` and ``dist`` of its first entry.
