@@ -36,6 +36,22 @@ def broadcast_model(documents: DataFrame, model: object) -> Broadcast:
     return documents.sparkSession.sparkContext.broadcast(WithCode())
 
 
+def releasing[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """A task's batches. Before and after them, the worker hands its freed memory to the system.
+
+    Spark reuses a worker for every later step, and its allocators would keep the peak of each.
+    """
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # This one is the C library's heap, which NumPy and the tokenizers use too.
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts[Model](
     documents: DataFrame,
     model: Model,
@@ -51,7 +67,7 @@ def map_texts[Model](
 
     @F.arrow_udf(schema)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             for rows in row_slices(texts, batch_bytes):
                 yield pa.record_batch(apply(shared.value, texts[rows])).to_struct_array()
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paceline.llm.batches import broadcast_model, offsets_of, row_slices, valid_text
+from paceline.llm.batches import broadcast_model, offsets_of, releasing, row_slices, valid_text
 from paceline.llm.storage import stored
 from paceline.llm.token_ids import ID_BYTES, TextEncoder
 
@@ -94,7 +94,7 @@ def _encode(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         done = 0
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in row_slices(batch["text"], _BATCH_BYTES):
                 ids = shared.value.encode(batch["text"][rows])
                 offsets = done + offsets_of(pc.binary_length(ids).to_numpy() // ID_BYTES)

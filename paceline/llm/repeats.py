@@ -10,12 +10,16 @@ equal windows have equal anchors. Consecutive windows with one anchor make an *e
    Identical excerpts are counted first, and at most two of them take part.
 4. An anchor with too many different excerpts is split by running the same steps on those excerpts
    with longer anchors. At the latest, this ends when the anchor is the whole window.
+
+A window is a number of bytes or a number of words. Both kinds go through the same steps, with a
+byte or the 64-bit hash of a word as the symbol.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paceline.llm.batches import flat_bytes, ranges, row_slices
+from paceline.llm.batches import flat_bytes, ranges, releasing, row_slices
 from paceline.llm.columns import (
     WORD,
     document_key,
@@ -35,7 +39,7 @@ from paceline.llm.columns import (
     unused_name,
     whole_text,
 )
-from paceline.llm.hashing import window_hashes, window_minima
+from paceline.llm.hashing import stretch_hashes, window_hashes, window_minima
 from paceline.llm.storage import stored, stored_summary
 from paceline.llm.suffix_array import repeated_windows
 
@@ -46,14 +50,37 @@ _VARIANT = ["anchor", "fingerprint"]
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """A repeat has ``min_bytes`` or more. An anchor with over ``max_anchor_bytes`` is split."""
+    """A repeat has ``min_bytes`` or more, or else ``min_words`` or more, however short they are.
+
+    An anchor with over ``max_anchor_bytes`` is split.
+    """
 
     min_bytes: int = 400
     max_anchor_bytes: int = 400_000
+    min_words: int = 50
 
     def __post_init__(self) -> None:
         if self.min_bytes < 4 or self.max_anchor_bytes < 1:
             raise ValueError("min_bytes must be at least 4, and max_anchor_bytes positive")
+        if self.min_words < 4:
+            raise ValueError("min_words must be at least 4")
+
+
+class _Symbols(NamedTuple):
+    """The symbols of some texts in a row, each text's offset in it, and each symbol's bytes."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """Windows of ``length`` symbols, which ``read`` takes from flat bytes and their offsets."""
+
+    length: int
+    read: Callable[[np.ndarray, np.ndarray], _Symbols]
 
 
 def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -66,19 +93,55 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
     * ``removed``: the maximal runs of such bytes, in order, as ``start`` and ``end`` offsets;
     * ``kept_bytes``: the other bytes, joined;
     * ``kept_text``: the same as text, without the remains of characters that a run cuts through.
+
+    Also adds ``passages``, in the form of ``removed``: the stretches covered by ``min_words``
+    consecutive words that also start anywhere else, whatever white space lies between them. These
+    are only reported here; :func:`remove_repeats` cuts both kinds.
+    """
+    by_bytes, by_words = _both_kinds(documents, settings)
+    return _with_kept(_with_runs(documents, removed=by_bytes, passages=by_words))
+
+
+def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+    """The documents with the runs and passages of :func:`find_repeats` cut out of their ``text``.
+
+    A document that the cuts leave without a word is dropped. Untouched ones stay as they are.
     """
+    rows = set_aside(documents, "doc_id")
+    by_bytes, by_words = _both_kinds(rows, settings)
+    runs = _maximal_runs(by_bytes.unionByName(by_words).select("id", F.inline("runs")))
+    found = _with_kept(_with_runs(rows, removed=runs))
+    untouched = F.size("removed") == 0
+    left = found.where(untouched | F.col("kept_text").rlike(WORD))
+    return take_back(left, F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
+
+
+def _both_kinds(documents: DataFrame, settings: RepeatSettings) -> list[DataFrame]:
+    """The runs of repeated windows of bytes, and those of words. Both judge the uncut texts."""
     data = whole_text().cast("binary")
     texts = documents.select(document_key(), F.lit(1), data).toDF("id", "copies", "data")
-    found = _repeated_runs(texts, settings, slack=settings.min_bytes * 2 // 3)
+    return [
+        stored_summary(_repeated_runs(texts, kind, settings, kind.length * 2 // 3), "repeated-runs")
+        for kind in (_Windows(settings.min_bytes, _bytes), _Windows(settings.min_words, _words))
+    ]
+
+
+def _with_runs(documents: DataFrame, **found: DataFrame) -> DataFrame:
+    """Add each table of runs as the column that it is named after."""
     key, runs = unused_name(documents, "_key"), unused_name(documents, "_runs")
-    # The runs grow with the corpus, so they are not broadcast. A hash join sorts no text.
-    marked = (
-        documents.withColumn(key, document_key())
-        .join(found.toDF(key, runs).hint("shuffle_hash"), key, "left")
-        .withColumn("removed", F.coalesce(runs, F.array()))
-        .drop(key, runs)
-    )
-    pieces = once(data, lambda whole: _between(whole, F.col("removed")))
+    marked = documents.withColumn(key, document_key())
+    for name, table in found.items():
+        # The runs grow with the corpus, so they are not broadcast. A hash join sorts no text.
+        marked = (
+            marked.join(table.toDF(key, runs).hint("shuffle_hash"), key, "left")
+            .withColumn(name, F.coalesce(runs, F.array()))
+            .drop(runs)
+        )
+    return marked.drop(key)
+
+
+def _with_kept(marked: DataFrame) -> DataFrame:
+    pieces = once(whole_text().cast("binary"), lambda whole: _between(whole, F.col("removed")))
     return marked.withColumns(
         {
             "kept_bytes": F.array_join(pieces, "").cast("binary"),
@@ -87,20 +150,26 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
     )
 
 
-def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """The documents with the runs of :func:`find_repeats` cut out of their ``text``.
+def _bytes(data: np.ndarray, offsets: np.ndarray) -> _Symbols:
+    edges = np.arange(len(data) + 1)
+    return _Symbols(data, offsets, edges[:-1], edges[1:])
 
-    A document that the cuts leave without a word is dropped. Untouched ones stay as they are.
-    """
-    found = find_repeats(set_aside(documents, "doc_id"), settings)
-    untouched = F.size("removed") == 0
-    left = found.where(untouched | F.col("kept_text").rlike(WORD))
-    return take_back(left, F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> _Symbols:
+    spaced = np.insert(data, offsets, ord(" "))
+    edges = np.flatnonzero(np.diff((spaced == ord(" ")) | (spaced - np.uint8(9) < 5))) + 1
+    starts, ends = edges[::2], edges[1::2]
+    firsts = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    inserted = np.repeat(np.arange(1, len(offsets)), np.diff(firsts))
+    hashes = stretch_hashes(spaced, starts, ends)
+    return _Symbols(hashes, firsts, starts - inserted, ends - inserted)
 
 
-def _repeated_runs(texts: DataFrame, settings: RepeatSettings, slack: int) -> DataFrame:
+def _repeated_runs(
+    texts: DataFrame, kind: _Windows, settings: RepeatSettings, slack: int
+) -> DataFrame:
     """The ``runs`` of each ``id`` that has any. Anchors are ``slack`` shorter than windows."""
-    excerpts = stored(_cut_excerpts(texts, settings.min_bytes, slack), "excerpts")
+    excerpts = stored(_cut_excerpts(texts, kind, slack), "excerpts")
     # An excerpt can repeat itself only if its anchor occurs in it twice.
     weight = F.col("copies") * F.when(F.col("recurs"), 2).otherwise(1)
     shared = excerpts.groupBy("anchor").agg(F.sum(weight).alias("n")).where("n > 1")
@@ -111,40 +180,44 @@ def _repeated_runs(texts: DataFrame, settings: RepeatSettings, slack: int) -> Da
     sizes = variants.groupBy("anchor").agg(F.sum(F.col("length") * F.col("copies")).alias("n"))
     crowded = stored_summary(sizes.where(F.col("n") > settings.max_anchor_bytes), "crowded-anchors")
     if not slack or crowded.isEmpty():
-        spans = _search(variants, settings.min_bytes)
+        spans = _search(variants, kind)
     else:
         crowd = variants.join(crowded, "anchor", "left_semi")
         as_texts = crowd.select(F.struct(*_VARIANT).alias("id"), "copies", "data")
-        in_crowd = _repeated_runs(as_texts, settings, slack // 16)
-        others = _search(variants.join(crowded, "anchor", "left_anti"), settings.min_bytes)
+        in_crowd = _repeated_runs(as_texts, kind, settings, slack // 16)
+        others = _search(variants.join(crowded, "anchor", "left_anti"), kind)
         spans = others.unionByName(in_crowd.select("id.*", F.inline("runs")))
     in_text = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     return _maximal_runs(candidates.join(spans, _VARIANT).select("id", *in_text))
 
 
-def _cut_excerpts(texts: DataFrame, length: int, slack: int) -> DataFrame:
+def _cut_excerpts(texts: DataFrame, kind: _Windows, slack: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in row_slices(batch["data"], _CUT_BYTES):
-                text, columns = _excerpts_of(*flat_bytes(batch["data"][rows]), length, slack)
+                data, offsets = flat_bytes(batch["data"][rows])
+                symbols = kind.read(data, offsets)
+                if len(symbols.values) < kind.length:
+                    continue
+                text, columns = _excerpts_of(data, offsets, symbols, kind.length, slack)
                 owners = {name: batch[name][rows].take(text) for name in ("copies", "id")}
                 yield pa.record_batch(columns | owners)
 
     schema = StructType.fromDDL(
         "anchor long, fingerprint long, recurs boolean, offset long, length long, copies int"
     )
-    long_enough = texts.where(F.length("data") >= length)
+    long_enough = texts.where(F.length("data") >= kind.length)
     return long_enough.mapInArrow(cut, schema.add(texts.schema["id"]))
 
 
 def _excerpts_of(
-    data: np.ndarray, offsets: np.ndarray, length: int, slack: int
+    data: np.ndarray, offsets: np.ndarray, symbols: _Symbols, length: int, slack: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Which text each excerpt is from, and its description. Each window lies in one excerpt."""
-    hashes = window_hashes(data, length - slack)
+    hashes = window_hashes(symbols.values, length - slack)
     anchors = window_minima(hashes, slack + 1)
     is_first = np.append(True, anchors[1:] != anchors[:-1])
-    is_first[offsets[:-1]] = True
+    is_first[symbols.offsets[symbols.offsets < len(anchors)]] = True
     runs = np.flatnonzero(is_first)
     # Periodic text keeps one anchor for as long as it lasts, so long runs are divided.
     max_windows = 8 * (slack + 1)
@@ -154,13 +227,14 @@ def _excerpts_of(
     enters = (hashes[slack:] == anchors) & ~is_first
     recurs = np.logical_or.reduceat(enters, starts)
 
-    text = np.searchsorted(offsets, starts, "right") - 1
-    ends = np.minimum(np.append(starts[1:], len(anchors)) + length - 1, offsets[text + 1])
+    text = np.searchsorted(symbols.offsets, starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], len(anchors)) + length - 1, symbols.offsets[text + 1])
     starts, ends, text, recurs = (x[ends - starts >= length] for x in (starts, ends, text, recurs))
+    anchors, starts, ends = anchors[starts], symbols.starts[starts], symbols.ends[ends - 1]
     raw = memoryview(data)
     prints = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
     return text, {
-        "anchor": anchors[starts].view(np.int64),
+        "anchor": anchors.view(np.int64),
         "fingerprint": np.array(prints, np.uint64).view(np.int64),
         "recurs": recurs,
         "offset": starts - offsets[text],
@@ -185,19 +259,21 @@ def _variants(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return one_per_key(texts, "id").join(wanted, "id").select(F.inline_outer(excerpts))
 
 
-def _search(variants: DataFrame, length: int) -> DataFrame:
+def _search(variants: DataFrame, kind: _Windows) -> DataFrame:
     """The repeated spans of each variant, from suffix arrays over a few whole anchors at a time."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_anchors(batches):
+        for batch in _whole_anchors(releasing(batches)):
             twice = np.flatnonzero(batch["copies"].to_numpy() > 1)
             data, offsets = flat_bytes(pa.concat_arrays([batch["data"], batch["data"].take(twice)]))
-            windows = repeated_windows(data, offsets, length)
-            windows = windows[windows < offsets[len(batch)]]
+            symbols = kind.read(data, offsets)
+            windows = repeated_windows(symbols.values, symbols.offsets, kind.length)
+            windows = windows[windows < symbols.offsets[len(batch)]]
             firsts = windows[np.diff(windows, prepend=-2) > 1]
             lasts = windows[np.diff(windows, append=len(data) + 1) > 1]
-            rows = np.searchsorted(offsets, firsts, "right") - 1
-            spans = {"start": firsts - offsets[rows], "end": lasts + length - offsets[rows]}
+            rows = np.searchsorted(symbols.offsets, firsts, "right") - 1
+            starts, ends = symbols.starts[firsts], symbols.ends[lasts + kind.length - 1]
+            spans = {"start": starts - offsets[rows], "end": ends - offsets[rows]}
             yield pa.record_batch({name: batch[name].take(rows) for name in _VARIANT} | spans)
 
     by_anchor = variants.drop("length").repartition("anchor").sortWithinPartitions("anchor")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paceline.llm.batches import lists_of, row_slices
+from paceline.llm.batches import lists_of, releasing, row_slices
 from paceline.llm.columns import document_key, one_per_key, unused_name, whole_text
 from paceline.llm.components import component_roots
 from paceline.llm.lsh_forest import Forest, overlaps, shingle_sets
@@ -118,7 +118,7 @@ def _sketch(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     prefix = forest.shortest_prefix(settings.threshold, settings.target_recall)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in row_slices(batch["text"]):
                 sets = list(shingle_sets(batch["text"][rows], settings.shingle_words))
                 subtrees = forest.subtrees(sets, prefix).ravel()

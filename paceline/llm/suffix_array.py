@@ -32,11 +32,12 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """The sorted positions of the ``length`` bytes that also start elsewhere, within any text.
+    """The sorted positions of the ``length`` symbols that also start elsewhere, within any text.
 
+    A symbol is an unsigned integer of any width, such as a byte or the hash of a word.
     Only suffixes at synchronising positions are sorted. Equal windows have their first such
     position at the same offset. So two windows are equal exactly when those suffixes share an
-    interval of the suffix array for the rest of the window, and the bytes before them agree.
+    interval of the suffix array for the rest of the window, and the symbols before them agree.
     """
     reach = length // 4
     context = reach + min(length - 2 * reach, 8)
@@ -58,12 +59,14 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.n
         interval = np.cumsum(common < length - back)[members]
         twins = (interval[1:] == interval[:-1]) & (same_before[1:] == same_before[:-1])
         found += [starts[side[twins]] - back for side in (members[1:], members[:-1])]
-        # A stable sort by the next byte to the left keeps the longer suffixes in order.
+        # A stable sort by the next symbol to the left keeps the longer suffixes in order.
         going_on = np.flatnonzero(owned[members] > back + 1)
-        byte = data[starts[members[going_on]] - back - 1]
-        by_byte = np.argsort(byte, kind="stable")
-        members, before = members[going_on[by_byte]], same_before[going_on[by_byte]]
-        same_before = np.cumsum(np.diff(before * 256 + byte[by_byte], prepend=-1) != 0)
+        symbol = data[starts[members[going_on]] - back - 1]
+        by_symbol = np.argsort(symbol, kind="stable")
+        members, before = members[going_on[by_symbol]], same_before[going_on[by_symbol]]
+        differs = np.diff(before, prepend=-1) != 0
+        differs[1:] |= np.diff(symbol[by_symbol]) != 0
+        same_before = np.cumsum(differs)
     repeated = np.zeros(len(data), bool)
     repeated[np.concatenate(found)] = True
     return np.flatnonzero(repeated)
@@ -128,18 +131,19 @@ def _phrase_ranks(
     """Rank the phrases that run from each position through the context of the next one.
 
     With that overlap, only a text's last phrase can be a proper prefix of another. So sequences of
-    phrases sort just as their bytes do.
+    phrases sort just as their symbols do.
     """
     ends = np.minimum(np.append(starts[1:], len(data)) + context, text_ends)
     raw = data.tobytes()
-    phrases = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    bounds = zip((starts * data.itemsize).tolist(), (ends * data.itemsize).tolist())
+    phrases = [raw[start:end] for start, end in bounds]
     return pc.rank(pa.array(phrases, pa.large_binary()), tiebreaker="dense").to_numpy()
 
 
 def _common_prefixes(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int
 ) -> np.ndarray:
-    """How many bytes, up to ``limit``, each suffix shares with the one before it."""
+    """How many symbols, up to ``limit``, each suffix shares with the one before it."""
     windows = sliding_window_view(np.pad(data, (0, limit)), limit)
     common = np.zeros(len(starts), np.int64)
     step = max((1 << 20) // limit, 1)

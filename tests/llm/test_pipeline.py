@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +11,7 @@ import corpus_pipeline
 from paceline.llm import queries
 from paceline.llm.storage import stored
 from paceline.sources.tables import table_path
-from tests.llm.samples import DOCUMENTS, odd_rows, prose, with_clashing_columns
+from tests.llm.samples import DOCUMENTS, corpus, odd_rows, prose, with_clashing_columns
 from tests.support import arrow_table, physical_plan, tuples
 
 
@@ -50,6 +51,23 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert packed == Counter(doc_id for doc_id, _ in mixed.elements())
 
 
+def test_fifty_repeated_words_are_cut_however_few_bytes_they_have(spark):
+    fifty, fewer = [f"ä{i}" for i in range(50)], " ".join(f"b{i}" for i in range(49))
+    texts = [f"one {' '.join(fifty)} two", "\n".join([*fifty, "three"]), f"{fewer} x", f"y {fewer}"]
+    left = corpus_pipeline.remove_repeats(spark, corpus(spark, [*texts, " " * 99]), "")
+    expected = ["one  two", "\nthree", *texts[2:], " " * 99]
+    assert tuples(left, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_stored_steps_send_small_batches_to_python(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat(string(id % 10), 100000)")
+    sent = [size for (size,) in tuples(stored(texts.mapInArrow(sizes, "size long"), "sizes"))]
+    assert sum(sent) >= 20_000_000 and max(sent) < 3_000_000
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_tables(tmp_path, [], []))) == []
 
