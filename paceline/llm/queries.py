@@ -47,15 +47,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many bytes each document loses to repeats of 400 bytes, and a digest of the rest."""
+    """How many bytes each document loses to repeats of 400 bytes, and a digest of the rest.
+
+    ``n_passage_bytes`` counts the bytes in repeated passages of 50 words, which may be shorter.
+    """
     found = repeats.find_repeats(read_input(spark, sf_dir))
     n_bytes = F.octet_length(whole_text()).cast("long")
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p.end - p.start)
     return found.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
     )
 
 

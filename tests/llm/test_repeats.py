@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -32,6 +33,18 @@ def plain_repeats(texts, length):
         yield runs.tolist(), np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
+def plain_passages(texts, length):
+    """Each text's repeated passages as byte offsets, from a count of all windows of words."""
+    texts = [(text or "").encode() for text in texts]
+    counts = Counter(window for text in texts for window in windows_of(tuple(text.split()), length))
+    for text in texts:
+        covered, words = np.zeros(len(text), bool), list(re.finditer(rb"\S+", text))
+        for start, window in enumerate(windows_of(tuple(text.split()), length)):
+            if counts[window] > 1:
+                covered[words[start].start() : words[start + length - 1].end()] = True
+        yield np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(0, 2), max_size=25), st.integers(1, 4), st.lists(st.integers(0, 9)))
 def test_the_suffix_array_equals_sorted_suffixes(period, times, tail):
@@ -74,6 +87,8 @@ def test_odd_rows_and_crowded_anchors_equal_a_count_of_all_windows(spark, limit)
     for row, (runs, kept) in zip(found, plain_repeats([row["text"] for row in found], 400)):
         assert [list(run.values()) for run in row["removed"]] == runs
         assert row["kept_bytes"] == kept
+    for row, runs in zip(found, plain_passages([row["text"] for row in found], 50)):
+        assert [list(run.values()) for run in row["passages"]] == runs
 
 
 def test_cuts_leave_whole_characters_and_drop_emptied_documents(spark):
@@ -87,7 +102,9 @@ def test_cuts_leave_whole_characters_and_drop_emptied_documents(spark):
 def test_the_sample_digests_equal_a_count_of_all_windows(spark, small_tables):
     rows = sample_rows(small_tables)
     expected = []
-    for row, (runs, kept) in zip(rows, plain_repeats([row["text"] for row in rows], 400)):
+    texts = [row["text"] for row in rows]
+    in_passages = (sum(end - start for start, end in runs) for runs in plain_passages(texts, 50))
+    for row, (runs, kept), in_passage in zip(rows, plain_repeats(texts, 400), in_passages):
         size, digest = len(row["text"].encode()), sha256(kept).hexdigest()
-        expected.append((row["doc_id"], size, size - len(kept), len(runs), digest))
+        expected.append((row["doc_id"], size, size - len(kept), len(runs), digest, in_passage))
     assert tuples(queries.suffix_array_dedup(spark, small_tables)) == sorted(expected)
