@@ -12,11 +12,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.session import ARROW_BATCH_BYTES, at_most, session_settings
 from paceline.sources import folders
 
 # Spark's readers pass over names that start with "_" or ".", and cannot open one with a colon.
 _AWKWARD_GLOB = "{{_*{0},.*{0},*:*{0},{0}}}"
 _AWKWARD_NAME = "^[_.]|:"
+_BATCH_BYTES = 2 * 2**20
 
 
 def read_text_files(
@@ -43,7 +45,8 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     """Write each ``file_text`` to ``folder`` under its unique ``file_name``; null gives no bytes.
 
     Spark's writers choose their own file names, so the tasks write these files themselves. A task
-    that runs again writes the same bytes again.
+    that runs again writes the same bytes again. It holds a few megabytes of text at a time, or one
+    file if that is larger.
     """
     uri = folders.qualified(files.sparkSession, folder)
     storage, root = _open_storage(uri)
@@ -51,15 +54,17 @@ def write_text_files(files: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text in zip(*batch.to_pydict().values()):
+            for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
                 if "/" in name:
                     raise ValueError(f"not a plain file name: {name!r}")
                 with storage.open_output_stream(f"{root}/{name}", compression=None) as file:
-                    file.write((text or "").encode())
+                    file.write(text.as_buffer() if text.is_valid else b"")
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "file_text").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    spark = files.sparkSession
+    with session_settings(spark, at_most(spark, _BATCH_BYTES, ARROW_BATCH_BYTES)):
+        written.write.format("noop").mode("append").save()
 
 
 def _awkward_names(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:

@@ -83,6 +83,25 @@ def test_text_files_survive_a_round_trip(spark, tmp_path):
     assert tuples(read_text_files(spark, folder, ".gpx", keep_empty=True)) == expected
 
 
+def test_files_are_written_from_small_batches(spark, tmp_path, monkeypatch):
+    files = spark.range(200, numPartitions=1).selectExpr(
+        "concat(id, '.gpx') AS file_name", "repeat(string(nullif(id, 0) % 10), 100000) AS file_text"
+    )
+    map_in_arrow, largest = type(files).mapInArrow, 3_000_000
+
+    def checked(batch):
+        if batch.nbytes > largest:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_checked(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", map_checked)
+    write_text_files(files, str(tmp_path))
+    assert sorted(file.stat().st_size for file in tmp_path.iterdir()) == [0, *[100_000] * 199]
+
+
 def test_audit_judges_the_newest_upload(spark):
     uploads = [
         ("blank.gpx", at(0), gpx([1])),
