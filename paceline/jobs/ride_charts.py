@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.jobs.outputs import save
+from paceline.operators.skew import lookup_join
 from paceline.rides.trends import compare_rides, power_bars, ride_bands, ride_points
 from paceline.sources.ride_store import read_ride_dates, read_saved_efforts
 
@@ -41,5 +42,6 @@ def trend_chart(
     efforts = ride_points(read_saved_efforts(spark, effort_tables))
     dates = read_ride_dates(spark, summaries)
     points = save(efforts.join(dates, "activity_id"), f"{output}/points")
-    rides = points.groupBy("activity_id", "activity_date").agg(F.count("*").alias("n"))
-    return save(rides.join(ride_bands(points), "activity_id"), f"{output}/lines")
+    rides = points.groupBy("activity_id").agg(F.count("*").alias("n"))
+    counted = lookup_join(points, rides, ["activity_id"])
+    return save(ride_bands(counted, labels=("activity_date", "n")), f"{output}/lines")

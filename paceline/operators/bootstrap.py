@@ -8,7 +8,7 @@ a band depends on nothing but the seed and the group's own rows, and no task nee
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from paceline.scratch import materialize
 _SUMS = ("weight", "x_sum", "y_sum", "xx_sum", "xy_sum")
 _SAMPLE = (*_SUMS, "x_low", "x_high")
 _BAND = ("x", "fit", "lo", "hi")
+_ROWS_PER_TASK = 100_000
 
 
 def line_band(
@@ -37,29 +38,42 @@ def line_band(
     grid_points: int = 100,
     seed: int = 0,
     block_rows: int = 2000,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """Give ``i``, ``x``, the line ``fit`` and its band ``lo`` to ``hi`` across each group's range.
 
     Groups and resamples with fewer than two distinct ``x`` are skipped. A group of one block is
-    finished where it is drawn; for the others, Spark adds up the blocks' sums.
+    finished where it is drawn; for the others, Spark adds up the blocks' sums. ``labels`` names
+    columns with one value per group. They are carried along, so the band needs no join to get them.
     """
     bootstrap = _Bootstrap(key, replicates, confidence, grid_points)
     group_seed = F.xxhash64(key, F.lit(seed)).alias("seed")
-    points = rows.select(key, group_seed, F.col(x).alias("x"), F.col(y).alias("y"))
-    schema = result_schema(points, [key], ", ".join(f"{name} array<double>" for name in _BAND))
+    points = rows.select(key, group_seed, F.col(x).alias("x"), F.col(y).alias("y"), *labels)
+    curves = ", ".join(f"{name} array<double>" for name in _BAND)
     sizes = points.groupBy(key).agg(F.count("*").alias("size"), F.min("x").alias("origin"))
     large = materialize(sizes.where(F.col("size") > block_rows))
     has_large = not large.isEmpty()
     small = points.join(large, key, "left_anti") if has_large else points
-    bands = map_whole_groups(small, [key], ["x", "y"], bootstrap.bands_of_points, schema)
-    if has_large:
-        samples = _samples_by_block(points.join(large, key), bootstrap, block_rows)
-        bands = bands.unionByName(
-            map_whole_groups(samples, [key], ["sample"], bootstrap.bands_of_samples, schema)
-        )
-    return bands.select(key, F.posexplode(F.arrays_zip(*_BAND)).alias("i", "at")).select(
-        key, "i", "at.*"
+    # Resampling costs far more than its bytes suggest, so every core gets equally many tasks.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    bands = map_whole_groups(
+        small,
+        [key],
+        ["x", "y"],
+        lambda batch, counts: bootstrap.bands_of_points(batch, counts, labels),
+        result_schema(points, [key, *labels], curves),
+        tasks=cores * (points.count() // (cores * _ROWS_PER_TASK) + 1),
     )
+    if has_large:
+        crowded = points.join(large, key)
+        samples = _samples_by_block(crowded.drop(*labels), bootstrap, block_rows)
+        schema = result_schema(points, [key], curves)
+        summed = map_whole_groups(samples, [key], ["sample"], bootstrap.bands_of_samples, schema)
+        if labels:
+            summed = summed.join(crowded.select(key, *labels).distinct(), key)
+        bands = bands.unionByName(summed)
+    along = F.posexplode(F.arrays_zip(*_BAND)).alias("i", "at")
+    return bands.select(key, *labels, along).select(key, *labels, "i", "at.*")
 
 
 def _samples_by_block(points: DataFrame, bootstrap: _Bootstrap, block_rows: int) -> DataFrame:
@@ -94,13 +108,15 @@ class _Bootstrap:
     confidence: float
     grid_points: int
 
-    def bands_of_points(self, batch: pa.Table, sizes: np.ndarray) -> pa.Table:
-        bands = []
+    def bands_of_points(
+        self, batch: pa.Table, sizes: np.ndarray, labels: Sequence[str]
+    ) -> pa.Table:
+        bands, room = [], self._room()
         for seed, x, y in _each_group(batch, sizes, "seed", "x", "y"):
             weights = self._weights(seed[0], np.ones(len(x), np.int64), first=0, size=len(x))
             samples = _summarise(weights, x - x[0], y)
-            bands.append(self._band(samples, x[0]))
-        return self._band_table(batch, sizes, bands)
+            bands.append(self._band(samples, x[0], room))
+        return self._band_table(batch, sizes, bands, labels)
 
     def block_samples(self, batch: pa.Table, sizes: np.ndarray) -> pa.Table:
         samples = []
@@ -115,7 +131,8 @@ class _Bootstrap:
 
     def bands_of_samples(self, batch: pa.Table, sizes: np.ndarray) -> pa.Table:
         groups = _each_group(batch, sizes, "origin", *_SAMPLE)
-        bands = [self._band(np.column_stack(sample), origin[0]) for origin, *sample in groups]
+        room = self._room()
+        bands = [self._band(np.column_stack(sample), origin[0], room) for origin, *sample in groups]
         return self._band_table(batch, sizes, bands)
 
     def _weights(self, seed: np.int64, counts: np.ndarray, first: int, size: int) -> np.ndarray:
@@ -143,7 +160,11 @@ class _Bootstrap:
                 low, below, inside = middle, below + left, inside - left
         return below + inside * (row == high)
 
-    def _band(self, samples: np.ndarray, origin: float) -> np.ndarray:
+    def _room(self) -> np.ndarray:
+        """Space for every resample's line on the grid, which one group after another fills."""
+        return np.empty((self.grid_points, max(self.replicates, 1)))
+
+    def _band(self, samples: np.ndarray, origin: float, room: np.ndarray) -> np.ndarray:
         """The rows ``x``, ``fit``, ``lo`` and ``hi``; without columns if there is no line."""
         has_line = samples[:, -2] < samples[:, -1]
         if not has_line[0]:
@@ -151,16 +172,29 @@ class _Bootstrap:
         n, sx, sy, sxx, sxy, _, x_high = samples[has_line].T
         slope = (sxy - sx * sy / n) / (sxx - sx * sx / n)
         grid = np.linspace(0, x_high[0], self.grid_points)
-        values = grid[:, None] * slope + (sy - slope * sx) / n
-        resampled = np.sort(values[:, 1:] if len(n) > 1 else values, axis=1)
-        tail = round((1 - self.confidence) / 2 * (resampled.shape[1] - 1))
-        return np.array([origin + grid, values[:, 0], resampled[:, tail], resampled[:, -1 - tail]])
-
-    def _band_table(self, batch: pa.Table, sizes: np.ndarray, bands: list[np.ndarray]) -> pa.Table:
+        intercept = (sy - slope * sx) / n
+        drawn = slice(1, None) if len(n) > 1 else slice(None)
+        values = np.multiply(grid[:, None], slope[drawn], out=room[:, : len(n[drawn])])
+        values += intercept[drawn]
+        last = values.shape[1] - 1
+        tail = round((1 - self.confidence) / 2 * last)
+        band = [origin + grid, grid * slope[0] + intercept[0]]
+        for rank in (tail, last - tail):
+            values.partition(rank, axis=1)
+            band.append(values[:, rank].copy())
+        return np.array(band)
+
+    def _band_table(
+        self,
+        batch: pa.Table,
+        sizes: np.ndarray,
+        bands: list[np.ndarray],
+        labels: Sequence[str] = (),
+    ) -> pa.Table:
         offsets = pa.array(np.cumsum([0, *(band.shape[1] for band in bands)]), pa.int32())
         curves = [pa.ListArray.from_arrays(offsets, values) for values in np.hstack(bands)]
-        keys = batch[self.key].take(np.cumsum(sizes) - sizes)
-        return pa.table([keys, *curves], names=[self.key, *_BAND])
+        firsts = batch.select([self.key, *labels]).take(np.cumsum(sizes) - sizes)
+        return pa.table([*firsts.columns, *curves], names=[*firsts.column_names, *_BAND])
 
 
 def _each_group(batch: pa.Table, sizes: np.ndarray, *names: str) -> Iterator[tuple[np.ndarray]]:

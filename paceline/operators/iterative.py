@@ -96,10 +96,12 @@ def map_whole_groups(
     order: Sequence[str],
     function: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``function(batch, group_sizes)`` on sorted batches of whole groups, none of them hot.
 
     Unlike ``applyInPandas`` this crosses into Python once per batch, not once per small group.
+    Without a number of ``tasks``, Spark chooses one by the bytes of the rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +117,8 @@ def map_whole_groups(
             last = pa.Table.from_batches(unfinished)
             yield from function(last, np.array([last.num_rows])).to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def _group_sizes(table: pa.Table, keys: Sequence[str]) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from paceline.functions.grades import RIDE_GRADES
@@ -30,10 +32,17 @@ def ride_lines(efforts: DataFrame, grades: tuple[float, float] = RIDE_GRADES) ->
 
 
 def ride_bands(
-    efforts: DataFrame, replicates: int = 1000, confidence: float = 0.95, seed: int = 0
+    efforts: DataFrame,
+    replicates: int = 1000,
+    confidence: float = 0.95,
+    seed: int = 0,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
-    """Evaluate each ride's line at 100 grades, with its bootstrap confidence band."""
-    options = {"replicates": replicates, "confidence": confidence, "seed": seed}
+    """Evaluate each ride's line at 100 grades, with its bootstrap confidence band.
+
+    The columns named in ``labels`` have one value per ride, and are kept.
+    """
+    options = {"replicates": replicates, "confidence": confidence, "seed": seed, "labels": labels}
     bands = line_band(ride_points(efforts), "activity_id", "avg_grade", "avg_power", **options)
     return bands.withColumn("x", shown_x())
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched
 
@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.scratch import scratch_folder
 from paceline.session import ARROW_BATCH_BYTES, at_most, session_settings
 from paceline.sources import folders
 
@@ -26,17 +27,16 @@ def read_text_files(
 ) -> DataFrame:
     """Read the UTF-8 files directly inside ``folder`` whose names end in ``suffix``.
 
-    Returns ``file_name``, ``file_text`` and ``file_bytes``, which is known without reading the
-    file. Files of no bytes are only listed with ``keep_empty``.
+    Returns ``file_name``, ``file_text`` and ``file_bytes``. Files of no bytes are only listed with
+    ``keep_empty``; without it, ``file_bytes`` is known without reading the file.
+
+    ``keep_empty`` suits a small file per record. A mounted folder is then read by name, thousands
+    of files to a task. Spark's reader would inspect each on the driver, and start a task per 32.
     """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    name = _decoded(F.col("_metadata.file_name")).alias("file_name")
-    files = scan.select(name, "content", "length")
-    if (awkward := _awkward_names(spark, folder, suffix)) is not None:
-        files = files.where(~F.col("file_name").rlike(_AWKWARD_NAME))
-        files = files.unionByName(_read_by_name(awkward, folder))
-    if keep_empty:
-        files = files.join(_listed_names(scan), "file_name", "full").fillna(0)
+    if keep_empty and (root := _mounted_folder(spark, folder)):
+        files = _read_by_name(_stored_listing(spark, root, suffix), folder)
+    else:
+        files = _scan_files(spark, folder, suffix, keep_empty)
     text = F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit(""))
     return files.select("file_name", text.alias("file_text"), F.col("length").alias("file_bytes"))
 
@@ -67,6 +67,34 @@ def write_text_files(files: DataFrame, folder: str) -> None:
         written.write.format("noop").mode("append").save()
 
 
+def _scan_files(spark: SparkSession, folder: str, suffix: str, keep_empty: bool) -> DataFrame:
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
+    name = _decoded(F.col("_metadata.file_name")).alias("file_name")
+    files = scan.select(name, "content", "length")
+    if (awkward := _awkward_names(spark, folder, suffix)) is not None:
+        files = files.where(~F.col("file_name").rlike(_AWKWARD_NAME))
+        files = files.unionByName(_read_by_name(awkward, folder))
+    if keep_empty:
+        files = files.join(_listed_names(scan), "file_name", "full").fillna(0)
+    return files
+
+
+def _mounted_folder(spark: SparkSession, folder: str) -> str | None:
+    """The operating system's path to ``folder``, if it has one."""
+    uri = folders.qualified(spark, folder)
+    if uri.startswith("file:") and os.path.isdir(root := _open_storage(uri)[1]):
+        return root
+    return None
+
+
+def _stored_listing(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """Each ``file_name`` as of now. Stored names also tell Spark if they are few, for joins."""
+    path = scratch_folder(spark, "file-names")
+    _entries(spark, root, lambda name: name.endswith(suffix)).toDF("file_name").write.parquet(path)
+    names = spark.read.schema("file_name string").parquet(path)
+    return names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+
+
 def _awkward_names(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:
     """The ``file_name`` of the entries that Spark's reader would miss or fail on, if it has any."""
     listings = (
@@ -87,14 +115,19 @@ def _names_hidden_by_locale(spark: SparkSession, folder: str, suffix: str) -> Da
     if not uri.startswith("file:") or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
         return None
     root = _open_storage(uri)[1]
+    return _entries(spark, root, lambda name: name.endswith(suffix) and not name.isascii())
+
+
+def _entries(spark: SparkSession, root: str, wanted: Callable[[str], bool]) -> DataFrame:
+    """The wanted names in a mounted folder as ``path``, streamed without inspecting any entry."""
 
-    def hidden(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with os.scandir(root) as entries:
-            names = (e.name for e in entries if e.name.endswith(suffix) and not e.name.isascii())
+            names = (entry.name for entry in entries if wanted(entry.name))
             for some in batched(names, 10_000):
                 yield pa.record_batch({"path": list(some)})
 
-    return spark.range(1, numPartitions=1).mapInArrow(hidden, "path string")
+    return spark.range(1, numPartitions=1).mapInArrow(listed, "path string")
 
 
 def _read_by_name(names: DataFrame, folder: str) -> DataFrame:
@@ -102,10 +135,17 @@ def _read_by_name(names: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held, size = [], 0
             for name in batch["file_name"].to_pylist():
                 if storage.get_file_info(f"{root}/{name}").is_file:
-                    with storage.open_input_stream(f"{root}/{name}", compression=None) as file:
-                        yield pa.record_batch({"file_name": [name], "content": [file.readall()]})
+                    with storage.open_input_file(f"{root}/{name}") as file:
+                        held.append({"file_name": name, "content": (content := file.read())})
+                    size += len(content)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held)
+                    held, size = [], 0
+            if held:
+                yield pa.RecordBatch.from_pylist(held)
 
     files = names.mapInArrow(read, "file_name string, content binary")
     return files.withColumn("length", F.octet_length("content"))
