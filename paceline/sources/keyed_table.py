@@ -33,6 +33,9 @@ DATA_PATH_PART = "/data/_version="
 DEFAULT_BUCKETS = 16
 """Enough for tens of gigabytes. Choose about one bucket per gigabyte that a table will reach."""
 
+MAX_BROADCAST_REMOVALS = 200_000
+"""Spark judges by compressed size, but a few megabytes of keys can fill a gigabyte once hashed."""
+
 _WHOLE, _PARTIAL = "whole", "partial"
 _INSERT, _UPSERT, _DELETE = "insert", "upsert", "delete"
 
@@ -84,8 +87,10 @@ class KeyedTable:
         rows = among.pick(rows) if among else rows
         if len(commits) > 1:
             later = self._scan(commits[1:], _DELETE, buckets)
+            are_many = later.count() > MAX_BROADCAST_REMOVALS
             if among and set(among.keys.columns) <= set(self.keys):
                 later = among.pick(later)
+            later = later.hint("merge") if are_many else later
             replaced = [F.col(f"later.{key}") == F.col(f"stored.{key}") for key in self.keys]
             replaced.append(F.col("later._version") > F.col("stored._version"))
             rows = rows.alias("stored").join(later.alias("later"), replaced, "left_anti")

@@ -73,3 +73,16 @@ def test_term_counts_follow_edits_across_a_stop(spark, tmp_path):
     for _ in range(2):
         assert tuples(store.refresh(edits)) == [(1, "hill", 1), (1, "pie", 1)]
     assert len(store.counts.commits()) == 3
+
+
+def test_one_blog_with_many_terms_is_counted_and_compared_in_many_tasks(spark, tmp_path):
+    stopwords = frame(spark, "word string", [("the",)])
+    store = TermCounts(spark, str(tmp_path), stopwords, task_bytes=16_000)
+    posts = [body(post, " ".join(f"t{post}x{i}" for i in range(900))) for post in range(20)]
+    before = store.refresh(frame(spark, "post_bodies", posts))
+    after = store.refresh(frame(spark, "post_bodies", [body(0, "new", fetched=1)]))
+    both = store.side_by_side(before, after)
+    expected = [(1, f"t{post}x{i}", 1, int(post > 0)) for post in range(20) for i in range(900)]
+    assert tuples(both) == sorted([(1, "new", 0, 1), *expected])
+    assert len(before.inputFiles()) > 1 and len(both.inputFiles()) > 8
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None

@@ -96,3 +96,11 @@ def test_of_two_writers_at_once_the_slower_one_fails(table, rows):
     ):
         table.upsert(rows(("a", 2)))
     assert tuples(table.read()) == [("a", 1)]
+
+
+def test_many_removed_keys_are_not_broadcast_however_small_their_files(spark, tmp_path):
+    numbers = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    numbers.overwrite(spark.range(250_002))
+    numbers.replace(spark.range(250_000), spark.range(1))
+    assert "Broadcast" not in physical_plan(numbers.read())
+    assert tuples(numbers.read()) == [(0,), (250_000,), (250_001,)]
